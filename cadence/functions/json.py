@@ -73,22 +73,49 @@ def decode_fields(v: Column, schema: T.StructType) -> list[Column]:
     return [_decode(_field(v, f.name), f.dataType).alias(f.name) for f in schema.fields]
 
 
-def bad_field_type(v: Column, schema: T.StructType) -> Column:
+def _type_column(path: list[str]) -> str:
+    return "_jt_" + "__".join(path)
+
+
+def field_type_columns(v: Column, schema: T.StructType) -> list[Column]:
+    """JSON type name of each declared field, and of each declared field of declared objects,
+    as separate columns (``_jt_<field>``, ``_jt_<field>__<sub>``). Computing them once, apart
+    from the checks that use them, keeps generated code small."""
+    out = []
+    for f in schema.fields:
+        fv = _field(v, f.name)
+        out.append(json_type(fv).alias(_type_column([f.name])))
+        if isinstance(f.dataType, T.StructType):
+            for sub in f.dataType.fields:
+                out.append(json_type(_field(fv, sub.name)).alias(_type_column([f.name, sub.name])))
+    return out
+
+
+def bad_field_type(schema: T.StructType) -> Column:
     """True when some declared field, or a declared field of a declared object, is present with
-    a non-null value of the wrong JSON type. Unknown fields are ignored."""
+    a non-null value of the wrong JSON type; reads the columns of :func:`field_type_columns`.
+    Unknown fields are ignored."""
     checks = []
     for f in schema.fields:
-        fv = _field(v, f.name)
-        type_name = json_type(fv)
+        type_name = F.col(_type_column([f.name]))
         present = type_name.isNotNull() & (type_name != "VOID")
         checks.append(present & ~_fits(f.dataType, type_name))
         if isinstance(f.dataType, T.StructType):
             for sub in f.dataType.fields:
-                sv = _field(fv, sub.name)
-                sub_type = json_type(sv)
-                sub_present = _fits(f.dataType, type_name) & sub_type.isNotNull() & (sub_type != "VOID")
+                sub_type = F.col(_type_column([f.name, sub.name]))
+                sub_present = sub_type.isNotNull() & (sub_type != "VOID")
                 checks.append(sub_present & ~_fits(sub.dataType, sub_type))
     out = checks[0]
     for c in checks[1:]:
         out = out | c
     return F.coalesce(out, F.lit(False))
+
+
+def type_column_names(schema: T.StructType) -> list[str]:
+    """Names of the columns :func:`field_type_columns` adds."""
+    names = []
+    for f in schema.fields:
+        names.append(_type_column([f.name]))
+        if isinstance(f.dataType, T.StructType):
+            names += [_type_column([f.name, sub.name]) for sub in f.dataType.fields]
+    return names

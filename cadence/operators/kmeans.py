@@ -136,31 +136,30 @@ def lloyd(
             F.sum("w").alias("n"), *[F.sum(F.col("features")[i] * F.col("w")).alias(f"s{i}") for i in range(dim)]
         )
         moved = F.array(*[F.col(f"s{i}") / F.col("n") for i in range(dim)])
+        new_features = F.when(F.col("n").isNull(), F.col("features")).otherwise(moved)
+        new_count = F.coalesce(F.col("n"), F.lit(0)).cast("long")
         nxt = current.join(sums, [group, "centre"], "left").select(
             group,
             "centre",
-            F.when(F.col("n").isNull(), F.col("features")).otherwise(moved).alias("features"),
-            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_vectors"),
+            new_features.alias("features"),
+            new_count.alias("n_vectors"),
+            _moved(F.col("features"), new_features, F.col("n_vectors"), new_count, dim, tolerance).alias("moved"),
         )
         nxt = materialize(nxt)
-        if _converged(current, nxt, group, dim, tolerance):
-            return nxt
-        current = nxt
+        current = nxt.drop("moved")
+        if nxt.where("moved").limit(1).count() == 0:
+            break
     return current
 
 
-def _converged(old: DataFrame, new: DataFrame, group: str, dim: int, tolerance: float) -> bool:
-    """True when no centre moved by more than ``tolerance`` relative to its size, and every
-    centre kept its vector count."""
-    a = old.select(group, "centre", F.col("features").alias("fa"), F.col("n_vectors").alias("na"))
-    b = new.select(group, "centre", F.col("features").alias("fb"), F.col("n_vectors").alias("nb"))
-    diff = a.join(b, [group, "centre"])
-    moved = F.lit(False)
+def _moved(old: Column, new: Column, old_n: Column, new_n: Column, dim: int, tolerance: float) -> Column:
+    """True when a centre moved by more than ``tolerance`` relative to its size, or its vector
+    count changed; a round in which no centre moves is a fixed point."""
+    out = old_n != new_n
     for i in range(dim):
-        scale = F.greatest(F.lit(1.0), F.abs(F.col("fa")[i]))
-        moved = moved | (F.abs(F.col("fa")[i] - F.col("fb")[i]) > F.lit(tolerance) * scale)
-    moved = moved | (F.col("na") != F.col("nb"))
-    return diff.where(moved).limit(1).count() == 0
+        scale = F.greatest(F.lit(1.0), F.abs(old[i]))
+        out = out | (F.abs(old[i] - new[i]) > F.lit(tolerance) * scale)
+    return out
 
 
 def fit_lloyd(vectors: DataFrame, k: int, dim: int, rounds: int = 20, group: str = "listener_id") -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions import parse_event_time, period_bucket, utc_year
-from cadence.functions.json import bad_field_type, decode_fields, is_single_object, parse_object, utf8_text
+from cadence.functions.json import (
+    bad_field_type,
+    decode_fields,
+    field_type_columns,
+    parse_object,
+    type_column_names,
+    utf8_text,
+)
 from cadence.schemas import TRANSACTION
 
 PAYLOAD_FIELDS = [f.name for f in TRANSACTION.fields]
@@ -62,22 +69,38 @@ def quarantine_reason(records: DataFrame) -> DataFrame:
     ``bad_field_type`` (a declared field present with the wrong JSON type); ``bad_timestamp``
     (a timestamp string that does not parse). Passing records get a NULL reason.
     """
-    text = utf8_text("value")
-    v = parse_object(text)
-    ts_text = decode_fields(v, TRANSACTION)[PAYLOAD_FIELDS.index("timestamp")]
+    # Parse once into columns; the checks below only read them.
+    staged = records.withColumn("_text", utf8_text("value")).withColumn("_v", parse_object(F.col("_text")))
+    staged = staged.select(
+        "*",
+        decode_fields(F.col("_v"), TRANSACTION)[PAYLOAD_FIELDS.index("timestamp")].alias("_ts"),
+        *field_type_columns(F.col("_v"), TRANSACTION),
+    )
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(text.isNull() | ~is_single_object(text) | v.isNull(), F.lit("malformed_json"))
-        .when(bad_field_type(v, TRANSACTION), F.lit("bad_field_type"))
-        .when(ts_text.isNotNull() & parse_event_time(ts_text).isNull(), F.lit("bad_timestamp"))
+        .when(F.col("_v").isNull(), F.lit("malformed_json"))
+        .when(bad_field_type(TRANSACTION), F.lit("bad_field_type"))
+        .when(F.col("_ts").isNotNull() & parse_event_time(F.col("_ts")).isNull(), F.lit("bad_timestamp"))
     )
-    return records.withColumn("reason", reason)
+    return staged.withColumn("reason", reason).drop("_text", "_v", "_ts", *type_column_names(TRANSACTION))
+
+
+def _routed(records: DataFrame) -> DataFrame:
+    """Records with their reason, ready to be split on it.
+
+    The reason is produced by a one-element generator: Spark does not push a filter on a
+    generated column further down, so the JSON parse stays computed once per record instead
+    of being substituted into the filter once per field check.
+    """
+    with_reason = quarantine_reason(records)
+    kept = [c for c in with_reason.columns if c != "reason"]
+    return with_reason.select(*kept, F.explode(F.array("reason")).alias("reason"))
 
 
 def quarantined(records: DataFrame) -> DataFrame:
     """Failing records only: partition, offset, append time, key and value as text, reason."""
     return (
-        quarantine_reason(records)
+        _routed(records)
         .where(F.col("reason").isNotNull())
         .select(
             "partition",
@@ -92,4 +115,4 @@ def quarantined(records: DataFrame) -> DataFrame:
 
 def passing(records: DataFrame) -> DataFrame:
     """Records that pass validation, in their original columns, ready for decoding."""
-    return quarantine_reason(records).where(F.col("reason").isNull()).drop("reason")
+    return _routed(records).where(F.col("reason").isNull()).drop("reason")
