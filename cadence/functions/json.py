@@ -3,7 +3,13 @@
 A record decodes only when its value is UTF-8 text holding exactly one JSON object. Each
 declared field is then taken only when its JSON type fits: a string where a string is
 declared, a number for doubles, an integer for ints, an object for structs. Anything else
-makes that one field NULL. Type checks run on Spark's VARIANT type, inside the JVM.
+makes that one field NULL.
+
+Decoding takes the fast path, ``from_json``, which already nulls mistyped numbers and objects
+one field at a time. ``from_json`` does however turn a number or object found in a *string*
+field into its text; records where a declared string key is followed by such a value (a
+cheap regular expression on the raw text) are decoded instead through Spark's VARIANT type,
+which knows each value's JSON type. Both paths run inside the JVM.
 """
 
 from __future__ import annotations
@@ -27,12 +33,37 @@ def utf8_text(value: Column | str) -> Column:
 
 
 def is_single_object(text: Column | str) -> Column:
-    """True when the text is exactly one JSON object (white space around it allowed)."""
+    """True when the text is exactly one JSON object (white space around it allowed).
+
+    Wrapping the text in brackets and asking for the array length rejects trailing content,
+    a second object and broken JSON, which a plain parse of the first value would accept.
+    """
     text = _col(text)
     wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     return F.coalesce(text.rlike(r"^\s*\{") & (wrapped == 1), F.lit(False))
 
 
+def string_keys(schema: T.StructType) -> list[str]:
+    """Names of declared string fields, top level and inside declared objects."""
+    names = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            names.append(f.name)
+        elif isinstance(f.dataType, T.StructType):
+            names += [s.name for s in f.dataType.fields if isinstance(s.dataType, T.StringType)]
+    return sorted(set(names))
+
+
+def may_hold_non_string(text: Column, schema: T.StructType) -> Column:
+    """True when some declared string key is followed by a number, object, array or boolean.
+
+    It may also be true for harmless text (the pattern inside a string value); such records
+    only take the slower exact path.
+    """
+    keys = "|".join(string_keys(schema))
+    return F.coalesce(text.rlike(rf'"(?:{keys})"\s*:\s*[-0-9{{\[tf]'), F.lit(False))
+
+
 def json_type(v: Column) -> Column:
     """Type name of a VARIANT value: STRING, BIGINT, DECIMAL(p,s), OBJECT<...>, VOID (JSON null)..."""
     return F.schema_of_variant(v)
@@ -54,68 +85,69 @@ def _fits(kind: T.DataType, type_name: Column) -> Column:
     raise TypeError(f"unsupported JSON field type {kind}")
 
 
-def _decode(v: Column, kind: T.DataType) -> Column:
+def _exact(v: Column, kind: T.DataType) -> Column:
     type_name = json_type(v)
     if isinstance(kind, T.StructType):
-        inner = F.struct(*[_decode(_field(v, f.name), f.dataType).alias(f.name) for f in kind.fields])
+        inner = F.struct(*[_exact(_field(v, f.name), f.dataType).alias(f.name) for f in kind.fields])
         return F.when(_fits(kind, type_name), inner)
     return F.when(_fits(kind, type_name), F.try_variant_get(v, "$", kind.simpleString()))
 
 
-def parse_object(text: Column | str) -> Column:
-    """VARIANT of a single JSON object, NULL for anything else."""
-    text = _col(text)
-    return F.when(is_single_object(text), F.try_parse_json(text))
-
+def exact_decode(text: Column, schema: T.StructType) -> Column:
+    """Struct of the declared fields through VARIANT type checks (the slow, exact path)."""
+    v = F.try_parse_json(text)
+    return F.struct(*[_exact(_field(v, f.name), f.dataType).alias(f.name) for f in schema.fields])
 
-def decode_fields(v: Column, schema: T.StructType) -> list[Column]:
-    """One column per declared field of a parsed object, NULL where the JSON type doesn't fit."""
-    return [_decode(_field(v, f.name), f.dataType).alias(f.name) for f in schema.fields]
 
+def decode_object(text: Column | str, schema: T.StructType) -> Column:
+    """Struct of the declared fields of one JSON object; NULL unless the text is exactly one
+    object. Expand it with ``select("col.*")`` in a later projection."""
+    text = _col(text)
+    single = is_single_object(text)
+    return (
+        F.when(single & may_hold_non_string(text, schema), exact_decode(text, schema))
+        .when(single, F.from_json(text, schema))
+    )
 
-def _type_column(path: list[str]) -> str:
-    return "_jt_" + "__".join(path)
 
+def _raw_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
 
-def field_type_columns(v: Column, schema: T.StructType) -> list[Column]:
-    """JSON type name of each declared field, and of each declared field of declared objects,
-    as separate columns (``_jt_<field>``, ``_jt_<field>__<sub>``). Computing them once, apart
-    from the checks that use them, keeps generated code small."""
-    out = []
-    for f in schema.fields:
-        fv = _field(v, f.name)
-        out.append(json_type(fv).alias(_type_column([f.name])))
-        if isinstance(f.dataType, T.StructType):
-            for sub in f.dataType.fields:
-                out.append(json_type(_field(fv, sub.name)).alias(_type_column([f.name, sub.name])))
-    return out
 
+def bad_field_type(text: Column | str, decoded: Column, schema: T.StructType) -> Column:
+    """True when a declared field (or a declared field of a declared object) is present with a
+    non-null value of the wrong JSON type. ``decoded`` is :func:`decode_object` of ``text``.
 
-def bad_field_type(schema: T.StructType) -> Column:
-    """True when some declared field, or a declared field of a declared object, is present with
-    a non-null value of the wrong JSON type; reads the columns of :func:`field_type_columns`.
-    Unknown fields are ignored."""
+    Numbers and objects are checked by comparing the typed parse with an all-text parse (a
+    value present as text but absent once typed did not fit); strings by VARIANT types, only
+    for records :func:`may_hold_non_string` flags.
+    """
+    text = _col(text)
+    raw = F.from_json(text, _raw_schema(schema))
     checks = []
     for f in schema.fields:
-        type_name = F.col(_type_column([f.name]))
-        present = type_name.isNotNull() & (type_name != "VOID")
-        checks.append(present & ~_fits(f.dataType, type_name))
-        if isinstance(f.dataType, T.StructType):
-            for sub in f.dataType.fields:
-                sub_type = F.col(_type_column([f.name, sub.name]))
-                sub_present = sub_type.isNotNull() & (sub_type != "VOID")
-                checks.append(sub_present & ~_fits(sub.dataType, sub_type))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out | c
-    return F.coalesce(out, F.lit(False))
-
-
-def type_column_names(schema: T.StructType) -> list[str]:
-    """Names of the columns :func:`field_type_columns` adds."""
-    names = []
+        if isinstance(f.dataType, T.StringType):
+            continue
+        checks.append(raw[f.name].isNotNull() & decoded[f.name].isNull())
+    v = F.try_parse_json(text)
+    string_checks = []
     for f in schema.fields:
-        names.append(_type_column([f.name]))
-        if isinstance(f.dataType, T.StructType):
-            names += [_type_column([f.name, sub.name]) for sub in f.dataType.fields]
-    return names
+        if isinstance(f.dataType, T.StringType):
+            t = json_type(_field(v, f.name))
+            string_checks.append(t.isNotNull() & (t != "VOID") & (t != "STRING"))
+        elif isinstance(f.dataType, T.StructType):
+            fv = _field(v, f.name)
+            for sub in f.dataType.fields:
+                t = json_type(_field(fv, sub.name))
+                string_checks.append(
+                    json_type(fv).startswith("OBJECT") & t.isNotNull() & (t != "VOID") & (t != "STRING")
+                )
+    strings_bad = F.when(may_hold_non_string(text, schema), _any(string_checks)).otherwise(F.lit(False))
+    return F.coalesce(_any(checks) | strings_bad, F.lit(False))
+
+
+def _any(cols: list[Column]) -> Column:
+    out = F.lit(False)
+    for c in cols:
+        out = out | F.coalesce(c, F.lit(False))
+    return out

@@ -19,14 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions import squared_distance
-from cadence.session import shared_dir
+from cadence.session import run_dir
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and cut its lineage, so later
-    steps (and recomputed tasks after a lost executor) start from the stored rows."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the session's shared folder and read it back.
+
+    This cuts the lineage of iterative jobs (later steps, and tasks recomputed after a lost
+    executor, start from the stored rows), costs one job, and gives the planner the real size
+    of the result for its join choices.
+    """
+    path = f"{run_dir(df.sparkSession, name)}/data"
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def weighted_points(vectors: DataFrame, group: str = "listener_id") -> DataFrame:
@@ -81,12 +86,14 @@ def farthest_point_centres(vectors: DataFrame, k: int, dim: int, group: str = "l
     return picked
 
 
-def pack_centres(centres: DataFrame, group: str = "listener_id") -> DataFrame:
+def pack_centres(
+    centres: DataFrame, group: str = "listener_id", fields: tuple[str, ...] = ("centre", "features")
+) -> DataFrame:
     """One row per group holding its centres, ordered by centre index, in array ``cs``.
 
     The array holds at most k entries, so it is bounded whatever the data size.
     """
-    return centres.groupBy(group).agg(F.array_sort(F.collect_list(F.struct("centre", "features"))).alias("cs"))
+    return centres.groupBy(group).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("cs"))
 
 
 def _distances(features: Column, cs: Column, k: int, dim: int) -> list[Column]:
@@ -124,32 +131,76 @@ def lloyd(
 
     Each round assigns every vector (repeats counted) to its nearest centre, ties to the lower
     index, and moves each centre to the mean of its vectors; a centre with none stays.
+
+    One round is one Spark job: the packed centres (one small row per group) are joined to the
+    weighted points, per-(group, centre) sums are combined map-side, and the new centres are
+    packed again and stored. The previous centres ride along as zero-weight rows, so a centre
+    that wins no vector keeps its place without a second join.
     """
-    points = materialize(weighted_points(vectors, group))
-    current = centres.select(group, "centre", "features", F.lit(0).cast("long").alias("n_vectors"))
-    for _ in range(rounds):
-        packed = pack_centres(current, group)
-        assigned = points.join(packed, group).select(
-            group, "features", "w", nearest_centre(F.col("features"), F.col("cs"), k, dim).alias("centre")
-        )
-        sums = assigned.groupBy(group, "centre").agg(
-            F.sum("w").alias("n"), *[F.sum(F.col("features")[i] * F.col("w")).alias(f"s{i}") for i in range(dim)]
-        )
-        moved = F.array(*[F.col(f"s{i}") / F.col("n") for i in range(dim)])
-        new_features = F.when(F.col("n").isNull(), F.col("features")).otherwise(moved)
-        new_count = F.coalesce(F.col("n"), F.lit(0)).cast("long")
-        nxt = current.join(sums, [group, "centre"], "left").select(
+    points = materialize(weighted_points(vectors, group), "lloyd_points")
+    active = materialize(
+        pack_centres(
+            centres.select(group, "centre", "features", F.lit(0).cast("long").alias("n")),
             group,
-            "centre",
-            new_features.alias("features"),
-            new_count.alias("n_vectors"),
-            _moved(F.col("features"), new_features, F.col("n_vectors"), new_count, dim, tolerance).alias("moved"),
-        )
-        nxt = materialize(nxt)
-        current = nxt.drop("moved")
-        if nxt.where("moved").limit(1).count() == 0:
+            ("centre", "features", "n"),
+        ).withColumn("moved", F.lit(True)),
+        "lloyd_centres",
+    )
+    settled: list[DataFrame] = []
+    for _ in range(rounds):
+        packed = _lloyd_round(points, active, k, dim, group, tolerance)
+        # A group whose centres did not move is at a fixed point: later rounds would not
+        # change it, so only the groups still moving take part in the next round.
+        settled.append(packed.where(~F.col("moved")))
+        active = packed.where("moved")
+        if active.limit(1).count() == 0:
             break
-    return current
+    settled.append(active)
+    out = settled[0]
+    for part in settled[1:]:
+        out = out.unionByName(part)
+    return out.select(group, F.inline("cs")).select(group, "centre", "features", F.col("n").alias("n_vectors"))
+
+
+def _lloyd_round(points: DataFrame, packed: DataFrame, k: int, dim: int, group: str, tolerance: float) -> DataFrame:
+    """One Lloyd round over the groups in ``packed``; returns the new packed centres (stored)
+    with a per-group ``moved`` flag."""
+    assigned = points.join(packed.select(group, "cs"), group).select(
+        group,
+        nearest_centre(F.col("features"), F.col("cs"), k, dim).alias("centre"),
+        "w",
+        *[(F.col("features")[i] * F.col("w")).alias(f"s{i}") for i in range(dim)],
+        F.lit(None).cast("array<double>").alias("old"),
+        F.lit(None).cast("long").alias("old_n"),
+    )
+    previous = packed.select(group, F.inline("cs")).select(
+        group,
+        "centre",
+        F.lit(0).cast("long").alias("w"),
+        *[F.lit(0.0).alias(f"s{i}") for i in range(dim)],
+        F.col("features").alias("old"),
+        F.col("n").alias("old_n"),
+    )
+    sums = assigned.unionByName(previous).groupBy(group, "centre").agg(
+        F.sum("w").alias("n"),
+        *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)],
+        F.max("old").alias("old"),
+        F.max("old_n").alias("old_n"),
+    )
+    mean = F.array(*[F.col(f"s{i}") / F.col("n") for i in range(dim)])
+    updated = sums.select(
+        group,
+        "centre",
+        F.when(F.col("n") > 0, mean).otherwise(F.col("old")).alias("features"),
+        F.col("n"),
+        "old",
+        "old_n",
+    ).withColumn("moved", _moved(F.col("old"), F.col("features"), F.col("old_n"), F.col("n"), dim, tolerance))
+    repacked = updated.groupBy(group).agg(
+        F.array_sort(F.collect_list(F.struct("centre", "features", "n"))).alias("cs"),
+        F.max(F.col("moved").cast("int")).cast("boolean").alias("moved"),
+    )
+    return materialize(repacked, "lloyd_centres")
 
 
 def _moved(old: Column, new: Column, old_n: Column, new_n: Column, dim: int, tolerance: float) -> Column:

@@ -6,15 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions import parse_event_time, period_bucket, utc_year
-from cadence.functions.json import (
-    bad_field_type,
-    decode_fields,
-    field_type_columns,
-    parse_object,
-    type_column_names,
-    utf8_text,
-)
+from cadence.functions.json import bad_field_type, decode_object, utf8_text
 from cadence.schemas import TRANSACTION
+from cadence.session import spread
 
 PAYLOAD_FIELDS = [f.name for f in TRANSACTION.fields]
 
@@ -26,8 +20,8 @@ def decode_payload(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     NULL; a field whose JSON type doesn't fit is NULL alone; unknown fields are ignored.
     ``keep`` names record columns (such as ``partition``, ``offset``) to carry along.
     """
-    parsed = records.select(*keep, parse_object(utf8_text("value")).alias("_v"))
-    return parsed.select(*keep, *decode_fields(F.col("_v"), TRANSACTION))
+    parsed = spread(records).select(*keep, decode_object(utf8_text("value"), TRANSACTION).alias("_p"))
+    return parsed.select(*keep, *[F.col("_p")[f].alias(f) for f in PAYLOAD_FIELDS])
 
 
 def with_event_period(decoded: DataFrame) -> DataFrame:
@@ -63,26 +57,25 @@ def transactions_per_period(decoded: DataFrame) -> DataFrame:
 
 
 def quarantine_reason(records: DataFrame) -> DataFrame:
-    """Records that fail decoding or validation, with the first reason that applies.
+    """Records with the first reason they fail decoding or validation, NULL when they pass.
 
     ``null_value``; ``malformed_json`` (not UTF-8 text holding exactly one JSON object);
     ``bad_field_type`` (a declared field present with the wrong JSON type); ``bad_timestamp``
-    (a timestamp string that does not parse). Passing records get a NULL reason.
+    (a timestamp string that does not parse).
     """
-    # Parse once into columns; the checks below only read them.
-    staged = records.withColumn("_text", utf8_text("value")).withColumn("_v", parse_object(F.col("_text")))
-    staged = staged.select(
-        "*",
-        decode_fields(F.col("_v"), TRANSACTION)[PAYLOAD_FIELDS.index("timestamp")].alias("_ts"),
-        *field_type_columns(F.col("_v"), TRANSACTION),
-    )
+    # Text and decoded payload first, as columns; the checks below only read them.
+    staged = spread(records).withColumn("_text", utf8_text("value"))
+    staged = staged.withColumn("_p", decode_object(F.col("_text"), TRANSACTION))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.col("_v").isNull(), F.lit("malformed_json"))
-        .when(bad_field_type(TRANSACTION), F.lit("bad_field_type"))
-        .when(F.col("_ts").isNotNull() & parse_event_time(F.col("_ts")).isNull(), F.lit("bad_timestamp"))
+        .when(F.col("_p").isNull(), F.lit("malformed_json"))
+        .when(bad_field_type(F.col("_text"), F.col("_p"), TRANSACTION), F.lit("bad_field_type"))
+        .when(
+            F.col("_p.timestamp").isNotNull() & parse_event_time(F.col("_p.timestamp")).isNull(),
+            F.lit("bad_timestamp"),
+        )
     )
-    return staged.withColumn("reason", reason).drop("_text", "_v", "_ts", *type_column_names(TRANSACTION))
+    return staged.withColumn("reason", reason).drop("_text", "_p")
 
 
 def _routed(records: DataFrame) -> DataFrame:

@@ -78,3 +78,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def spread(df):
+    """Rebalance ``df`` over the cluster's cores when it arrives in fewer partitions than that
+    (e.g. one large unsplittable file), so CPU-heavy per-row work that follows runs in
+    parallel. Inputs already split finely enough are returned unchanged, with no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
