@@ -20,6 +20,10 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# Reading only: an unquoted empty field is NULL and a quoted one ("") the empty string. Spark
+# would otherwise also read "" as NULL, because its default null marker is the empty string.
+CSV_READ_NULL = {"nullValue": "\u0000", "emptyValue": ""}
+
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Parquet with its footer schema, or with a declared one (columns bound by name)."""
@@ -37,7 +41,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **options: str) -> DataFrame:
     """CSV with a header. A declared schema binds columns by position; without one, types are
     inferred (an extra pass over the data)."""
-    reader = spark.read.options(**CSV_OPTIONS).options(**options)
+    reader = spark.read.options(**CSV_OPTIONS).options(**CSV_READ_NULL).options(**options)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
