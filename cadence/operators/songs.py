@@ -12,11 +12,15 @@ def new_songs(store: DataFrame, incoming: DataFrame) -> DataFrame:
     """Incoming saved tracks whose ``spotify_id`` the store lacks, one per id.
 
     NULL and empty ids are skipped. The surviving row per id has the earliest
-    ``file_modified``, then the smallest ``source_file``, title, artist, album. Stored songs
-    are never updated, even when their title differs.
+    ``file_modified``, then the smallest ``source_file``, title, artist, album (a missing
+    value sorts after any present one). Stored songs are never updated, even when their title
+    differs.
     """
     candidates = incoming.where(F.col("spotify_id").isNotNull() & (F.col("spotify_id") != ""))
-    best = F.min(F.struct("file_modified", "source_file", "title", "artist", "album")).alias("b")
+    order = []
+    for c in ("file_modified", "source_file", "title", "artist", "album"):
+        order += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c)]
+    best = F.min(F.struct(*order)).alias("b")
     survivors = candidates.groupBy("spotify_id").agg(best).select(
         "b.title", "b.artist", "b.album", "spotify_id"
     )
