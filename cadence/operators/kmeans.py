@@ -15,6 +15,8 @@ centre moves, which gives the same result as running every round.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,6 +119,9 @@ def nearest_distance(features: Column, cs: Column, k: int, dim: int) -> Column:
     return F.least(*dists) if k > 1 else dists[0]
 
 
+BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+
+
 def lloyd(
     vectors: DataFrame,
     centres: DataFrame,
@@ -125,6 +130,7 @@ def lloyd(
     rounds: int = 20,
     group: str = "listener_id",
     tolerance: float = 1e-12,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Run up to ``rounds`` Lloyd rounds for every group; returns
     (group, centre, features, n_vectors) with n_vectors assigned in the last round.
@@ -132,10 +138,12 @@ def lloyd(
     Each round assigns every vector (repeats counted) to its nearest centre, ties to the lower
     index, and moves each centre to the mean of its vectors; a centre with none stays.
 
-    One round is one Spark job: the packed centres (one small row per group) are joined to the
-    weighted points, per-(group, centre) sums are combined map-side, and the new centres are
-    packed again and stored. The previous centres ride along as zero-weight rows, so a centre
-    that wins no vector keeps its place without a second join.
+    One round is one Spark job with one shuffle: the packed centres (one row of at most k
+    centres per group) are joined to the weighted points, and a single aggregation per group,
+    combined map-side, sums each centre's vectors. The packed centres are broadcast when
+    their size - groups still moving x k x dim numbers - is under ``broadcast_limit``;
+    otherwise the join shuffles and adaptive execution splits a dominant group. Groups whose
+    centres stopped moving are final and leave the iteration.
     """
     points = materialize(weighted_points(vectors, group), "lloyd_points")
     active = materialize(
@@ -146,14 +154,17 @@ def lloyd(
         ).withColumn("moved", F.lit(True)),
         "lloyd_centres",
     )
+    groups = active.count()
     settled: list[DataFrame] = []
     for _ in range(rounds):
-        packed = _lloyd_round(points, active, k, dim, group, tolerance)
+        small = groups * k * (dim + 2) * 8 <= broadcast_limit
+        packed = _lloyd_round(points, active, k, dim, group, tolerance, small)
         # A group whose centres did not move is at a fixed point: later rounds would not
         # change it, so only the groups still moving take part in the next round.
         settled.append(packed.where(~F.col("moved")))
         active = packed.where("moved")
-        if active.limit(1).count() == 0:
+        groups = active.count()
+        if groups == 0:
             break
     settled.append(active)
     out = settled[0]
@@ -162,43 +173,45 @@ def lloyd(
     return out.select(group, F.inline("cs")).select(group, "centre", "features", F.col("n").alias("n_vectors"))
 
 
-def _lloyd_round(points: DataFrame, packed: DataFrame, k: int, dim: int, group: str, tolerance: float) -> DataFrame:
+def _lloyd_round(
+    points: DataFrame, packed: DataFrame, k: int, dim: int, group: str, tolerance: float, broadcast: bool
+) -> DataFrame:
     """One Lloyd round over the groups in ``packed``; returns the new packed centres (stored)
     with a per-group ``moved`` flag."""
-    assigned = points.join(packed.select(group, "cs"), group).select(
-        group,
-        nearest_centre(F.col("features"), F.col("cs"), k, dim).alias("centre"),
-        "w",
-        *[(F.col("features")[i] * F.col("w")).alias(f"s{i}") for i in range(dim)],
-        F.lit(None).cast("array<double>").alias("old"),
-        F.lit(None).cast("long").alias("old_n"),
-    )
-    previous = packed.select(group, F.inline("cs")).select(
-        group,
-        "centre",
-        F.lit(0).cast("long").alias("w"),
-        *[F.lit(0.0).alias(f"s{i}") for i in range(dim)],
-        F.col("features").alias("old"),
-        F.col("n").alias("old_n"),
-    )
-    sums = assigned.unionByName(previous).groupBy(group, "centre").agg(
-        F.sum("w").alias("n"),
-        *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)],
-        F.max("old").alias("old"),
-        F.max("old_n").alias("old_n"),
-    )
-    mean = F.array(*[F.col(f"s{i}") / F.col("n") for i in range(dim)])
-    updated = sums.select(
-        group,
-        "centre",
-        F.when(F.col("n") > 0, mean).otherwise(F.col("old")).alias("features"),
-        F.col("n"),
-        "old",
-        "old_n",
-    ).withColumn("moved", _moved(F.col("old"), F.col("features"), F.col("old_n"), F.col("n"), dim, tolerance))
-    repacked = updated.groupBy(group).agg(
-        F.array_sort(F.collect_list(F.struct("centre", "features", "n"))).alias("cs"),
-        F.max(F.col("moved").cast("int")).cast("boolean").alias("moved"),
+    centres = packed.select(group, "cs")
+    centres = F.broadcast(centres) if broadcast else centres
+    joined = points.join(centres, group)
+    dists = _distances(F.col("features"), F.col("cs"), k, dim)
+    best_i, best_d = F.lit(0), dists[0]
+    for j in range(1, k):
+        better = dists[j].isNotNull() & (dists[j] < best_d)
+        best_i = F.when(better, F.lit(j)).otherwise(best_i)
+        best_d = F.when(better, dists[j]).otherwise(best_d)
+    assigned = joined.select(group, "cs", "w", "features", best_i.alias("j"))
+    sums = []
+    for j in range(k):
+        mine = F.col("j") == j
+        sums.append(F.sum(F.when(mine, F.col("w")).otherwise(F.lit(0))).alias(f"n{j}"))
+        sums += [
+            F.sum(F.when(mine, F.col("features")[i] * F.col("w")).otherwise(F.lit(0.0))).alias(f"s{j}_{i}")
+            for i in range(dim)
+        ]
+    per_group = assigned.groupBy(group).agg(F.any_value("cs").alias("old"), *sums)
+    entries, moved = [], []
+    for j in range(k):
+        old = F.get(F.col("old"), j)
+        n = F.col(f"n{j}")
+        mean = F.array(*[F.col(f"s{j}_{i}") / n for i in range(dim)])
+        features = F.when(n > 0, mean).otherwise(old["features"])
+        entries.append(
+            F.when(old.isNotNull(), F.struct(old["centre"].alias("centre"), features.alias("features"), n.alias("n")))
+        )
+        moved.append(F.when(old.isNotNull(), _moved(old["features"], features, old["n"], n, dim, tolerance)))
+    any_moved = F.lit(False)
+    for m in moved:
+        any_moved = any_moved | F.coalesce(m, F.lit(False))
+    repacked = per_group.select(
+        group, F.filter(F.array(*entries), lambda e: e.isNotNull()).alias("cs"), any_moved.alias("moved")
     )
     return materialize(repacked, "lloyd_centres")
 
@@ -213,16 +226,105 @@ def _moved(old: Column, new: Column, old_n: Column, new_n: Column, dim: int, tol
     return out
 
 
-def fit_lloyd(vectors: DataFrame, k: int, dim: int, rounds: int = 20, group: str = "listener_id") -> DataFrame:
+# Groups with at most this many distinct vectors are clustered whole inside one task.
+SMALL_GROUP_POINTS = 50_000
+
+
+def _seed(points: np.ndarray, first_ids: list, k: int, seeding: str) -> list[int]:
+    """Row indexes of the starting centres among distinct points."""
+    order = sorted(range(len(points)), key=lambda r: (first_ids[r], tuple(points[r])))
+    if seeding == "first":
+        return order[:k]
+    chosen = [order[0]]
+    while len(chosen) < k:
+        d = np.min(((points[:, None, :] - points[chosen][None, :, :]) ** 2).sum(axis=2), axis=1)
+        if d.max() <= 0:
+            break
+        best = max(range(len(points)), key=lambda r: (d[r], first_ids[r], tuple(points[r])))
+        chosen.append(best)
+    return chosen
+
+
+def _lloyd_in_task(pdf: pd.DataFrame, k: int, rounds: int, tolerance: float, seeding: str, group: str) -> pd.DataFrame:
+    """All Lloyd rounds for one group's distinct points (``features``, weight ``w``)."""
+    points = np.array(pdf["features"].tolist(), dtype=float)
+    weights = pdf["w"].to_numpy(dtype=float)
+    centres = points[_seed(points, pdf["first_id"].tolist(), k, seeding)].copy()
+    counts = np.zeros(len(centres), dtype=np.int64)
+    for _ in range(rounds):
+        d = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        nearest = np.argmin(d, axis=1)
+        new_counts = np.bincount(nearest, weights=weights, minlength=len(centres)).astype(np.int64)
+        new = centres.copy()
+        for j in range(len(centres)):
+            if new_counts[j] > 0:
+                mine = nearest == j
+                new[j] = (points[mine] * weights[mine, None]).sum(axis=0) / weights[mine].sum()
+        scale = np.maximum(1.0, np.abs(centres))
+        moved = np.any(np.abs(new - centres) > tolerance * scale) or np.any(new_counts != counts)
+        centres, counts = new, new_counts
+        if not moved:
+            break
+    return pd.DataFrame(
+        {
+            group: pdf[group].iloc[0],
+            "centre": np.arange(len(centres), dtype=np.int32),
+            "features": [list(map(float, c)) for c in centres],
+            "n_vectors": counts,
+        }
+    )
+
+
+def fit_centres(
+    vectors: DataFrame,
+    k: int,
+    dim: int,
+    rounds: int = 20,
+    group: str = "listener_id",
+    seeding: str = "first",
+    tolerance: float = 1e-12,
+    small_group_points: int = SMALL_GROUP_POINTS,
+) -> DataFrame:
+    """k centres per group: seeding (``first``: first k distinct vectors by id then vector;
+    ``farthest``: farthest-point), then up to ``rounds`` Lloyd rounds.
+
+    Groups are split by their number of distinct vectors. Those with at most
+    ``small_group_points`` (a checked bound, so one task's memory is bounded) are clustered
+    whole by one grouped task each - one shuffle for all of them. Larger groups, such as a
+    listener owning a third of all rows, run the distributed rounds of :func:`lloyd`, where no
+    group is ever held by one task.
+    """
+    points = materialize(
+        vectors.groupBy(group, "features").agg(F.count(F.lit(1)).alias("w"), F.min("id").alias("first_id")),
+        "kmeans_points",
+    )
+    sizes = points.groupBy(group).agg(F.count(F.lit(1)).alias("m"))
+    large = materialize(sizes.where(F.col("m") > small_group_points).select(group), "kmeans_large")
+    small_points = points.join(large, group, "left_anti")
+    schema = f"{group} string, centre int, features array<double>, n_vectors bigint"
+    small = small_points.groupBy(group).applyInPandas(
+        lambda pdf: _lloyd_in_task(pdf, k, rounds, tolerance, seeding, group), schema
+    )
+    if large.limit(1).count() == 0:
+        return materialize(small, "kmeans_centres")
+    big_vectors = vectors.join(large, group, "left_semi")
+    start = (
+        first_distinct_centres(big_vectors, k, group)
+        if seeding == "first"
+        else farthest_point_centres(big_vectors, k, dim, group)
+    )
+    big = lloyd(big_vectors, start, k, dim, rounds, group, tolerance)
+    return materialize(small.unionByName(big), "kmeans_centres")
+
+
+def fit_lloyd(vectors: DataFrame, k: int, dim: int, rounds: int = 20, group: str = "listener_id", **kw) -> DataFrame:
     """Deterministic centres: first-k-distinct seeding, then Lloyd rounds."""
-    start = first_distinct_centres(vectors, k, group)
-    return lloyd(vectors, start, k, dim, rounds, group)
+    return fit_centres(vectors, k, dim, rounds, group, seeding="first", **kw)
 
 
-def fit_farthest(vectors: DataFrame, k: int, dim: int, rounds: int = 20, group: str = "listener_id") -> DataFrame:
+def fit_farthest(vectors: DataFrame, k: int, dim: int, rounds: int = 20, group: str = "listener_id", **kw) -> DataFrame:
     """Spread-out centres: farthest-point seeding, then Lloyd rounds."""
-    start = farthest_point_centres(vectors, k, dim, group)
-    return lloyd(vectors, start, k, dim, rounds, group)
+    return fit_centres(vectors, k, dim, rounds, group, seeding="farthest", **kw)
 
 
 def fit_mllib(vectors: DataFrame, k: int = 2, seed: int = 42, max_iter: int = 20) -> list[list[float]]:

@@ -59,9 +59,10 @@ def make_rows(seed=7, dim=3):
     return rows
 
 
-def test_lloyd_matches_reference(spark):
+@pytest.mark.parametrize("small_group_points", [50_000, 20, 0])
+def test_lloyd_matches_reference(spark, small_group_points):
     rows = make_rows()
-    got = kmeans.fit_lloyd(vectors_frame(spark, rows), k=2, dim=3).collect()
+    got = kmeans.fit_lloyd(vectors_frame(spark, rows), k=2, dim=3, small_group_points=small_group_points).collect()
     expected = lloyd_reference(rows, 2)
     by_listener = {}
     for r in got:
@@ -75,11 +76,17 @@ def test_lloyd_matches_reference(spark):
             assert got_n == n
 
 
-def test_farthest_seeding_is_spread(spark):
+def test_farthest_seeding_is_spread_and_paths_agree(spark):
     rows = make_rows(seed=3)
-    got = kmeans.fit_farthest(vectors_frame(spark, rows), k=2, dim=3).where(F.col("listener_id") == "big").collect()
-    means = sorted(r["features"][0] for r in got)
+    df = vectors_frame(spark, rows)
+    in_task = kmeans.fit_farthest(df, k=2, dim=3).collect()
+    distributed = kmeans.fit_farthest(df, k=2, dim=3, small_group_points=0).collect()
+    means = sorted(r["features"][0] for r in in_task if r["listener_id"] == "big")
     assert means[0] == pytest.approx(0.5, abs=0.2) and means[1] == pytest.approx(50.5, abs=0.2)
+    key = lambda r: (r["listener_id"], r["centre"])
+    for a, b in zip(sorted(in_task, key=key), sorted(distributed, key=key)):
+        assert key(a) == key(b) and a["n_vectors"] == b["n_vectors"]
+        assert a["features"] == pytest.approx(b["features"], rel=1e-9, abs=1e-9)
 
 
 def brute_nearest(centres, candidates, excluded, n):
