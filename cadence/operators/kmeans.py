@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions import squared_distance
-from cadence.session import run_dir
+from cadence.session import run_dir, ship_package
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -301,6 +301,7 @@ def fit_centres(
     sizes = points.groupBy(group).agg(F.count(F.lit(1)).alias("m"))
     large = materialize(sizes.where(F.col("m") > small_group_points).select(group), "kmeans_large")
     small_points = points.join(large, group, "left_anti")
+    ship_package(vectors.sparkSession)
     schema = f"{group} string, centre int, features array<double>, n_vectors bigint"
     small = small_points.groupBy(group).applyInPandas(
         lambda pdf: _lloyd_in_task(pdf, k, rounds, tolerance, seeding, group), schema

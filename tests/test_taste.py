@@ -103,7 +103,7 @@ def brute_nearest(centres, candidates, excluded, n):
     return out
 
 
-@pytest.mark.parametrize("per_bucket", [3, 256])
+@pytest.mark.parametrize("per_bucket", [3, 256, 10_000])
 def test_nearest_per_group_matches_brute_force(spark, per_bucket):
     rnd = random.Random(11)
     dim = 4
