@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cadence.operators import kmeans, recommend
 
 
-def lloyd_reference(rows, k, rounds=20):
+def lloyd_brute_force(rows, k, rounds=20):
     """Per listener: first k distinct vectors by (id, vector), then Lloyd rounds."""
     out = {}
     for listener in sorted({r[0] for r in rows}):
@@ -60,10 +60,10 @@ def make_rows(seed=7, dim=3):
 
 
 @pytest.mark.parametrize("small_group_points", [50_000, 20, 0])
-def test_lloyd_matches_reference(spark, small_group_points):
+def test_lloyd_matches_brute_force(spark, small_group_points):
     rows = make_rows()
     got = kmeans.fit_lloyd(vectors_frame(spark, rows), k=2, dim=3, small_group_points=small_group_points).collect()
-    expected = lloyd_reference(rows, 2)
+    expected = lloyd_brute_force(rows, 2)
     by_listener = {}
     for r in got:
         by_listener.setdefault(r["listener_id"], {})[r["centre"]] = (r["features"], r["n_vectors"])
