@@ -119,8 +119,12 @@ def listeners_per_track_sketch(saved: DataFrame, rsd: float = 0.02) -> DataFrame
 
 
 def never_saved(clean: DataFrame, saved: DataFrame) -> DataFrame:
-    """Catalogue rows whose id no listener saved (left anti join on exact id)."""
-    ids = saved.where(F.col("spotify_id").isNotNull()).select(F.col("spotify_id").alias("id"))
+    """Catalogue rows whose id no listener saved (left anti join on exact id).
+
+    Saved ids repeat in every snapshot, so they are reduced to distinct ids first (combined
+    map-side); the join reuses that hash partitioning instead of shuffling every saved row.
+    """
+    ids = saved.where(F.col("spotify_id").isNotNull()).select(F.col("spotify_id").alias("id")).distinct()
     return clean.join(ids, "id", "left_anti")
 
 
