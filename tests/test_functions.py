@@ -77,7 +77,7 @@ LINEUPS = [
     ("['A', 'B']", ["A", "B"], 2, "A"),
     ("['A, B']", ["A, B"], 1, "A, B"),
     ("[\"O'Neil\", 'B']", ["O'Neil", "B"], 2, "O'Neil"),
-    ("[]", [], 0, "[]"),
+    ("[]", [], 0, None),
     ("[ 'x' ,\"y\" ]", ["x", "y"], 2, "x"),
     ("['Pharin\\xa0Dadexwen']", ["Pharinxa0Dadexwen"], 1, "Pharinxa0Dadexwen"),
     ("['It\\'s']", ["It's"], 1, "It's"),
