@@ -102,15 +102,15 @@ def _distances(features: Column, cs: Column, k: int, dim: int) -> list[Column]:
     return [squared_distance(features, F.get(cs, j)["features"], dim) for j in range(k)]
 
 
-def nearest_centre(features: Column, cs: Column, k: int, dim: int) -> Column:
-    """Index (``centre`` value) of the nearest packed centre; ties go to the earlier centre."""
+def nearest_index(features: Column, cs: Column, k: int, dim: int) -> Column:
+    """Position in ``cs`` of the nearest packed centre; ties go to the earlier centre."""
     dists = _distances(features, cs, k, dim)
     best_i, best_d = F.lit(0), dists[0]
     for j in range(1, k):
         better = dists[j].isNotNull() & (dists[j] < best_d)
         best_i = F.when(better, F.lit(j)).otherwise(best_i)
         best_d = F.when(better, dists[j]).otherwise(best_d)
-    return F.get(cs, best_i)["centre"]
+    return best_i
 
 
 def nearest_distance(features: Column, cs: Column, k: int, dim: int) -> Column:
@@ -181,13 +181,7 @@ def _lloyd_round(
     centres = packed.select(group, "cs")
     centres = F.broadcast(centres) if broadcast else centres
     joined = points.join(centres, group)
-    dists = _distances(F.col("features"), F.col("cs"), k, dim)
-    best_i, best_d = F.lit(0), dists[0]
-    for j in range(1, k):
-        better = dists[j].isNotNull() & (dists[j] < best_d)
-        best_i = F.when(better, F.lit(j)).otherwise(best_i)
-        best_d = F.when(better, dists[j]).otherwise(best_d)
-    assigned = joined.select(group, "cs", "w", "features", best_i.alias("j"))
+    assigned = joined.select(group, "cs", "w", "features", nearest_index(F.col("features"), F.col("cs"), k, dim).alias("j"))
     sums = []
     for j in range(k):
         mine = F.col("j") == j

@@ -205,7 +205,3 @@ TRANSACTION = T.StructType(
     ]
 )
 
-
-def ddl(schema: T.StructType) -> str:
-    """DDL text of a schema, for readers that take a string."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
