@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions import parse_event_time, period_bucket, utc_year
 from cadence.functions.json import bad_field_type, decode_object, utf8_text
+from cadence.operators.rows import keep_where
 from cadence.schemas import TRANSACTION
 from cadence.session import spread
 
@@ -45,7 +46,8 @@ def dedupe_transactions(records: DataFrame) -> DataFrame:
     decoded = decode_transactions(
         records.select(F.col("timestamp").alias("_append"), "partition", "offset", "value"),
         keep=("_append", "partition", "offset"),
-    ).where(F.col("transaction_id").isNotNull())
+    )
+    decoded = keep_where(decoded.withColumn("_has_id", F.col("transaction_id").isNotNull()), "_has_id")
     fields = [c for c in decoded.columns if c not in ("_append", "partition", "offset")]
     best = F.min(F.struct("_append", "partition", "offset", F.struct(*fields).alias("r"))).alias("b")
     return decoded.groupBy("transaction_id").agg(best).select(*[F.col("b.r")[c].alias(c) for c in fields])
@@ -78,23 +80,11 @@ def quarantine_reason(records: DataFrame) -> DataFrame:
     return staged.withColumn("reason", reason).drop("_text", "_p")
 
 
-def _routed(records: DataFrame) -> DataFrame:
-    """Records with their reason, ready to be split on it.
-
-    The reason is produced by a one-element generator: Spark does not push a filter on a
-    generated column further down, so the JSON parse stays computed once per record instead
-    of being substituted into the filter once per field check.
-    """
-    with_reason = quarantine_reason(records)
-    kept = [c for c in with_reason.columns if c != "reason"]
-    return with_reason.select(*kept, F.explode(F.array("reason")).alias("reason"))
-
-
 def quarantined(records: DataFrame) -> DataFrame:
     """Failing records only: partition, offset, append time, key and value as text, reason."""
+    with_reason = quarantine_reason(records)
     return (
-        _routed(records)
-        .where(F.col("reason").isNotNull())
+        keep_where(with_reason.withColumn("_failed", F.col("reason").isNotNull()), "_failed")
         .select(
             "partition",
             "offset",
@@ -108,4 +98,5 @@ def quarantined(records: DataFrame) -> DataFrame:
 
 def passing(records: DataFrame) -> DataFrame:
     """Records that pass validation, in their original columns, ready for decoding."""
-    return _routed(records).where(F.col("reason").isNull()).drop("reason")
+    with_reason = quarantine_reason(records)
+    return keep_where(with_reason.withColumn("_passed", F.col("reason").isNull()), "_passed").drop("reason")
