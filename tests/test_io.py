@@ -99,3 +99,14 @@ def test_partitioned_write_one_folder_per_value(spark):
     df = spark.createDataFrame([(1, "x"), (2, "y"), (3, "x")], "n int, p string")
     write_partitioned(df, out, "p")
     assert read_parquet(spark, out).where("p = 'x'").count() == 2
+
+
+def test_partitioned_rerun_replaces_whole_table(spark):
+    out = os.path.join(fresh(), "p")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_partitioned(spark.createDataFrame([(1, "x"), (2, "y")], "n int, p string"), out, "p")
+        write_partitioned(spark.createDataFrame([(3, "x")], "n int, p string"), out, "p")
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert sorted(tuple(r) for r in read_parquet(spark, out).collect()) == [(3, "x")]
