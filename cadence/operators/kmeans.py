@@ -1,16 +1,17 @@
 """k-means taste centres, fitted for every listener at once.
 
-Each Lloyd round is one join and one aggregation over all listeners together:
-
-* identical vectors of a listener are first collapsed into one weighted point;
-* each listener's (at most k) centres are packed into one array row and joined to its
-  points, so assigning a point needs no per-listener task;
-* new centres are weighted sums per (listener, centre), combined map-side.
-
-No listener's rows are ever gathered into one task, so a listener owning a third of all
-rows costs the same as many small ones (adaptive skew-join handling splits its points).
-Centres are checkpointed every round to keep the plan short; iteration stops early once no
-centre moves, which gives the same result as running every round.
+Identical vectors of a listener are first collapsed into one weighted point. Listeners are
+then split by their number of distinct points:
+
+* up to a checked bound (``SMALL_GROUP_POINTS``), a listener's points fit one task, and all
+  such listeners are clustered by one grouped pandas step - one shuffle for all of them;
+* above it (a listener owning a third of all rows), Lloyd rounds run distributed: each
+  listener's (at most k) centres are packed into one row and joined to its points, per-centre
+  sums are combined map-side, and the new centres are stored in the shared folder. No such
+  listener is ever held by one task; adaptive skew-join handling splits its points.
+
+Both paths use the same seeding, tie rule and stopping rule (no centre moves), so they give
+the same centres; stopping early gives the same result as running every round.
 """
 
 from __future__ import annotations
