@@ -110,3 +110,19 @@ def test_partitioned_rerun_replaces_whole_table(spark):
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert sorted(tuple(r) for r in read_parquet(spark, out).collect()) == [(3, "x")]
+
+
+def test_publish_marts_writes_four_tables(spark, tables_root):
+    from cadence.operators import marts as mart_ops
+    from cadence.plans import marts
+
+    tables_dir = os.path.join(tables_root, "sf0.001")
+    url = f"jdbc:derby:memory:m{uuid.uuid4().hex[:8]};create=true"
+    joined = marts.publish_marts(spark, tables_dir, JdbcTarget(url, DERBY, user="cadence"))
+    for table, build in mart_ops.MARTS.items():
+        stored = spark.read.jdbc(url, table, properties={"driver": DERBY, "user": "cadence"})
+        assert stored.count() == build(joined).count(), table
+        assert stored.columns == build(joined).columns
+    joined.unpersist()
+    with pytest.raises(ValueError):
+        marts.publish_marts(spark, tables_dir, JdbcTarget(url, DERBY))
