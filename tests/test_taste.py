@@ -103,14 +103,17 @@ def brute_nearest(centres, candidates, excluded, n):
 
 
 @pytest.mark.parametrize("per_bucket", [3, 256, 10_000])
-def test_nearest_per_group_matches_brute_force(spark, per_bucket):
+@pytest.mark.parametrize("first_scale", [1000.0, 1.0])
+def test_nearest_per_group_matches_brute_force(spark, per_bucket, first_scale):
+    # first_scale 1000: one coordinate dominates (one-axis buckets); 1: even spreads (grid).
     rnd = random.Random(11)
     dim = 4
-    candidates = [(f"c{i:04d}", f"name{i}", [rnd.uniform(0, 1000) if j == 0 else rnd.random() for j in range(dim)]) for i in range(400)]
+    candidates = [(f"c{i:04d}", f"name{i}", [rnd.uniform(0, first_scale) if j == 0 else rnd.random() for j in range(dim)]) for i in range(400)]
     candidates += [("c0001", "again", candidates[1][2])]  # a repeated id
-    candidates += [(f"d{i}", "same", [500.0, 0.5, 0.5, 0.5]) for i in range(30)]  # a dense spot
-    centres = {f"l{j}": [[rnd.uniform(0, 1000)] + [rnd.random() for _ in range(dim - 1)] for _ in range(rnd.choice([1, 2]))] for j in range(15)}
-    centres["near_dense"] = [[500.0, 0.5, 0.5, 0.5]]
+    dense = [first_scale / 2, 0.5, 0.5, 0.5]
+    candidates += [(f"d{i}", "same", dense) for i in range(30)]  # a dense spot
+    centres = {f"l{j}": [[rnd.uniform(0, first_scale)] + [rnd.random() for _ in range(dim - 1)] for _ in range(rnd.choice([1, 2]))] for j in range(15)}
+    centres["near_dense"] = [dense]
     centres["outside"] = [[5000.0, 0.0, 0.0, 0.0], [-300.0, 1.0, 1.0, 1.0]]
     excluded = {(l, c[0]) for l in centres for c in rnd.sample(candidates, 40)}
     excluded |= {("near_dense", f"d{i}") for i in range(25)}
@@ -129,6 +132,14 @@ def test_nearest_per_group_matches_brute_force(spark, per_bucket):
         assert [r["min_dist"] for r in mine] == pytest.approx([b[0] for b in best], rel=1e-9)
 
 
+def test_grid_is_used_for_even_spreads(spark):
+    rnd = random.Random(5)
+    even = spark.createDataFrame([(f"c{i}", [rnd.random() for _ in range(3)]) for i in range(200)], "id string, features array<double>")
+    skewed = spark.createDataFrame([(f"c{i}", [rnd.random() * 1000, rnd.random(), rnd.random()]) for i in range(200)], "id string, features array<double>")
+    assert len(recommend._choose_axes(even, 3)[0]) == 2
+    assert recommend._choose_axes(skewed, 3)[0] == [0]
+
+
 def test_score_candidates_missing_centre(spark):
     cand = spark.createDataFrame([("a", [0.0, 0.0]), ("b", [3.0, 4.0])], "id string, features array<double>")
     rows = {r["id"]: r for r in recommend.score_candidates(cand, [[0.0, 0.0]], k=2).collect()}
