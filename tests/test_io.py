@@ -126,3 +126,13 @@ def test_publish_marts_writes_four_tables(spark, tables_root):
     joined.unpersist()
     with pytest.raises(ValueError):
         marts.publish_marts(spark, tables_dir, JdbcTarget(url, DERBY))
+
+
+def test_csv_with_inferred_types(spark):
+    path = os.path.join(fresh(), "inferred.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        # Invented rows: a quoted comma, a doubled quote, an int and a double column.
+        fh.write('id,name,popularity,energy\n"a1","x, ""y""",64,0.5\n"b2",plain,87,1e-3\n')
+    df = read_csv_multiline(spark, path)
+    assert dict(df.dtypes) == {"id": "string", "name": "string", "popularity": "int", "energy": "double"}
+    assert sorted(tuple(r) for r in df.collect()) == [("a1", 'x, "y"', 64, 0.5), ("b2", "plain", 87, 0.001)]
