@@ -294,7 +294,8 @@ def fit_centres(
         "kmeans_points",
     )
     sizes = points.groupBy(group).agg(F.count(F.lit(1)).alias("m"))
-    large = materialize(sizes.where(F.col("m") > small_group_points).select(group), "kmeans_large")
+    # Recomputed where used: one small aggregation over the stored points.
+    large = sizes.where(F.col("m") > small_group_points).select(group)
     small_points = points.join(large, group, "left_anti")
     ship_package(vectors.sparkSession)
     schema = f"{group} string, centre int, features array<double>, n_vectors bigint"
