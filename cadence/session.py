@@ -98,27 +98,18 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
     Jobs that run Python in tasks (grouped pandas work) need the package on the executors.
-    When it is not installed there, a zip of it is written to the shared folder and added to
-    the application with ``addPyFile``, which is what ``spark-submit --py-files`` does.
+    When it is not installed there, a zip of it is added to the application with
+    ``addPyFile`` - what ``spark-submit --py-files`` does - and Spark ships it to every
+    executor. The zip goes to the shared folder when that is a local path, else next to the
+    driver, from where Spark serves it.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(__file__))
-    target = run_dir(spark, "pyfiles").removeprefix("file:")
-    if "://" in target:
-        local = tempfile.mkdtemp(prefix="cadence-pyfiles-")
-        archive = shutil.make_archive(os.path.join(local, "cadence"), "zip", os.path.dirname(package), "cadence")
-        remote = f"{target}/cadence.zip"
-        spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-            spark._jvm.java.io.File(archive),
-            spark._jvm.org.apache.hadoop.fs.Path(remote).getFileSystem(sc._jsc.hadoopConfiguration()),
-            spark._jvm.org.apache.hadoop.fs.Path(remote),
-            False,
-            sc._jsc.hadoopConfiguration(),
-        )
-        sc.addPyFile(remote)
-    else:
-        archive = shutil.make_archive(os.path.join(target, "cadence"), "zip", os.path.dirname(package), "cadence")
-        sc.addPyFile(archive)
+    target = run_dir(spark, "pyfiles")
+    folder = target.removeprefix("file:") if "://" not in target or target.startswith("file:") else None
+    folder = folder or tempfile.mkdtemp(prefix="cadence-pyfiles-")
+    archive = shutil.make_archive(os.path.join(folder, "cadence"), "zip", os.path.dirname(package), "cadence")
+    sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
