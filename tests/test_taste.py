@@ -132,6 +132,27 @@ def test_nearest_per_group_matches_brute_force(spark, per_bucket, first_scale):
         assert [r["min_dist"] for r in mine] == pytest.approx([b[0] for b in best], rel=1e-9)
 
 
+def test_copies_are_collapsed_exactly(spark):
+    # Invented catalogue where one vector has 500 copies; listeners exclude some of them.
+    copies = [(f"k{i:04d}", "copy", [5.0, 5.0]) for i in range(500)]
+    others = [(f"o{i}", "other", [float(i), 0.0]) for i in range(20)]
+    candidates = copies + others
+    centres = {"near": [[5.0, 5.0]], "far": [[0.0, 0.0]], "mid": [[5.0, 4.0], [9.0, 0.0]]}
+    excluded = {("near", f"k{i:04d}") for i in range(0, 40, 3)} | {("mid", "k0000"), ("far", "o0")}
+    centre_df = spark.createDataFrame(
+        [(l, i, c) for l, cs in centres.items() for i, c in enumerate(cs)], "listener_id string, centre int, features array<double>"
+    )
+    cand_df = spark.createDataFrame(candidates, "id string, name string, features array<double>")
+    excl_df = spark.createDataFrame(sorted(excluded), "listener_id string, id string")
+    kept = recommend.collapse_copies(cand_df, excl_df, 10, "listener_id")
+    assert kept.where("name = 'copy'").count() == 10 + 14
+    got = recommend.nearest_per_group(centre_df, cand_df, excl_df, n=10, k=2, dim=2).collect()
+    expected = brute_nearest(centres, candidates, excluded, 10)
+    for listener, best in expected.items():
+        mine = sorted([r for r in got if r["listener_id"] == listener], key=lambda r: r["rank"])
+        assert [r["id"] for r in mine] == [b[1] for b in best]
+
+
 def test_grid_is_used_for_even_spreads(spark):
     rnd = random.Random(5)
     even = spark.createDataFrame([(f"c{i}", [rnd.random() for _ in range(3)]) for i in range(200)], "id string, features array<double>")
