@@ -100,3 +100,12 @@ def test_all_listener_recommendations_exclude_liked(spark, small):
         items.sort(key=lambda r: r.rank)
         assert [r.rank for r in items] == list(range(1, len(items) + 1))
         assert [(r.min_dist, r.id) for r in items] == sorted((r.min_dist, r.id) for r in items)
+
+
+def test_copy_limit_runs_before_the_shuffle(spark):
+    from cadence.operators import recommend
+
+    cands = spark.createDataFrame([(f"c{i}", [1.0, 2.0]) for i in range(50)], "id string, features array<double>")
+    excluded = spark.createDataFrame([("L", "c1")], "listener_id string, id string")
+    plan = plan_of(recommend.collapse_copies(cands, excluded, 10, "listener_id"))
+    assert plan.count("WindowGroupLimit") == 2
