@@ -28,3 +28,45 @@ def test_lineup_parsing_agrees_with_python_lists(spark, batch):
 def test_cleaning_is_a_fixed_point(spark, tables_root):
     clean = catalogue.silver_catalogue(spark, os.path.join(tables_root, "odd"))
     assert clean.count() == clean.distinct().count() == clean.dropna().count()
+
+
+def python_release_year(text):
+    """The release-year rule in plain Python, for comparison."""
+    import calendar
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"[ \t\n\r\f\v]*(\d{4})(?:-(\d{2})(?:-(\d{2}))?)?[ \t\n\r\f\v]*", text, re.ASCII)
+    if not m:
+        return None
+    year, month, day = int(m.group(1)), m.group(2), m.group(3)
+    if year < 1:
+        return None
+    if month is not None and not 1 <= int(month) <= 12:
+        return None
+    if day is not None and not 1 <= int(day) <= calendar.monthrange(year, int(month))[1]:
+        return None
+    return m.group(1)
+
+
+DATE_TEXT = st.builds(
+    lambda pad1, y, m, d, pad2, form: pad1
+    + {0: f"{y:04d}", 1: f"{y:04d}-{m:02d}", 2: f"{y:04d}-{m:02d}-{d:02d}", 3: f"{d:02d}/{m:02d}/{y:04d}"}[form]
+    + pad2,
+    st.sampled_from(["", " ", "\t"]),
+    st.integers(0, 9999),
+    st.integers(0, 14),
+    st.integers(0, 32),
+    st.sampled_from(["", " ", "x"]),
+    st.integers(0, 3),
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(DATE_TEXT, st.none(), st.text(max_size=8)), min_size=1, max_size=40))
+def test_release_year_matches_the_rule(spark, texts):
+    from cadence.functions import release_year
+
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "x string").select(release_year("x")).collect()]
+    assert got == [python_release_year(t) for t in texts]
