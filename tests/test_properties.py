@@ -70,3 +70,58 @@ def test_release_year_matches_the_rule(spark, texts):
 
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "x string").select(release_year("x")).collect()]
     assert got == [python_release_year(t) for t in texts]
+
+
+def python_event_time(text):
+    """The event-time rule in plain Python: UTC instant (naive) or None."""
+    import datetime as dt
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,9})?)?)?(Z|[+-]\d{2}:\d{2})?", text, re.ASCII)
+    if not m:
+        return None
+    date, hhmm, secs, zone = m.groups()
+    try:
+        base = dt.datetime.fromisoformat(f"{date}T{hhmm or '00:00'}{secs or ':00'}")
+    except ValueError:
+        return None
+    offset = dt.timedelta(0)
+    if zone and zone != "Z":
+        sign = 1 if zone[0] == "+" else -1
+        offset = sign * dt.timedelta(hours=int(zone[1:3]), minutes=int(zone[4:6]))
+    return base - offset
+
+
+EVENT_TEXT = st.builds(
+    lambda y, mo, d, sep, h, mi, s, frac, zone: f"{y:04d}-{mo:02d}-{d:02d}"
+    + ("" if sep is None else f"{sep}{h:02d}:{mi:02d}" + ("" if s is None else f":{s:02d}" + frac))
+    + zone,
+    st.integers(1900, 2100),
+    st.integers(1, 13),
+    st.integers(1, 31),
+    st.sampled_from([None, "T", " "]),
+    st.integers(0, 24),
+    st.integers(0, 60),
+    st.one_of(st.none(), st.integers(0, 59)),
+    st.sampled_from(["", ".5", ".123", ".123456"]),
+    st.sampled_from(["", "Z", "+02:00", "-05:30", "+14:00"]),
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(EVENT_TEXT, st.none(), st.text(max_size=10)), min_size=1, max_size=40))
+def test_event_time_matches_the_rule(spark, texts):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from cadence.functions import parse_event_time
+
+    rows = spark.createDataFrame([(t,) for t in texts], "x string").select(
+        F.unix_micros(parse_event_time("x")).alias("us")
+    ).collect()
+    epoch = dt.datetime(1970, 1, 1)
+    got = [None if r[0] is None else epoch + dt.timedelta(microseconds=r[0]) for r in rows]
+    assert got == [python_event_time(t) for t in texts]
