@@ -35,6 +35,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job, then write, show or count its result."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="python -m cadence", description="Run one cadence job.")
     parser.add_argument("job", choices=sorted(available))

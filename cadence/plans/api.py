@@ -17,14 +17,17 @@ from cadence.sources import pages
 
 
 def flatten_saved_track_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per saved item of the landed saved-track pages."""
     return pages.flatten_saved_track_pages(tables.saved_track_pages(spark, tables_dir))
 
 
 def flatten_audio_feature_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per audio-feature record of the landed audio-feature pages."""
     return pages.flatten_audio_feature_pages(tables.audio_feature_pages(spark, tables_dir))
 
 
 def latest_audio_features_per_track(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recently fetched audio-feature record of each track id."""
     return feat.latest_audio_features(tables.audio_feature_pages(spark, tables_dir))
 
 

@@ -19,14 +19,17 @@ def saved_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def saved_track_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed pages of the saved-tracks API."""
     return read_table(spark, tables_dir, "saved_track_pages", schemas.SAVED_TRACK_PAGES)
 
 
 def audio_feature_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed pages of the audio-features API."""
     return read_table(spark, tables_dir, "audio_feature_pages", schemas.AUDIO_FEATURE_PAGES)
 
 
 def songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed song store."""
     return read_table(spark, tables_dir, "songs", schemas.SONGS)
 
 
