@@ -109,3 +109,17 @@ def test_new_songs_never_updates_and_rerun_adds_nothing(spark):
     assert [(r.title, r.spotify_id) for r in added] == [("first", "y")]
     grown = store.unionByName(spark.createDataFrame([(2, "first", "a", "al", "y")], SONGS))
     assert new_songs(grown, incoming).count() == 0
+
+
+def test_sketch_counts_within_error(spark, tables_root):
+    import os
+
+    from cadence.plans import tables
+
+    saved_df = tables.saved_tracks(spark, os.path.join(tables_root, "sf0.01"))
+    exact = {r.spotify_id: r.approx_listeners for r in lib.listeners_per_track(saved_df).collect()}
+    sketch = {r.spotify_id: r.approx_listeners for r in lib.listeners_per_track_sketch(saved_df).collect()}
+    assert set(exact) == set(sketch)
+    errors = [abs(sketch[k] - v) / v for k, v in exact.items()]
+    assert max(errors) <= 0.2
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
