@@ -125,3 +125,52 @@ def test_event_time_matches_the_rule(spark, texts):
     epoch = dt.datetime(1970, 1, 1)
     got = [None if r[0] is None else epoch + dt.timedelta(microseconds=r[0]) for r in rows]
     assert got == [python_event_time(t) for t in texts]
+
+
+LIBRARY = st.lists(
+    st.tuples(
+        st.sampled_from(["L1", "L2"]),
+        st.sampled_from(["a.csv", "b.csv", "c.csv", "c copy.csv"]),
+        st.integers(0, 3),
+        st.one_of(st.none(), st.sampled_from(["x", "y", "z", "w"])),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+def python_snapshot_diff(rows):
+    """Added and removed ids between consecutive files per listener, in plain Python."""
+    files = {}
+    for listener, name, day, sid in rows:
+        files.setdefault(listener, {}).setdefault((day, name), set())
+        if sid is not None:
+            files[listener][(day, name)].add(sid)
+    out = set()
+    for listener, by_file in files.items():
+        previous = set()
+        for key in sorted(by_file):
+            current = by_file[key]
+            out |= {(listener, key[1], sid, "added") for sid in current - previous}
+            out |= {(listener, key[1], sid, "removed") for sid in previous - current}
+            previous = current
+    return out
+
+
+@settings(max_examples=15, deadline=None)
+@given(LIBRARY)
+def test_snapshot_diff_matches_sets(spark, rows):
+    import datetime as dt
+
+    from cadence.operators.library import snapshot_diff
+    from cadence.schemas import SAVED_TRACKS
+
+    # A file's arrival time is fixed by its name and day, so one file never has two times.
+    when = lambda name, day: dt.datetime(2025, 5, 1 + day, 8, 0)
+    df = spark.createDataFrame(
+        [("t", "a", "al", sid, listener, f"{day}-{name}", when(name, day)) for listener, name, day, sid in rows],
+        SAVED_TRACKS,
+    )
+    got = {(r.listener_id, r.source_file, r.spotify_id, r.change) for r in snapshot_diff(df).collect()}
+    renamed = [(listener, f"{day}-{name}", day, sid) for listener, name, day, sid in rows]
+    assert got == python_snapshot_diff(renamed)
