@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import repeated_text, shingle_join
+from cadence.llm import binary_codes, multi_index, repeated_text, shingle_join
 from cadence.llm.frames import read_table
 
 
@@ -20,3 +20,17 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of each document once strings of 200 bytes that occur again are removed."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeated_text.cut_repeats(docs, keep_text=False).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of every embedding whose id is divisible by 100."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    found = multi_index.nearest_neighbours(rows, rows.where("vec_id % 100 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def similar_embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings linked by a cosine of 0.9 or more; one of each component is kept."""
+    found = binary_codes.link_similar_vectors(read_table(spark, tables_dir, "embeddings"))
+    kept = F.coalesce(F.col("id") == F.col("component"), F.lit(False))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), kept.alias("kept"))
