@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import binary_codes, multi_index, repeated_text, shingle_join
+from cadence.llm import binary_codes, main_text, mixing, multi_index, repeated_text, shingle_join, toxicity, url_filter
 from cadence.llm.frames import read_table
 
 
@@ -34,3 +34,31 @@ def similar_embedding_components(spark: SparkSession, tables_dir: str) -> DataFr
     found = binary_codes.link_similar_vectors(read_table(spark, tables_dir, "embeddings"))
     kept = F.coalesce(F.col("id") == F.col("component"), F.lit(False))
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), kept.alias("kept"))
+
+
+def main_text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return main_text.extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of 150 % of all words, weighted by source."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's address, allowed or blocked by rule or by character models."""
+    pages = read_table(spark, tables_dir, "pages")
+    found = url_filter.judge_urls(pages, block=["net/", "example.com/de/"], allow=["example.net/en/", "org/fr/"])
+    return found.withColumnRenamed("id", "page_id")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    network, limits = toxicity.train(docs.where(~held_out).join(labels, "doc_id"))
+    found = toxicity.score_toxicity(docs, network, limits)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted", "rejected")
