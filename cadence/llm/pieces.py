@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 import math
+import os
 import re
 from itertools import chain
 
@@ -31,6 +32,11 @@ _CACHED = 1 << 20
 _ALTERNATIVES = "array<struct<extra: double, changes: array<struct<at: int, dropped: int, pieces: array<int>>>>>"
 
 
+def default_model() -> str:
+    """The vocabulary file ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 class Vocabulary:
     """Pieces with their costs, in millionths so that sums are exact.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import binary_codes, main_text, mixing, multi_index, repeated_text, shingle_join, toxicity, url_filter
+from cadence.llm import binary_codes, main_text, mixing, multi_index, pieces, repeated_text, shingle_join, toxicity, url_filter
 from cadence.llm.frames import read_table
 
 
@@ -62,3 +62,13 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     network, limits = toxicity.train(docs.where(~held_out).join(labels, "doc_id"))
     found = toxicity.score_toxicity(docs, network, limits)
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted", "rejected")
+
+
+def documents_in_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces, its next best segmentations, and whether the pieces spell the text."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = pieces.default_model()
+    found = pieces.decode_pieces(pieces.encode_texts(docs, model), model, text_column="decoded")
+    return found.select(
+        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", "alternatives", F.col("text").eqNullSafe(F.col("decoded")).alias("exact")
+    )
