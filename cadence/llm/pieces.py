@@ -4,6 +4,9 @@ All segmentations of a word form a lattice. A forward pass gives the lowest cost
 position. This is exactly what is still missing to a path that grows backwards from the word's end,
 so an A* search led by it yields the best segmentation first, then the second, and so on.
 
+Most words only need their best segmentation and the gap to the second. Both come from a forward
+and a backward pass, which run over many words at once; the search is left to the words that change.
+
 No piece reaches from one word into the next. A text's best segmentation is therefore made of its
 words' best ones, and its next best ones differ only in the words where a change costs least.
 
@@ -17,6 +20,7 @@ import heapq
 import math
 import os
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -28,7 +32,11 @@ from pyspark.sql import functions as F
 from cadence.session import ship_package
 
 _WORD = re.compile(r" *[^ \n]+| +|\n+")
-_CACHED = 1 << 20
+_CACHED = 1 << 22
+_AT_ONCE = 1 << 20
+_LONG = 64
+_FAR = 1 << 60
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _ALTERNATIVES = "array<struct<extra: double, changes: array<struct<at: int, dropped: int, pieces: array<int>>>>>"
 
 
@@ -58,12 +66,87 @@ class Vocabulary:
         self.byte_cost = max(cost for cost, _ in whole.values()) + 10_000_000
         # Beginnings of pieces are in the table too, without a cost: a search ends where none is left.
         self.costs = {name[:k]: None for name in whole for k in range(1, len(name))} | whole
+        self._index()
         self.spelling = [b""] * len(model)
         for k, name in names.items():
             self.spelling[k] = name.encode()
         for b, k in enumerate(self.bytes):
             self.spelling[k] = bytes([b])
 
+    def _index(self) -> None:
+        """Hashes of all pieces and their beginnings, sorted, for look-ups of many strings at once."""
+        hashes = {"": 0}
+        for name in sorted(self.costs, key=len):
+            hashes[name] = (hashes[name[:-1]] + ord(name[-1])) * int(_FACTOR) % 2**64
+        keys = np.array([hashes[name] for name in self.costs], dtype=np.uint64)
+        order = np.argsort(keys)
+        found = [self.costs[name] or (-1, (0,)) for name in self.costs]
+        self.keys = keys[order]
+        self.key_costs = np.array([cost for cost, _ in found])[order]
+        self.key_pieces = np.array([ids[0] for _, ids in found])[order]
+        self.maybe = np.zeros(1 << 20, dtype=bool)
+        self.maybe[(self.keys >> np.uint64(44)).astype(np.int64)] = True
+
+    def _arcs(self, chars: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start, end, cost and id of every piece in the characters of several words, of which ``left``
+        are left in the word from each position."""
+        at, keys, size, found = np.arange(len(chars)), np.zeros(len(chars), dtype=np.uint64), 0, []
+        while len(at):
+            keys = (keys + chars[at + size]) * _FACTOR
+            size += 1
+            near = self.maybe[(keys >> np.uint64(44)).astype(np.int64)]
+            at, keys = at[near], keys[near]
+            place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            hit = self.keys[place] == keys
+            at, keys, place = at[hit], keys[hit], place[hit]
+            whole = self.key_costs[place] >= 0
+            found.append((at[whole], at[whole] + size, self.key_costs[place[whole]], self.key_pieces[place[whole]]))
+            more = left[at] > size
+            at, keys = at[more], keys[more]
+        return tuple(np.concatenate(column) for column in zip(*found))
+
+    def best(self, words: list[str]) -> tuple[list[tuple[int, ...]], list[int]]:
+        """The best segmentation of each word, and what the second costs more."""
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        chars = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+        ends, word = np.cumsum(sizes), np.repeat(np.arange(len(words)), sizes)
+        start, end, cost, piece = self._arcs(chars, ends[word] - np.arange(len(chars)))
+        owner = word[start]
+        first, last = ends - sizes + np.arange(len(words)), ends + np.arange(len(words))
+        start, end = start + owner, end + owner  # a word has one more position than characters
+
+        def sweep(source: np.ndarray, target: np.ndarray, begin: np.ndarray, steps: np.ndarray) -> np.ndarray:
+            """Lowest cost from ``begin`` to each position, taking the arcs by their targets' distance."""
+            total = np.full(len(chars) + len(words), _FAR)
+            total[begin] = 0
+            order = np.argsort(steps, kind="stable")
+            for arcs in np.split(order, np.flatnonzero(np.diff(steps[order])) + 1):
+                np.minimum.at(total, target[arcs], total[source[arcs]] + cost[arcs])
+            return total
+
+        before, after = sweep(start, end, first, end - first[owner]), sweep(end, start, last, last[owner] - start)
+        back = np.full(len(before), -1)
+        tight = np.flatnonzero((before[start] + cost == before[end]) & (before[end] < _FAR))
+        back[end[tight]] = tight
+        used, at = np.zeros(len(start), dtype=bool), last[before[last] < _FAR]
+        while len(at):
+            used[back[at]] = True
+            at = start[back[at]]
+            at = at[back[at] >= 0]
+        gaps = np.full(len(words), _FAR)
+        np.minimum.at(gaps, owner[~used], (before[start] + cost + after[end])[~used])
+        gaps = np.where(gaps < _FAR, gaps - before[last], _FAR)
+        path = np.flatnonzero(used)
+        path = path[np.argsort(start[path])]
+        cuts = np.searchsorted(owner[path], np.arange(len(words) + 1)).tolist()
+        ids = piece[path].tolist()
+        out = [tuple(ids[a:b]) for a, b in zip(cuts, cuts[1:])]
+        gaps = gaps.tolist()
+        for k in np.flatnonzero(before[last] >= _FAR).tolist():  # spelled in bytes
+            (least, out[k]), *second = self.n_best(words[k], 2)
+            gaps[k] = second[0][0] - least if second else _FAR
+        return out, gaps
+
     def n_best(self, word: str, n: int) -> list[tuple[int, tuple[int, ...]]]:
         """The ``n`` cheapest segmentations of ``word`` (fewer if there are no more), cheapest first."""
         best = [0] + [1 << 62] * len(word)
@@ -107,21 +190,38 @@ class Encoder:
         self.gap: dict[str, int] = {}
         self.cached = 0
 
-    def encode(self, text: str) -> tuple[np.ndarray, list]:
-        """Pieces of the best segmentation, and what the next best ones change."""
-        words = _WORD.findall(" " + text) if text else []
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray | None, list | None]]:
+        """Pieces of each text's best segmentation, and what the next best ones change."""
+        row = 0
+        while row < len(texts):
+            held, size = [], 0
+            while row < len(texts) and size < _AT_ONCE:
+                held.append(texts[row] and _WORD.findall(" " + texts[row]))
+                size += len(texts[row] or "")
+                row += 1
+            self._learn({word for words in held for word in words or ()})
+            for words in held:
+                if words is None:
+                    yield None, None
+                else:
+                    parts = list(map(self.best.__getitem__, words))
+                    pieces = np.fromiter(chain.from_iterable(parts), dtype=np.int32)
+                    yield pieces, self._alternatives(words, parts) if self.n > 1 and words else []
+
+    def _learn(self, words: set[str]) -> None:
         if self.cached > _CACHED:
             self.best, self.gap, self.cached = {}, {}, 0
-        for word in set(words):
-            if word in self.best:
-                continue
-            first, *second = self.vocabulary.n_best(word, min(self.n, 2))
-            self.best[word] = first[1]
-            self.gap[word] = second[0][0] - first[0] if second else 1 << 62
-            self.cached += len(word)
-        parts = list(map(self.best.__getitem__, words))
-        pieces = np.fromiter(chain.from_iterable(parts), dtype=np.int32)
-        return pieces, self._alternatives(words, parts) if self.n > 1 else []
+        new = [word for word in words if word not in self.best]
+        short = [word for word in new if len(word) <= _LONG]
+        if short:
+            found, gaps = self.vocabulary.best(short)
+            self.best.update(zip(short, found))
+            self.gap.update(zip(short, gaps))
+        for word in new:
+            if len(word) > _LONG:
+                (least, self.best[word]), *second = self.vocabulary.n_best(word, 2)
+                self.gap[word] = second[0][0] - least if second else _FAR
+        self.cached += sum(map(len, new))
 
     def _alternatives(self, words: list[str], parts: list[tuple[int, ...]]) -> list:
         """The n - 1 next best: only the n - 1 words with the smallest gaps can change in them."""
@@ -129,7 +229,8 @@ class Encoder:
         ends = np.cumsum(np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)))
         found = [(0, ())]
         for k in sorted(np.argsort(gaps, kind="stable")[: self.n - 1].tolist()):
-            (least, _), *others = self.vocabulary.n_best(words[k], self.n)
+            nearest = self.vocabulary.n_best(words[k], self.n)
+            least, others = nearest[0][0], [x for x in nearest if x[1] != parts[k]][: self.n - 1]
             changes = [(cost - least, (int(ends[k]) - len(parts[k]), len(parts[k]), ids)) for cost, ids in others]
             longer = [(extra + more, (*made, change)) for extra, made in found for more, change in changes]
             found = heapq.nsmallest(self.n, found + longer, key=lambda x: x[0])
@@ -169,7 +270,7 @@ def encode_texts(docs: DataFrame, model_file: str, n: int = 4, text_column: str
         encoder = Encoder(vocabulary.value, n)
 
         def encode(texts):
-            found = [(None, None) if text is None else encoder.encode(text) for text in texts.to_pylist()]
+            found = list(encoder.encode(texts.to_pylist()))
             return pa.array([p for p, _ in found], pa.list_(pa.int32())), pa.array([a for _, a in found], kind)
 
         return encode

@@ -23,7 +23,7 @@ from cadence.session import ship_package
 _MARKS = re.compile(r"\s{0,3}>(?:\s?>)*")
 _INTRODUCTION = re.compile(r"\S.*(?:wrote|writes|said|schrieb|écrit|a écrit|escribió)\s*:\s*", re.I)
 _SENTENCE_END = re.compile(r"(?<=[.!?…])\s+")
-_PASSAGES = pa.list_(pa.struct([("level", pa.int32()), ("key", pa.binary()), ("length", pa.int32())]))
+_PASSAGES = pa.list_(pa.struct([("level", pa.int32()), ("key", pa.int64()), ("length", pa.int32())]))
 
 
 def quote_levels(text: str) -> tuple[str, list[tuple[int, str]]]:
@@ -59,22 +59,21 @@ def _parsed(messages: DataFrame) -> DataFrame:
             for text in batch.column("text").to_pylist():
                 own, found = (None, []) if text is None else quote_levels(text)
                 texts.append(own)
-                passages.append([(level, hashlib.blake2b(s.encode(), digest_size=16).digest(), len(s)) for level, s in found])
+                passages.append([(level, int.from_bytes(hashlib.blake2b(s.encode(), digest_size=8).digest(), "little", signed=True), len(s)) for level, s in found])
             rows = [[{"level": a, "key": b, "length": c} for a, b, c in found] for found in passages]
             new = [pa.array(texts, pa.string()), pa.array(rows, _PASSAGES)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *new], [*names, "text", "passages"])
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in messages.schema if f.name != "text")
-    return messages.mapInArrow(parse, fields + "text string, passages array<struct<level: int, key: binary, length: int>>")
+    return messages.mapInArrow(parse, fields + "text string, passages array<struct<level: int, key: long, length: int>>")
 
 
 def _replies(parsed: DataFrame) -> DataFrame:
     """``(id, parent)`` for every message that quotes an earlier one."""
     rows = parsed.where("id is not null").select("id", "sent", F.explode("passages").alias("p")).select("id", "sent", "p.*")
-    rows = rows.withColumn("source", F.when(F.col("level") == 0, F.struct("sent", "id")))
     # Ranges of about equal size: a sentence that very many messages share is spread over several.
     rows = rows.repartitionByRange("key", "sent", "id").withColumn("part", F.spark_partition_id())
-    rows = stored(rows, "quoted-sentences")
+    rows = stored(rows, "quoted-sentences").withColumn("source", F.when(F.col("level") == 0, F.struct("sent", "id")))
     ends = rows.groupBy("key", "part").agg(F.max("source").alias("end"), F.max("level").alias("quoted"))
     earlier = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     ends = ends.withColumn("carried", F.max("end").over(earlier)).where("quoted > 0").select("key", "part", "carried")
