@@ -104,7 +104,7 @@ def judge_urls(
         F.expr(f"percentile_approx(score, {tail}, 10000) filter (where accepted > 0)"),
         F.expr(f"percentile_approx(score, {1 - tail}, 10000) filter (where rejected > 0)"),
     ).first()
-    threshold = float("-inf") if None in edges else min(edges)
+    threshold = float("-inf") if None in tuple(edges) else min(edges)
     judged = rows.where("rule is null").join(scores.select("text", "score"), "text")
     by_model = F.when(F.col("score") < threshold, "block").otherwise("allow")
     return (
