@@ -17,7 +17,7 @@ _RELEASE_DATE = r"^\s*(\d{4})(?:-(\d{2})(?:-(\d{2}))?)?\s*$"
 _EVENT_TIME = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,9})?)?)?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    r"(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 # Release periods: four spans of thirty years from 1920, and the label for everything else.

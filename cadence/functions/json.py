@@ -22,6 +22,10 @@ _INTEGRAL = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _NUMERIC = _INTEGRAL + ["DOUBLE", "FLOAT"]
 
 
+# What Spark's JSON reader accepts beyond the standard.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -36,11 +40,16 @@ def is_single_object(text: Column | str) -> Column:
     """True when the text is exactly one JSON object (white space around it allowed).
 
     Wrapping the text in brackets and asking for the array length rejects trailing content,
-    a second object and broken JSON, which a plain parse of the first value would accept.
+    a second object and broken JSON, which a plain parse of the first value would accept. A
+    further item after the text shows brackets that the text itself closes. Single quotes are
+    accepted by that count, so a strict parse has to succeed too.
     """
     text = _col(text)
-    wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce(text.rlike(r"^\s*\{") & (wrapped == 1), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    strict = {**_STRICT, "columnNameOfCorruptRecord": "_broken"}
+    broken = F.from_json(text, "_broken string", strict)["_broken"]
+    return F.coalesce(text.rlike(r"^\s*\{") & alone & followed & broken.isNull(), F.lit(False))
 
 
 def string_keys(schema: T.StructType) -> list[str]:
@@ -104,10 +113,9 @@ def decode_object(text: Column | str, schema: T.StructType) -> Column:
     object. Expand it with ``select("col.*")`` in a later projection."""
     text = _col(text)
     single = is_single_object(text)
-    return (
-        F.when(single & may_hold_non_string(text, schema), exact_decode(text, schema))
-        .when(single, F.from_json(text, schema))
-    )
+    # A repeated key is no VARIANT unless the session allows it; the plain parse takes its last value.
+    exact = may_hold_non_string(text, schema) & F.try_parse_json(text).isNotNull()
+    return F.when(single & exact, exact_decode(text, schema)).when(single, F.from_json(text, schema, _STRICT))
 
 
 def _raw_schema(schema: T.StructType) -> T.StructType:

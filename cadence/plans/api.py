@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from cadence.functions import utc_date
 from cadence.operators import features as feat
 from cadence.operators import library as lib
+from cadence.operators.kmeans import materialize
 from cadence.plans import tables
 from cadence.schemas import SAVED_TRACK_CSV_HEADER
 from cadence.session import run_dir
@@ -41,25 +42,29 @@ def export_audio_features(spark: SparkSession, tables_dir: str, out: str | None
     """Latest API audio features of every saved id, exported as one CSV folder."""
     out = out or f"{run_dir(spark, 'api')}/audio_features_csv"
     latest = feat.latest_audio_features(tables.audio_feature_pages(spark, tables_dir))
-    result = feat.features_for_ids(latest, lib.ids_for_lookup(tables.saved_tracks(spark, tables_dir)))
+    result = materialize(feat.features_for_ids(latest, lib.ids_for_lookup(tables.saved_tracks(spark, tables_dir))), "api_features")
     write_csv(result, out)
     return result
 
 
-def changed_snapshots(flat: DataFrame) -> DataFrame:
+def changed_snapshots(flat: DataFrame, fetched: DataFrame | None = None) -> DataFrame:
     """Daily per-listener snapshots whose id set differs from the listener's previous day.
 
     A snapshot is every item of one listener's pages fetched on one UTC date. Id sets treat
     NULL as one value. Set sizes and the size of the intersection with the previous snapshot
     are counted with aggregations and one join on (listener, day, id); a snapshot is
-    unchanged when all three sizes are equal.
+    unchanged when all three sizes are equal. ``fetched`` holds the listener and time of every page,
+    so that a day on which a library was empty counts; without it only days with items do.
     """
-    rows = flat.withColumn("run_date", F.date_format(utc_date("fetched_at"), "yyyy-MM-dd")).select(
+    run_date = F.date_format(utc_date("fetched_at"), "yyyy-MM-dd").alias("run_date")
+    rows = flat.withColumn("run_date", run_date).select(
         "listener_id", "run_date", "title", "artist", "album", "spotify_id"
     )
     id_key = F.coalesce(F.concat(F.lit("i:"), F.col("spotify_id")), F.lit("null"))
     ids = rows.select("listener_id", "run_date", id_key.alias("k")).distinct()
-    days = ids.groupBy("listener_id", "run_date").agg(F.count(F.lit(1)).alias("n"))
+    fetched = flat if fetched is None else fetched
+    empty = fetched.select("listener_id", run_date, F.lit(None).cast("string").alias("k")).distinct()
+    days = ids.union(empty).groupBy("listener_id", "run_date").agg(F.count("k").alias("n"))
     w = Window.partitionBy("listener_id").orderBy("run_date")
     days = days.withColumn("prev_date", F.lag("run_date").over(w)).withColumn("prev_n", F.lag("n").over(w))
     prev_ids = ids.select("listener_id", F.col("run_date").alias("prev_date"), "k")
@@ -86,8 +91,8 @@ def changed_snapshots(flat: DataFrame) -> DataFrame:
 def export_saved_track_snapshots(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write one CSV per listener and day for snapshots whose id set changed; returns their rows."""
     out = out or f"{run_dir(spark, 'api')}/saved_tracks"
-    flat = pages.flatten_saved_track_pages(tables.saved_track_pages(spark, tables_dir))
-    result = changed_snapshots(flat)
+    landed = tables.saved_track_pages(spark, tables_dir)
+    result = materialize(changed_snapshots(pages.flatten_saved_track_pages(landed), landed), "snapshots")
     export_dated_csv(
         result.select("title", "artist", "album", "spotify_id", "listener_id", "run_date"),
         out,

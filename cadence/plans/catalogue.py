@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence import schemas
 from cadence.operators import catalogue as cat
+from cadence.operators.kmeans import materialize
 from cadence.plans import tables
 from cadence.session import run_dir
 from cadence.sinks.files import save_table, write_csv, write_parquet, write_partitioned
@@ -73,7 +74,7 @@ def export_featuring_catalogue(spark: SparkSession, tables_dir: str, out: str |
     """Clean catalogue plus credited-artist count and collaboration flag, exported as CSV
     (replacing any earlier export); returns the exported rows."""
     out = out or f"{run_dir(spark, 'gold')}/featuring_csv"
-    featured = cat.with_featuring(silver_catalogue(spark, tables_dir))
+    featured = materialize(cat.with_featuring(silver_catalogue(spark, tables_dir)), "featuring")
     write_csv(featured, out)
     return featured
 
