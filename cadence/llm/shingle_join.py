@@ -9,8 +9,11 @@ elements, their prefix. The join works on prefixes only:
 3. What is left is expanded to members and verified on the whole sets.
 
 Thousands of near copies of one text would still give millions of such pairs, all inside one
-connected component. So a first pass verifies each set against one companion only; pairs within
-a component found that way need no further look, and the second pass takes every other pair.
+connected component. So a first pass verifies each set against one companion only, the set that
+shares most of its own prefix with others: among edited copies, that is the one nearest the original.
+Pairs within a component found that way need no further look, and the second pass takes every other
+pair whose signatures allow a link. A signature holds, for 256 classes of elements, whether a set has
+an odd number of them; two sets differ in at least as many elements as their signatures in bits.
 No bound on group or list sizes is needed, and no link between components is missed.
 
 "Rarest" is judged by a table of 2**20 counters over all shingles of all texts. Different shingles
@@ -33,6 +36,7 @@ from cadence.session import ship_package
 
 _COUNTERS = 1 << 20
 _PART = 1 << 14
+_SIGNATURE_WORDS = 4
 
 
 def _texts(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -76,12 +80,12 @@ def _prefix_length(size: int, percent: int) -> int:
 
 
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: size and two-part hash of its shingle set, and the set's rarest elements."""
+    """Per document: size, two-part hash and signature of its shingle set, and the set's rarest elements."""
     counts = docs.sparkSession.sparkContext.broadcast(_count_shingles(docs, width))
 
     def profile(batches):
         for batch in batches:
-            sizes, keys, prefixes = [], [], []
+            sizes, keys, prefixes, signatures = [], [], [], []
             for _, shingles in _texts(batch.column("text"), width):
                 found = np.unique(shingles)
                 rare = counts.value[(found & np.uint64(_COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
@@ -90,12 +94,21 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 sizes.append(len(found))
                 keys.append(mix(found).sum(dtype=np.uint64).tobytes() + np.bitwise_xor.reduce(found * np.uint64(0x9E3779B97F4A7C15)).tobytes() if len(found) else None)
                 prefixes.append(found[top].view(np.int64))
+                odd = np.bincount((found >> np.uint64(32)).astype(np.int64) % (64 * _SIGNATURE_WORDS), minlength=64 * _SIGNATURE_WORDS) & 1
+                signatures.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("mark"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["id", "mark", "size", "key", "prefix"],
+                [
+                    batch.column("id"),
+                    batch.column("mark"),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(keys, pa.binary()),
+                    pa.array(prefixes, pa.list_(pa.int64())),
+                    pa.array(signatures, pa.list_(pa.int64())),
+                ],
+                ["id", "mark", "size", "key", "prefix", "signature"],
             )
 
-    return docs.mapInArrow(profile, "id long, mark long, size long, key binary, prefix array<long>")
+    return docs.mapInArrow(profile, "id long, mark long, size long, key binary, prefix array<long>, signature array<long>")
 
 
 def _whole_sets(docs: DataFrame, width: int, wanted: Membership) -> DataFrame:
@@ -112,6 +125,16 @@ def _whole_sets(docs: DataFrame, width: int, wanted: Membership) -> DataFrame:
     return docs.mapInArrow(collect, "mark long, shingles array<long>")
 
 
+def _may_link(p: str, q: str, percent: int) -> str:
+    """SQL condition: the signatures of ``p`` and ``q`` leave room for a link.
+
+    ``ones`` are the bits set in all signatures of a row's sets, ``any`` those set in some."""
+    apart = " + ".join(
+        f"bit_count(({p}.ones[{k}] & ~{q}.any[{k}]) | ({q}.ones[{k}] & ~{p}.any[{k}]))" for k in range(_SIGNATURE_WORDS)
+    )
+    return f"{100 + percent} * ({p}.size + {q}.size - ({apart})) >= {2 * percent} * ({p}.size + {q}.size)"
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``(a, b)`` of set keys whose sets are similar enough."""
     shared = F.size(F.array_intersect("x", "y"))
@@ -143,16 +166,20 @@ def link_similar_texts(
     row_id, text = F.col(id_column).cast("long"), F.col(text_column)
     docs = docs.select(row_id.alias("id"), F.xxhash64(row_id, text).alias("mark"), text.alias("text"))
     profiles = stored(_profiles(docs, width, percent), "shingle-profiles")
-    sets = profiles.where("size > 0").groupBy("key", "size").agg(F.min("mark").alias("mark"), F.first("prefix").alias("prefix"))
+    sets = profiles.where("size > 0").groupBy("key", "size").agg(
+        F.min("mark").alias("mark"), F.first("prefix").alias("prefix"), F.first("signature").alias("signature")
+    )
     sets = stored(sets.withColumn("group", F.xxhash64("size", "prefix")), "shingle-groups")
     groups = sets.groupBy("group", "size").agg(F.min("key").alias("lead"), F.count("*").alias("members"), F.first("prefix").alias("prefix"))
     postings = groups.select("group", "size", "lead", F.posexplode("prefix").alias("pos", "token"))
-    lists = postings.groupBy("token").agg(F.min(F.struct("size", "lead")).alias("hub"), F.count("*").alias("n")).where("n > 1")
+    lists = postings.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     postings = stored(postings.join(lists, "token"), "shingle-postings")
+    shared = postings.groupBy("group").agg(F.count("*").alias("shared"))
+    central = postings.join(shared, "group").groupBy("token").agg(F.max(F.struct("shared", "lead", "size")).alias("hub"))
 
     several = groups.where("members > 1").select("group", F.col("lead").alias("b"))
-    near = f"100 * hub.size >= {percent} * size and hub.lead != lead"
-    hubs = postings.where(near).groupBy("lead").agg(F.max(F.struct("n", "hub")).alias("top"))
+    near = f"100 * least(hub.size, size) >= {percent} * greatest(hub.size, size) and hub.lead != lead"
+    hubs = postings.join(central, "token").where(near).groupBy("lead").agg(F.max(F.struct("n", "hub")).alias("top"))
     first = hubs.select(F.col("lead").alias("a"), F.col("top.hub.lead").alias("b")).union(
         sets.join(several, "group").where("key != b").select(F.col("key").alias("a"), "b")
     )
@@ -164,11 +191,17 @@ def link_similar_texts(
     links = stored(_verified(first.distinct(), whole, percent), "shingle-links")
     so_far = connected_components(links)
     labelled = involved.join(so_far, involved["key"] == so_far["node"], "left").select(
-        "group", "key", "size", F.coalesce("component", "key").alias("part")
+        "group", "key", "size", "signature", F.coalesce("component", "key").alias("part")
     )
     labelled = stored(labelled, "shingle-parts")
-    spread = labelled.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    open_postings = postings.join(spread, "group").select("token", "group", "size", "pos", "low", "high")
+    words = [F.col("signature")[k] for k in range(_SIGNATURE_WORDS)]
+    spread = labelled.groupBy("group").agg(
+        F.min("part").alias("low"),
+        F.max("part").alias("high"),
+        F.array(*[F.bit_and(w) for w in words]).alias("ones"),
+        F.array(*[F.bit_or(w) for w in words]).alias("any"),
+    )
+    open_postings = postings.join(spread, "group").select("token", "group", "size", "pos", "low", "high", "ones", "any")
     open_lists = open_postings.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l != h")
     open_postings = open_postings.join(open_lists.select("token"), "token")
     p, q = open_postings.alias("p"), open_postings.alias("q")
@@ -178,13 +211,17 @@ def link_similar_texts(
         p.join(q, F.col("p.token") == F.col("q.token"))
         .where("p.group < q.group and least(p.low, q.low) != greatest(p.high, q.high)")
         .where(bound)
+        .where(_may_link("p", "q", percent))
         .select(F.col("p.group").alias("g"), F.col("q.group").alias("h"))
         .distinct()
         .union(spread.where("low != high").select("group", "group"))
     )
-    left = labelled.select(F.col("group").alias("g"), F.col("key").alias("a"), F.col("part").alias("pa"))
-    right = labelled.select(F.col("group").alias("h"), F.col("key").alias("b"), F.col("part").alias("pb"))
-    rest = across.join(left, "g").join(right, "h").where("pa != pb and (g != h or a < b)").select("a", "b")
+    member = F.struct("key", "part", "size", F.col("signature").alias("ones"), F.col("signature").alias("any"))
+    left = labelled.select(F.col("group").alias("g"), member.alias("a"))
+    right = labelled.select(F.col("group").alias("h"), member.alias("b"))
+    apart = "a.part != b.part and (g != h or a.key < b.key)"
+    rest = across.join(left, "g").join(right, "h").where(apart).where(_may_link("a", "b", percent))
+    rest = rest.select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
     parts = connected_components(links.union(_verified(rest, whole, percent)))
 
     named = profiles.where("size > 0").join(parts, F.col("key") == F.col("node"), "left")
