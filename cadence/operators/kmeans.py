@@ -1,28 +1,18 @@
 """k-means taste centres, fitted for every listener at once.
 
-Identical vectors of a listener are first collapsed into one weighted point. Listeners are
-then split by their number of distinct points:
-
-* up to a checked bound (``SMALL_GROUP_POINTS``), a listener's points fit one task, and all
-  such listeners are clustered by one grouped pandas step - one shuffle for all of them;
-* above it (a listener owning a third of all rows), Lloyd rounds run distributed: each
-  listener's (at most k) centres are packed into one row and joined to its points, per-centre
-  sums are combined map-side, and the new centres are stored in the shared folder. No such
-  listener is ever held by one task; adaptive skew-join handling splits its points.
-
-Both paths use the same seeding, tie rule and stopping rule (no centre moves), so they give
-the same centres; stopping early gives the same result as running every round.
+Identical vectors of a listener are first collapsed into one weighted point. Each Lloyd round joins
+every listener's (at most k) centres, packed into one row, to the listener's points and sums each
+centre's points map-side, so no listener is ever held by one task; adaptive skew-join handling
+splits the points of a dominant one. The new centres are stored in the shared folder.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions import squared_distance
-from cadence.session import run_dir, ship_package
+from cadence.session import run_dir
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -38,44 +28,31 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
 
 def weighted_points(vectors: DataFrame, group: str = "listener_id") -> DataFrame:
-    """Identical vectors of a group collapsed to one point with weight ``w``."""
-    return vectors.groupBy(group, "features").agg(F.count(F.lit(1)).alias("w"))
+    """Identical vectors of a group collapsed to one point: weight ``w``, smallest id ``first_id``."""
+    return vectors.groupBy(group, "features").agg(F.count(F.lit(1)).alias("w"), F.min("id").alias("first_id"))
 
 
-def first_distinct_centres(vectors: DataFrame, k: int, group: str = "listener_id") -> DataFrame:
+def first_distinct_centres(points: DataFrame, k: int, group: str = "listener_id") -> DataFrame:
     """Per group, the first ``k`` distinct vectors when rows are ordered by id, then vector.
 
-    A distinct vector's position is that of its first row, i.e. (smallest id, vector); the k
-    smallest are picked by k successive min-aggregations, never by sorting a group in one task.
-    Groups with fewer distinct vectors get fewer centres.
+    The k smallest are picked by k successive min-aggregations, never by sorting a group in one
+    task. Groups with fewer distinct vectors get fewer centres.
     """
-    firsts = vectors.groupBy(group, "features").agg(F.min("id").alias("first_id"))
-    picked = None
-    remaining = firsts
+    picked, last = None, None
     for c in range(k):
-        best = (
-            remaining.groupBy(group)
-            .agg(F.min(F.struct("first_id", "features")).alias("b"))
-            .select(group, F.lit(c).alias("centre"), F.col("b.features").alias("features"))
-        )
-        best = materialize(best)
+        order = F.struct("first_id", "features")
+        remaining = points if last is None else points.join(last, group).where(order > F.col("last"))
+        last = materialize(remaining.groupBy(group).agg(F.min(order).alias("last")))
+        best = last.select(group, F.lit(c).alias("centre"), F.col("last.features").alias("features"))
         picked = best if picked is None else picked.unionByName(best)
-        if c + 1 < k:
-            remaining = remaining.join(best.select(group, "features"), [group, "features"], "left_anti")
     return picked
 
 
-def farthest_point_centres(vectors: DataFrame, k: int, dim: int, group: str = "listener_id") -> DataFrame:
+def farthest_point_centres(points: DataFrame, k: int, dim: int, group: str = "listener_id") -> DataFrame:
     """Per group, a deterministic k-means++-like seeding: the first vector (by id, vector), then
     repeatedly the vector farthest from the centres chosen so far (ties to the greatest id,
     vector). Groups with fewer distinct vectors get fewer centres."""
-    points = vectors.groupBy(group, "features").agg(F.min("id").alias("first_id"))
-    first = (
-        points.groupBy(group)
-        .agg(F.min(F.struct("first_id", "features")).alias("b"))
-        .select(group, F.lit(0).alias("centre"), F.col("b.features").alias("features"))
-    )
-    picked = materialize(first)
+    picked = first_distinct_centres(points, 1, group)
     for c in range(1, k):
         packed = pack_centres(picked, group)
         scored = points.join(packed, group).withColumn("d", nearest_distance(F.col("features"), F.col("cs"), k, dim))
@@ -120,69 +97,41 @@ def nearest_distance(features: Column, cs: Column, k: int, dim: int) -> Column:
     return F.least(*dists) if k > 1 else dists[0]
 
 
-BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
-
-
 def lloyd(
-    vectors: DataFrame,
-    centres: DataFrame,
-    k: int,
-    dim: int,
-    rounds: int = 20,
-    group: str = "listener_id",
-    tolerance: float = 1e-12,
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    points: DataFrame, centres: DataFrame, k: int, dim: int, rounds: int = 20, group: str = "listener_id"
 ) -> DataFrame:
-    """Run up to ``rounds`` Lloyd rounds for every group; returns
+    """Run ``rounds`` Lloyd rounds for every group of :func:`weighted_points`; returns
     (group, centre, features, n_vectors) with n_vectors assigned in the last round.
 
     Each round assigns every vector (repeats counted) to its nearest centre, ties to the lower
-    index, and moves each centre to the mean of its vectors; a centre with none stays.
-
-    One round is one Spark job with one shuffle: the packed centres (one row of at most k
-    centres per group) are joined to the weighted points, and a single aggregation per group,
-    combined map-side, sums each centre's vectors. The packed centres are broadcast when
-    their size - groups still moving x k x dim numbers - is under ``broadcast_limit``;
-    otherwise the join shuffles and adaptive execution splits a dominant group. Groups whose
-    centres stopped moving are final and leave the iteration.
+    index, and moves each centre to the mean of its vectors; a centre with none stays. A group
+    in which no vector changed its centre is final, as further rounds would repeat the last
+    one, and leaves the iteration.
     """
-    points = materialize(weighted_points(vectors, group), "lloyd_points")
-    active = materialize(
-        pack_centres(
-            centres.select(group, "centre", "features", F.lit(0).cast("long").alias("n")),
-            group,
-            ("centre", "features", "n"),
-        ).withColumn("moved", F.lit(True)),
-        "lloyd_centres",
-    )
-    groups = active.count()
+    fields = ("centre", "features", "n")
+    packed = pack_centres(centres.select(group, "centre", "features", F.lit(0).cast("long").alias("n")), group, fields)
+    active = materialize(packed.withColumn("before", F.lit(None).cast(packed.schema["cs"].dataType)), "lloyd_centres")
     settled: list[DataFrame] = []
     for _ in range(rounds):
-        small = groups * k * (dim + 2) * 8 <= broadcast_limit
-        packed = _lloyd_round(points, active, k, dim, group, tolerance, small)
-        # A group whose centres did not move is at a fixed point: later rounds would not
-        # change it, so only the groups still moving take part in the next round.
-        settled.append(packed.where(~F.col("moved")))
-        active = packed.where("moved")
-        groups = active.count()
-        if groups == 0:
+        after = materialize(_lloyd_round(points, active, k, dim, group), "lloyd_centres")
+        settled.append(after.where(~F.col("moved")))
+        active = after.where("moved")
+        if active.isEmpty():
             break
-    settled.append(active)
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
+    out = active.select(group, "cs")
+    for part in settled:
+        out = out.unionByName(part.select(group, "cs"))
     return out.select(group, F.inline("cs")).select(group, "centre", "features", F.col("n").alias("n_vectors"))
 
 
-def _lloyd_round(
-    points: DataFrame, packed: DataFrame, k: int, dim: int, group: str, tolerance: float, broadcast: bool
-) -> DataFrame:
-    """One Lloyd round over the groups in ``packed``; returns the new packed centres (stored)
-    with a per-group ``moved`` flag."""
-    centres = packed.select(group, "cs")
-    centres = F.broadcast(centres) if broadcast else centres
-    joined = points.join(centres, group)
-    assigned = joined.select(group, "cs", "w", "features", nearest_index(F.col("features"), F.col("cs"), k, dim).alias("j"))
+def _lloyd_round(points: DataFrame, packed: DataFrame, k: int, dim: int, group: str) -> DataFrame:
+    """One round over the groups in ``packed``: their new centres ``cs``, the ones ``before``, and
+    whether any vector ``moved`` to another centre since the previous round."""
+    j, earlier = (nearest_index(F.col("features"), F.col(c), k, dim) for c in ("cs", "before"))
+    moved = F.col("before").isNull() | (j != earlier)
+    assigned = points.join(packed.select(group, "cs", "before"), group).select(
+        group, "cs", "w", "features", j.alias("j"), moved.alias("moved")
+    )
     sums = []
     for j in range(k):
         mine = F.col("j") == j
@@ -191,137 +140,31 @@ def _lloyd_round(
             F.sum(F.when(mine, F.col("features")[i] * F.col("w")).otherwise(F.lit(0.0))).alias(f"s{j}_{i}")
             for i in range(dim)
         ]
-    per_group = assigned.groupBy(group).agg(F.any_value("cs").alias("old"), *sums)
-    entries, moved = [], []
+    per_group = assigned.groupBy(group).agg(F.any_value("cs").alias("before"), F.bool_or("moved").alias("moved"), *sums)
+    entries = []
     for j in range(k):
-        old = F.get(F.col("old"), j)
+        old = F.get(F.col("before"), j)
         n = F.col(f"n{j}")
         mean = F.array(*[F.col(f"s{j}_{i}") / n for i in range(dim)])
         features = F.when(n > 0, mean).otherwise(old["features"])
         entries.append(
             F.when(old.isNotNull(), F.struct(old["centre"].alias("centre"), features.alias("features"), n.alias("n")))
         )
-        moved.append(F.when(old.isNotNull(), _moved(old["features"], features, old["n"], n, dim, tolerance)))
-    any_moved = F.lit(False)
-    for m in moved:
-        any_moved = any_moved | F.coalesce(m, F.lit(False))
-    repacked = per_group.select(
-        group, F.filter(F.array(*entries), lambda e: e.isNotNull()).alias("cs"), any_moved.alias("moved")
-    )
-    return materialize(repacked, "lloyd_centres")
-
-
-def _moved(old: Column, new: Column, old_n: Column, new_n: Column, dim: int, tolerance: float) -> Column:
-    """True when a centre moved by more than ``tolerance`` relative to its size, or its vector
-    count changed; a round in which no centre moves is a fixed point."""
-    out = old_n != new_n
-    for i in range(dim):
-        scale = F.greatest(F.lit(1.0), F.abs(old[i]))
-        out = out | (F.abs(old[i] - new[i]) > F.lit(tolerance) * scale)
-    return out
-
-
-# Groups with at most this many distinct vectors are clustered whole inside one task.
-SMALL_GROUP_POINTS = 50_000
-
-
-def _seed(points: np.ndarray, first_ids: list, k: int, seeding: str) -> list[int]:
-    """Row indexes of the starting centres among distinct points."""
-    order = sorted(range(len(points)), key=lambda r: (first_ids[r], tuple(points[r])))
-    if seeding == "first":
-        return order[:k]
-    chosen = [order[0]]
-    while len(chosen) < k:
-        d = np.min(((points[:, None, :] - points[chosen][None, :, :]) ** 2).sum(axis=2), axis=1)
-        if d.max() <= 0:
-            break
-        best = max(range(len(points)), key=lambda r: (d[r], first_ids[r], tuple(points[r])))
-        chosen.append(best)
-    return chosen
-
-
-def _lloyd_in_task(pdf: pd.DataFrame, k: int, rounds: int, tolerance: float, seeding: str, group: str) -> pd.DataFrame:
-    """All Lloyd rounds for one group's distinct points (``features``, weight ``w``)."""
-    points = np.array(pdf["features"].tolist(), dtype=float)
-    weights = pdf["w"].to_numpy(dtype=float)
-    centres = points[_seed(points, pdf["first_id"].tolist(), k, seeding)].copy()
-    counts = np.zeros(len(centres), dtype=np.int64)
-    for _ in range(rounds):
-        d = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        nearest = np.argmin(d, axis=1)
-        new_counts = np.bincount(nearest, weights=weights, minlength=len(centres)).astype(np.int64)
-        new = centres.copy()
-        for j in range(len(centres)):
-            if new_counts[j] > 0:
-                mine = nearest == j
-                new[j] = (points[mine] * weights[mine, None]).sum(axis=0) / weights[mine].sum()
-        scale = np.maximum(1.0, np.abs(centres))
-        moved = np.any(np.abs(new - centres) > tolerance * scale) or np.any(new_counts != counts)
-        centres, counts = new, new_counts
-        if not moved:
-            break
-    return pd.DataFrame(
-        {
-            group: pdf[group].iloc[0],
-            "centre": np.arange(len(centres), dtype=np.int32),
-            "features": [list(map(float, c)) for c in centres],
-            "n_vectors": counts,
-        }
-    )
-
-
-def fit_centres(
-    vectors: DataFrame,
-    k: int,
-    dim: int,
-    rounds: int = 20,
-    group: str = "listener_id",
-    seeding: str = "first",
-    tolerance: float = 1e-12,
-    small_group_points: int = SMALL_GROUP_POINTS,
-) -> DataFrame:
-    """k centres per group: seeding (``first``: first k distinct vectors by id then vector;
-    ``farthest``: farthest-point), then up to ``rounds`` Lloyd rounds.
-
-    Groups are split by their number of distinct vectors. Those with at most
-    ``small_group_points`` (a checked bound, so one task's memory is bounded) are clustered
-    whole by one grouped task each - one shuffle for all of them. Larger groups, such as a
-    listener owning a third of all rows, run the distributed rounds of :func:`lloyd`, where no
-    group is ever held by one task.
-    """
-    points = materialize(
-        vectors.groupBy(group, "features").agg(F.count(F.lit(1)).alias("w"), F.min("id").alias("first_id")),
-        "kmeans_points",
-    )
-    sizes = points.groupBy(group).agg(F.count(F.lit(1)).alias("m"))
-    # Recomputed where used: one small aggregation over the stored points.
-    large = sizes.where(F.col("m") > small_group_points).select(group)
-    small_points = points.join(large, group, "left_anti")
-    ship_package(vectors.sparkSession)
-    schema = f"{group} string, centre int, features array<double>, n_vectors bigint"
-    small = small_points.groupBy(group).applyInPandas(
-        lambda pdf: _lloyd_in_task(pdf, k, rounds, tolerance, seeding, group), schema
-    )
-    if large.limit(1).count() == 0:
-        return materialize(small, "kmeans_centres")
-    big_vectors = vectors.join(large, group, "left_semi")
-    start = (
-        first_distinct_centres(big_vectors, k, group)
-        if seeding == "first"
-        else farthest_point_centres(big_vectors, k, dim, group)
+    return per_group.select(
+        group, F.filter(F.array(*entries), lambda e: e.isNotNull()).alias("cs"), "before", "moved"
     )
-    big = lloyd(big_vectors, start, k, dim, rounds, group, tolerance)
-    return materialize(small.unionByName(big), "kmeans_centres")
 
 
-def fit_lloyd(vectors: DataFrame, k: int, dim: int, rounds: int = 20, group: str = "listener_id", **kw) -> DataFrame:
-    """Deterministic centres: first-k-distinct seeding, then Lloyd rounds."""
-    return fit_centres(vectors, k, dim, rounds, group, seeding="first", **kw)
+def fit_lloyd(vectors: DataFrame, k: int, dim: int, rounds: int = 20, group: str = "listener_id") -> DataFrame:
+    """Deterministic centres per group: first-k-distinct seeding, then Lloyd rounds."""
+    points = materialize(weighted_points(vectors, group), "kmeans_points")
+    return lloyd(points, first_distinct_centres(points, k, group), k, dim, rounds, group)
 
 
-def fit_farthest(vectors: DataFrame, k: int, dim: int, rounds: int = 20, group: str = "listener_id", **kw) -> DataFrame:
-    """Spread-out centres: farthest-point seeding, then Lloyd rounds."""
-    return fit_centres(vectors, k, dim, rounds, group, seeding="farthest", **kw)
+def fit_farthest(vectors: DataFrame, k: int, dim: int, rounds: int = 20, group: str = "listener_id") -> DataFrame:
+    """Spread-out centres per group: farthest-point seeding, then Lloyd rounds."""
+    points = materialize(weighted_points(vectors, group), "kmeans_points")
+    return lloyd(points, farthest_point_centres(points, k, dim, group), k, dim, rounds, group)
 
 
 def fit_mllib(vectors: DataFrame, k: int = 2, seed: int = 42, max_iter: int = 20) -> list[list[float]]:

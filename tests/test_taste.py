@@ -58,10 +58,9 @@ def make_rows(seed=7, dim=3):
     return rows
 
 
-@pytest.mark.parametrize("small_group_points", [50_000, 20, 0])
-def test_lloyd_matches_brute_force(spark, small_group_points):
+def test_lloyd_matches_brute_force(spark):
     rows = make_rows()
-    got = kmeans.fit_lloyd(vectors_frame(spark, rows), k=2, dim=3, small_group_points=small_group_points).collect()
+    got = kmeans.fit_lloyd(vectors_frame(spark, rows), k=2, dim=3).collect()
     expected = lloyd_brute_force(rows, 2)
     by_listener = {}
     for r in got:
@@ -75,17 +74,12 @@ def test_lloyd_matches_brute_force(spark, small_group_points):
             assert got_n == n
 
 
-def test_farthest_seeding_is_spread_and_paths_agree(spark):
+def test_farthest_seeding_is_spread(spark):
     rows = make_rows(seed=3)
     df = vectors_frame(spark, rows)
-    in_task = kmeans.fit_farthest(df, k=2, dim=3).collect()
-    distributed = kmeans.fit_farthest(df, k=2, dim=3, small_group_points=0).collect()
-    means = sorted(r["features"][0] for r in in_task if r["listener_id"] == "big")
+    found = kmeans.fit_farthest(df, k=2, dim=3).collect()
+    means = sorted(r["features"][0] for r in found if r["listener_id"] == "big")
     assert means[0] == pytest.approx(0.5, abs=0.2) and means[1] == pytest.approx(50.5, abs=0.2)
-    key = lambda r: (r["listener_id"], r["centre"])
-    for a, b in zip(sorted(in_task, key=key), sorted(distributed, key=key)):
-        assert key(a) == key(b) and a["n_vectors"] == b["n_vectors"]
-        assert a["features"] == pytest.approx(b["features"], rel=1e-9, abs=1e-9)
 
 
 def brute_nearest(centres, candidates, excluded, n):
