@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -205,6 +207,26 @@ def scaled_vectors(clean: DataFrame, features: Sequence[str] = FEATURES) -> Data
     return clean.select("id", "name", standardize(clean, stats, features).alias("features"))
 
 
+def popularity_drivers(clean: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per feature: its Pearson correlation with popularity, and its weight in a least-squares
+    prediction of popularity from all features standardised.
+
+    The correlation is NULL where the feature or popularity never varies. With no more rows than
+    unknowns the weights are NULL. Only one number per feature reaches the driver.
+    """
+    varies = lambda c: F.min(c) < F.max(c)
+    together = [F.when(varies(f) & varies("popularity"), F.corr(f, "popularity")).alias(f) for f in features]
+    found = clean.agg(F.count("*").alias("rows"), *together).first()
+    weights = [None] * len(features)
+    if found["rows"] > len(features):
+        scaled = standardize(clean, feature_statistics(clean, features), features)
+        points = clean.select(array_to_vector(scaled).alias("features"), F.col("popularity").cast("double").alias("label"))
+        model = LinearRegression(solver="normal", standardization=False).fit(points)
+        weights = [float(w) for w in model.coefficients]
+    rows = [(f, found[f], w) for f, w in zip(features, weights, strict=True)]
+    return clean.sparkSession.createDataFrame(rows, "feature string, correlation double, weight double")
+
+
 def catalogue_vectors(clean: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Rows with the unscaled ``features`` vector added."""
     return clean.withColumn("features", feature_vector(features))
@@ -219,6 +241,7 @@ __all__ = [
     "feature_quartiles",
     "feature_statistics",
     "featuring_share_by_year",
+    "popularity_drivers",
     "profile",
     "scaled_vectors",
     "standardize",

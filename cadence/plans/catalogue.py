@@ -65,6 +65,11 @@ def scaled_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.scaled_vectors(silver_catalogue(spark, tables_dir))
 
 
+def popularity_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each audio feature of the clean catalogue relates to popularity."""
+    return cat.popularity_drivers(silver_catalogue(spark, tables_dir))
+
+
 def catalogue_tracks_of_year(spark: SparkSession, tables_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
     """Clean catalogue tracks released in ``year``."""
     return cat.tracks_of_year(silver_catalogue(spark, tables_dir), year)

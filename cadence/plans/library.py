@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators import library as lib
+from cadence.operators.charts import weekly_chart
 from cadence.operators.features import liked_latest
 from cadence.plans import tables
 from cadence.plans.catalogue import silver_catalogue
@@ -51,6 +52,11 @@ def saved_track_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame
     return lib.snapshot_diff(tables.saved_tracks(spark, tables_dir))
 
 
+def weekly_saved_tracks_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week by week, the ten tracks that most listeners had in their library."""
+    return weekly_chart(tables.saved_tracks(spark, tables_dir))
+
+
 def union_snapshot_batches(earlier: DataFrame, newer: DataFrame) -> DataFrame:
     """Earlier and newer batches of saved-track rows combined by column name."""
     cols = ["title", "artist", "album", "spotify_id", "listener_id", "source_file", "file_modified"]

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+
 from cadence.operators import library as lib
+from cadence.operators.catalogue import popularity_drivers
 from cadence.operators.songs import new_songs
 from cadence.plans.api import changed_snapshots
 from cadence.schemas import SAVED_TRACKS, SONGS
@@ -123,3 +126,19 @@ def test_sketch_counts_within_error(spark, tables_root):
     errors = [abs(sketch[k] - v) / v for k, v in exact.items()]
     assert max(errors) <= 0.2
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_popularity_drivers_match_least_squares(spark):
+    rng = np.random.default_rng(5)
+    x = rng.random((60, 3)) * [1, 1000, 5]
+    y = np.round(x @ [30, 0.02, -4] + rng.normal(0, 3, 60)).astype(int)
+    rows = [(int(p), *map(float, f)) for p, f in zip(y, x)]
+    clean = spark.createDataFrame(rows, "popularity int, valence double, duration_ms double, energy double")
+    found = popularity_drivers(clean, ["valence", "duration_ms", "energy"]).collect()
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    expected = np.linalg.lstsq(np.column_stack([z, np.ones(60)]), y, rcond=None)[0][:3]
+    assert [r.feature for r in found] == ["valence", "duration_ms", "energy"]
+    assert np.allclose([r.weight for r in found], expected, rtol=1e-6)
+    assert np.allclose([r.correlation for r in found], [np.corrcoef(c, y)[0, 1] for c in x.T])
+    few = popularity_drivers(clean.limit(1), ["valence", "energy"]).collect()
+    assert [(r.correlation, r.weight) for r in few] == [(None, None)] * 2
