@@ -108,4 +108,4 @@ def test_copy_limit_runs_before_the_shuffle(spark):
     cands = spark.createDataFrame([(f"c{i}", [1.0, 2.0]) for i in range(50)], "id string, features array<double>")
     excluded = spark.createDataFrame([("L", "c1")], "listener_id string, id string")
     plan = plan_of(recommend.collapse_copies(cands, excluded, 10, "listener_id"))
-    assert plan.count("WindowGroupLimit") == 2
+    assert plan.count("WindowGroupLimit") == 4  # two limits, each before and after its shuffle

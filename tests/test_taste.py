@@ -147,6 +147,18 @@ def test_copies_are_collapsed_exactly(spark):
         assert [r["id"] for r in mine] == [b[1] for b in best]
 
 
+def test_copies_with_many_exclusions(spark):
+    # Invented: one vector with 3,000 copies, of which a listener excludes the first 1,200.
+    cand = spark.range(3000).selectExpr("format_string('k%04d', id) as id", "array(5.0D, 5.0D) as features")
+    excluded = cand.where("id < 'k1200'").selectExpr("'one' as listener_id", "id")
+    centres = spark.createDataFrame([("one", 0, [5.0, 4.0]), ("two", 0, [5.0, 5.0])], "listener_id string, centre int, features array<double>")
+    got = recommend.nearest_per_group(centres, cand, excluded, n=3, k=1, dim=2).collect()
+    assert sorted((r.listener_id, r["rank"], r.id, r.min_dist) for r in got) == [
+        *[("one", k + 1, f"k{1200 + k}", 1.0) for k in range(3)],
+        *[("two", k + 1, f"k000{k}", 0.0) for k in range(3)],
+    ]
+
+
 def test_grid_is_used_for_even_spreads(spark):
     rnd = random.Random(5)
     even = spark.createDataFrame([(f"c{i}", [rnd.random() for _ in range(3)]) for i in range(200)], "id string, features array<double>")
