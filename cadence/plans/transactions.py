@@ -43,11 +43,16 @@ def transactions_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.transactions_per_period(tx.decode_transactions(tables.transaction_log(spark, tables_dir)))
 
 
-def quarantine_undecodable_transactions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Write records that fail decoding or validation, with the reason, to a quarantine table;
-    returns the stored table. :func:`cadence.operators.transactions.passing` gives the rest."""
-    out = out or f"{run_dir(spark, 'bronze')}/transactions_quarantine"
-    write_parquet(tx.quarantined(tables.transaction_log(spark, tables_dir)), out)
+def quarantine_undecodable_transactions(
+    spark: SparkSession, tables_dir: str, out: str | None = None, decoded: str | None = None
+) -> DataFrame:
+    """Write records that fail decoding or validation, with the reason, to the quarantine table
+    ``out``, and all others decoded to ``decoded``; returns the stored quarantine table."""
+    base = run_dir(spark, "bronze")
+    out = out or f"{base}/transactions_quarantine"
+    log = tables.transaction_log(spark, tables_dir)
+    write_parquet(tx.quarantined(log), out)
+    write_parquet(tx.decode_transactions(tx.passing(log)), decoded or f"{base}/transactions")
     return read_parquet(spark, out, QUARANTINE)
 
 

@@ -123,7 +123,6 @@ def test_publish_marts_writes_four_tables(spark, tables_root):
         stored = spark.read.jdbc(url, table, properties={"driver": DERBY, "user": "cadence"})
         assert stored.count() == build(joined).count(), table
         assert stored.columns == build(joined).columns
-    joined.unpersist()
     with pytest.raises(ValueError):
         marts.publish_marts(spark, tables_dir, JdbcTarget(url, DERBY))
 

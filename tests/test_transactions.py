@@ -135,3 +135,12 @@ def test_dedupe_keeps_earliest_append(spark):
 def test_decode_plan_has_no_python(spark):
     plan = decode_transactions(records(spark, [good()])).select(F.col("amount"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_quarantine_hands_on_every_other_record(spark, tables_root, tmp_path):
+    from cadence.plans import tables, transactions
+
+    folder = f"{tables_root}/sf0.001"
+    failed = transactions.quarantine_undecodable_transactions(spark, folder, f"{tmp_path}/failed", f"{tmp_path}/decoded")
+    decoded = transactions.read_decoded(spark, f"{tmp_path}/decoded")
+    assert 0 < failed.count() and failed.count() + decoded.count() == tables.transaction_log(spark, folder).count()
