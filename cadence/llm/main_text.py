@@ -1,16 +1,16 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped so that each block of the page becomes a line and everything that is never main
-text (menus, forms, scripts, adverts, comments) leaves blank lines. The text lengths of a few
-neighbouring lines are summed. Where this sum rises from zero a stretch of text surges, where it
-falls back to zero it dives; the page's main text is what stands between such points, without
-stretches that are small beside the largest.
+text (menus, scripts, adverts, comments) leaves blank lines. Where the text in a window of neighbouring
+lines rises from zero a stretch of text surges, where it falls back to zero it dives; the page's main
+text is what stands between such points, without stretches that are small beside the largest.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,7 +31,7 @@ _INLINE = frozenset(
     "strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NEVER = frozenset("head nav footer aside form menu dialog".split())
+_NEVER = frozenset("head nav footer aside menu dialog".split())
 _NAMES = re.compile(
     r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal
       |comments?|disqus|repl(?:y|ies)|respond|sidebar|side-bar|widget|nav|navbar|navigation|menu|breadcrumbs?|footer|masthead|share|sharing|social
@@ -40,38 +40,58 @@ _NAMES = re.compile(
 )
 
 
+def _hidden(sizes: list[int], boxes: list[tuple[int, int, bool]], parts: list[tuple[int, int, bool]]) -> bytearray:
+    """Which pieces of text the elements ``boxes`` hide; ``sizes`` are lengths without links.
+
+    Layout wrappers are named after what stands beside the text ("has-sidebar"), so a box stays visible if
+    it holds the page's main part or article, or if its name is all that speaks against it and it holds
+    most of the text that smaller boxes leave. Articles also serve for comments and teasers: one counts if
+    no more text than its own stands outside all boxes.
+    """
+    hidden, boxed = bytearray(len(sizes)), bytearray(len(sizes))
+    for first, last, _ in boxes:
+        boxed[first:last] = b"\1" * (last - first)
+    free = sum(size for size, inside in zip(sizes, boxed) if not inside)
+    upto = [0, *accumulate(sizes)]
+
+    def length(span: tuple) -> int:
+        return upto[span[1]] - upto[span[0]]
+
+    kept = [(first, last) for first, last, main in parts if main or length((first, last)) >= max(free, 1)]
+    if not any(main for _, _, main in parts):
+        kept = sorted(kept, key=length)[-1:]
+    left = sum(sizes)
+    for first, last, named in sorted(boxes, key=lambda box: (box[2], length(box))):
+        own = sum(size for size, gone in zip(sizes[first:last], hidden[first:last]) if not gone)
+        if not (named and 2 * own > left) and not any(first <= a < b <= last for a, b in kept):
+            hidden[first:last] = b"\1" * (last - first)
+            left -= own
+    return hidden
+
+
 def page_lines(page: str, window: int) -> list[tuple[str, int]]:
     """The page as lines of text, each with the length that counts; blank lines are ``("", 0)``.
 
-    If the page marks an article or main part, only its lines are kept.
+    Lines that are only links count nothing. If the page marks an article or main part, only its lines
+    are kept, and all of them count.
     """
-    lines: list[tuple[str, int, bool]] = []
-    words: list[str] = []
-    linked, at, stack = 0, 0, []
-    hidden = body = 0
-
-    def close_line() -> None:
-        nonlocal linked
-        text = " ".join(html.unescape("".join(words)).split())
-        if text:
-            lines.append((text, len(text) if body else max(0, len(text) - linked), body > 0))
-        words.clear()
-        linked = 0
+    pieces: list[tuple[str | None, bool, bool]] = []  # text or the end of a line, in a link, in an article
+    boxes, parts, stack = [], [], []
+    at = body = 0
 
     def pop() -> None:
-        nonlocal hidden, body
-        name, hides, main = stack.pop()
-        hidden -= hides
+        nonlocal body
+        name, hides, named, main, _, first = stack.pop()
         body -= main
-        if hides and not hidden:
-            lines.extend([("", 0, body > 0)] * (1 if body else window))
+        if first < len(pieces):
+            if hides:
+                boxes.append((first, len(pieces), hides == 1))
+            elif main and (name == "main" or not named):
+                parts.append((first, len(pieces), name == "main"))
 
     def add(text: str) -> None:
-        nonlocal linked
-        if text and not hidden:
-            words.append(text)
-            if any(name == "a" for name, _, _ in stack[-3:]):
-                linked += len(text)
+        if text:
+            pieces.append((text, any(entry[4] for entry in stack[-3:]), body > 0))
 
     for token in _TOKEN.finditer(page):
         add(page[at : token.start()])
@@ -80,27 +100,49 @@ def page_lines(page: str, window: int) -> list[tuple[str, int]]:
             continue
         name = token[3].lower()
         if name not in _INLINE:
-            close_line()
+            pieces.append((None, False, body > 0))
         elif name == "br":
-            words.append(" ")
+            pieces.append((" ", False, body > 0))
         if name == "body" or (name == "p" and not token[2] and stack and stack[-1][0] == "p"):
             while stack and (name == "body" or stack[-1][0] == "p"):
                 pop()
         if token[2]:
-            if any(open_name == name for open_name, _, _ in stack):
+            if any(entry[0] == name for entry in stack):
                 while stack[-1][0] != name:
                     pop()
                 pop()
         elif name not in _VOID:
-            never = name in _NEVER or (name == "header" and not body) or (name not in ("body", "html", "article", "main") and _NAMES.search(token[4]) is not None)
-            stack.append((name, int(never), int(name in ("article", "main"))))
-            hidden += stack[-1][1]
-            body += stack[-1][2]
+            main = name in ("article", "main")
+            never = name in _NEVER or (name == "header" and not body)
+            named = not never and name not in ("body", "html") and (name == "form" or _NAMES.search(token[4]) is not None)
+            link = name == "a" and not (stack and stack[-1][0] in ("h1", "h2"))
+            stack.append((name, 2 if never else int(named and not main), named, int(main), link, len(pieces)))
+            body += main
     add(page[at:])
-    close_line()
-    if any(inside and text for text, _, inside in lines):
-        return [(text, size) for text, size, inside in lines if inside]
-    return [(text, size) for text, size, _ in lines]
+    pieces.append((None, False, body > 0))
+    while stack:
+        pop()
+
+    hidden = _hidden([0 if text is None or linked else len(text.strip()) for text, linked, _ in pieces], boxes, parts)
+    lines: list[tuple[str, int, bool]] = []
+    words, own, gap = [], [], False
+    for (text, linked, inside), gone in zip(pieces, hidden):
+        if gone:
+            gap = True
+        elif text is not None:
+            words.append(text)
+            if not linked:
+                own.append(text)
+        else:
+            line = " ".join(html.unescape("".join(words)).split())
+            if line:
+                counts = inside or len(own) == len(words) or any(c.isalnum() for c in html.unescape("".join(own)))
+                lines.append((line, len(line) if counts else 0, inside))
+            if gap:
+                lines.extend([("", 0, inside)] * (1 if inside else window))
+            words, own, gap = [], [], False
+    marked = any(inside and text for text, _, inside in lines)
+    return [(text, size) for text, size, inside in lines if inside or not marked]
 
 
 def main_text(page: str | None, window: int = 3, least: float = 0.2) -> str:

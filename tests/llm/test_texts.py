@@ -71,6 +71,25 @@ def test_main_text_leaves_the_article(spark):
     )
 
 
+ARTICLE = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+TEXT = "\n\n".join([PARAGRAPHS[0], "A second one & its bold words follow here.", PARAGRAPHS[2]])
+
+
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div class="has-sidebar"', 'div id="search-page"', 'div class="no-comments"', "form"])
+@pytest.mark.parametrize("part", ["div", "article", "main"])
+def test_main_text_in_wrappers_named_after_other_things(wrapper, part):
+    content = f"<{wrapper}><{part}>{ARTICLE}</{part}><div class='sidebar'>Beside the text.</div></{wrapper.split()[0]}>"
+    assert main_text(PAGE % content) == TEXT
+    assert main_text(f"<body><{wrapper}>{PAGE % f'<{part}>{ARTICLE}</{part}>'}</{wrapper.split()[0]}></body>") == TEXT
+
+
+def test_main_text_without_articles_of_others():
+    comments = "".join(f'<li class="comment"><article>Comment {k}, one of very many.</article></li>' for k in range(40))
+    teasers = '<div class="related"><article>Another story that might be of interest.</article></div>'
+    for part in ("div", "article", "main"):
+        assert main_text(PAGE % f'<{part}>{ARTICLE}{teasers}<ol class="comment-list">{comments}</ol></{part}>') == TEXT
+
+
 def test_share_out_reshares_what_full_sources_cannot_take():
     assert share_out([100, 100, 100], [3, 1, 2], 300, 2.0) == [150.0, 50.0, 100.0]
     assert share_out([10, 100, 100], [3, 1, 2], 315, 2.0) == pytest.approx([20.0, 295 / 3, 590 / 3])
