@@ -2,8 +2,9 @@
 
 Markup is stripped so that each block of the page becomes a line and everything that is never main
 text (menus, scripts, adverts, comments) leaves blank lines. Where the text in a window of neighbouring
-lines rises from zero a stretch of text surges, where it falls back to zero it dives; the page's main
-text is what stands between such points, without stretches that are small beside the largest.
+lines rises from zero a stretch of text surges, where it falls back to zero it dives. If the page marks
+an article or main part, that part is its main text; otherwise all stretches are that do not consist of
+links. Length decides nothing: a title or closing line may stand alone between adverts.
 """
 
 from __future__ import annotations
@@ -139,29 +140,27 @@ def page_lines(page: str, window: int) -> list[tuple[str, int]]:
                 counts = inside or len(own) == len(words) or any(c.isalnum() for c in html.unescape("".join(own)))
                 lines.append((line, len(line) if counts else 0, inside))
             if gap:
-                lines.extend([("", 0, inside)] * (1 if inside else window))
+                lines.extend([("", 0, inside)] * window)
             words, own, gap = [], [], False
     marked = any(inside and text for text, _, inside in lines)
     return [(text, size) for text, size, inside in lines if inside or not marked]
 
 
-def main_text(page: str | None, window: int = 3, least: float = 0.2) -> str:
+def main_text(page: str | None, window: int = 3) -> str:
     """Text between surge and dive points, blocks separated by an empty line.
 
-    ``window`` is the number of lines summed; a stretch is kept if it has ``least`` times the length of
-    the largest. Null and empty pages give an empty text.
+    ``window`` is the number of lines looked at together; a stretch is left out if lines of links make up
+    most of it. Null and empty pages give an empty text.
     """
-    lines = page_lines(page or "", window)
     stretches, blank = [], window
-    for text, size in lines:
+    for text, size in page_lines(page or "", window):
         if size and blank >= window:
             stretches.append([0, []])
         blank = 0 if size else blank + 1
         if text and stretches:
             stretches[-1][0] += size
             stretches[-1][1].append(text)
-    largest = max((size for size, _ in stretches), default=0)
-    return "\n\n".join(text for size, texts in stretches if size >= least * largest for text in texts)
+    return "\n\n".join(text for size, texts in stretches if 2 * size >= sum(map(len, texts)) for text in texts)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

@@ -90,6 +90,15 @@ def test_main_text_without_articles_of_others():
         assert main_text(PAGE % f'<{part}>{ARTICLE}{teasers}<ol class="comment-list">{comments}</ol></{part}>') == TEXT
 
 
+@pytest.mark.parametrize("part", ["div", "article"])
+def test_main_text_keeps_short_lines_between_hidden_elements(part):
+    share, advert = '<div class="share">Share this</div>', '<div class="ad">Buy now</div>' * 3
+    title = '<h1><a href="/1">Title</a></h1>' + share + '<p>By <a href="/ann">Ann Example</a></p>' + share
+    links = '<div class="ad">Buy now</div><h3>Popular</h3>' + '<li><a href="/2">Another story</a></li>' * 5
+    page = PAGE % f"<{part}>{title}{ARTICLE * 5}{advert}<p>The end.</p></{part}>{links}"
+    assert main_text(page) == "\n\n".join(["Title", "By Ann Example", *[TEXT] * 5, "The end."])
+
+
 def test_share_out_reshares_what_full_sources_cannot_take():
     assert share_out([100, 100, 100], [3, 1, 2], 300, 2.0) == [150.0, 50.0, 100.0]
     assert share_out([10, 100, 100], [3, 1, 2], 315, 2.0) == pytest.approx([20.0, 295 / 3, 590 / 3])
