@@ -1,7 +1,7 @@
 """Checkpointed Structured Streaming jobs (append mode, Parquet file sinks)."""
 
 from cadence.streaming.runner import run_to_completion, start_parquet_sink
-from cadence.streaming.saved_tracks import enrich_saved_tracks, ingest_saved_tracks, refine_saved_tracks
+from cadence.streaming.saved_tracks import enrich_saved_tracks, ingest_saved_tracks, keep_enriching, refine_saved_tracks
 from cadence.streaming.transactions import (
     ingest_transactions,
     land_decoded_transactions,
@@ -12,6 +12,7 @@ from cadence.streaming.transactions import (
 __all__ = [
     "enrich_saved_tracks",
     "ingest_saved_tracks",
+    "keep_enriching",
     "ingest_transactions",
     "land_decoded_transactions",
     "quarantine_stream",
