@@ -43,6 +43,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert found[1000].score == found[1001].score < 0.5 <= found[1002].score
 
 
+def test_toxicity_learns_beside_a_text_with_very_many_copies(spark):
+    rows = spark.createDataFrame(made_up_labelled(400, 1), "doc_id long, text string, lang string, toxic int")
+    copies = rows.orderBy(F.xxhash64("text")).limit(1).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("n")
+    network, limits = train(rows.union(copies), sample=400)
+    alone, same = train(rows, sample=400)
+    assert limits == same and limits[None] == 0.5
+    assert network.shift == alone.shift and (network.embedding == alone.embedding).all()
+
+
 def test_toxicity_without_labels_rejects_nothing(spark):
     network, limits = train(spark.createDataFrame([], "text string, lang string, toxic int"))
     docs = spark.createDataFrame([(1, "some text", "en", "x")], DOCS)
