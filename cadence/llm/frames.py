@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.session import run_dir, shared_dir, table_path
@@ -21,6 +23,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
+    """``rows`` with their ``position`` (from 0) in their group and the group's ``members``.
+
+    Rows are dealt to tasks by ranges of group and order, so a group of any size is sorted by many
+    tasks; only the number of rows per group and range is summed up in order. ``rows`` should be
+    stored, and ``order`` should leave no ties but between equal rows.
+    """
+    keys = [F.col(group), *order]
+    rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    rows = stored(rows.withColumn("__at", F.monotonically_increasing_id()), "numbered-rows")
+    rows = rows.withColumn("__range", F.shiftright("__at", 33))
+    ranges = rows.groupBy(group, "__range").agg(F.min("__at").alias("__first"), F.count("*").alias("__rows"))
+    whole = Window.partitionBy(group)
+    earlier = whole.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(
+        group,
+        "__range",
+        (F.coalesce(F.sum("__rows").over(earlier), F.lit(0)) - F.col("__first")).alias("__shift"),
+        F.sum("__rows").over(whole).alias("members"),
+    )
+    return rows.join(ranges, [group, "__range"]).withColumn("position", F.col("__at") + F.col("__shift")).drop("__at", "__range", "__shift")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Connected components of the undirected links ``(a, b)``: one row ``(node, component)`` per
     node that has a link to another node, ``component`` being the smallest node it reaches.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import binary_codes, main_text, mixing, multi_index, pieces, repeated_text, shingle_join, toxicity, url_filter
+from cadence.llm import binary_codes, main_text, manifest, mixing, multi_index, pieces, repeated_text, shingle_join, toxicity, url_filter
 from cadence.llm.frames import read_table
 
 
@@ -72,3 +72,16 @@ def documents_in_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", F.size("pieces").alias("n_pieces"), "pieces", "alternatives", F.col("text").eqNullSafe(F.col("decoded")).alias("exact")
     )
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, tried on texts of which a third lost their capital letters."""
+    docs = read_table(spark, tables_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    found_leaf = F.when(tampered, manifest.row_digest([lowered if c == "text" else F.col(c) for c in columns]))
+    found = manifest.build_manifest(docs.withColumn("__found", found_leaf), columns, keep=["__found"])
+    root = manifest.folded(F.coalesce("__found", "leaf"), F.col("path"))
+    found = found.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), root.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
