@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import binary_codes, main_text, manifest, mixing, multi_index, pieces, repeated_text, shingle_join, toxicity, url_filter
+from cadence.llm import binary_codes, main_text, manifest, mixing, multi_index, pieces, repeated_text, shingle_join, syncmers, toxicity, url_filter
 from cadence.llm.frames import read_table
 
 
@@ -85,3 +85,9 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = manifest.folded(F.coalesce("__found", "leaf"), F.col("path"))
     found = found.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), root.alias("folded_root"))
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents, compared with an edited version and with the next document."""
+    found = syncmers.compare_with_edits(read_table(spark, tables_dir, "documents"))
+    return found.withColumnRenamed("id", "doc_id").select("*", "stretch.from", "stretch.to").drop("stretch").withColumnsRenamed({"from": "shared_from", "to": "shared_to"})
