@@ -10,6 +10,8 @@ Everything is column work: texts never leave Spark's own operators, and each is
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,33 +21,43 @@ from cadence.llm.frames import numbered, stored
 WORD = r"[^\s\p{IsIdeographic}]+|\p{IsIdeographic}"
 
 
-def with_anchors(rows: DataFrame, text_column: str, name: str, k: int = 5, s: int = 2) -> DataFrame:
-    """``rows`` with the anchors of a text as column ``name``, an array of 32-bit hashes in text order.
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often, or in whatever function, it is used."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def anchors(text: Column, k: int = 5, s: int = 2) -> Column:
+    """The anchors of a text, 32-bit hashes in text order.
 
     A non-empty text without anchors, as most short ones are, has one: the hash of the whole text. Null and
     empty texts have none.
     """
-    steps = [f"__{name}_{step}" for step in ("words", "inner", "least")]
-    words, inner, least = steps
-    rows = rows.withColumn(words, F.transform(F.regexp_extract_all(text_column, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w)))
-
-    def after(column: str, n: int) -> Column:
-        return F.slice(column, n + 1, F.size(words))
-
-    rows = rows.withColumn(inner, F.col(words))
-    for n in range(1, s):
-        rows = rows.withColumn(inner, F.zip_with(inner, after(words, n), lambda a, b: F.xxhash64(a, b)))
-    # The least of 1, 2, 4, ... inner runs, until two of these spans cover all of a k-word run.
-    rows, span, runs = rows.withColumn(least, F.col(inner)), 1, k - s + 1
-    while span < runs:
-        step = min(span, runs - span)
-        rows, span = rows.withColumn(least, F.zip_with(least, after(least, step), lambda a, b: F.least(a, b))), span + step
-    at_edge = f"i -> get({least}, i) = least(get({inner}, i), get({inner}, i + {k - s}))"
-    kept = F.expr(f"filter(sequence(0, size({words}) - {k}), {at_edge})")
-    run = ", ".join(f"get({words}, i + {n})" for n in range(k))
-    rows = rows.withColumn(name, F.when(F.size(words) >= k, kept)).withColumn(name, F.expr(f"transform({name}, i -> hash({run}))"))
-    whole = F.when(F.length(text_column) > 0, F.array(F.hash(text_column))).otherwise(F.array().cast("array<int>"))
-    return rows.withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(whole)).drop(*steps)
+
+    def inner_runs(words: Column) -> Column:
+        found = words
+        for n in range(1, s):
+            found = F.zip_with(found, F.slice(words, n + 1, F.size(words)), lambda a, b: F.xxhash64(a, b))
+        return found
+
+    def least_of(inner: Column) -> Column:
+        # The least of 1, 2, 4, ... inner runs, until two of these spans cover all of a k-word run.
+        found, span, runs = inner, 1, k - s + 1
+        while span < runs:
+            step = min(span, runs - span)
+            found = _once(found, lambda m: F.zip_with(m, F.slice(m, step + 1, F.size(m)), lambda a, b: F.least(a, b)))
+            span += step
+        return found
+
+    def chosen(words: Column, inner: Column, least: Column) -> Column:
+        at_edge = F.filter(
+            F.sequence(F.lit(0), F.size(words) - k), lambda i: F.get(least, i) == F.least(F.get(inner, i), F.get(inner, i + (k - s)))
+        )
+        return F.transform(at_edge, lambda i: F.hash(*[F.get(words, i + n) for n in range(k)]))
+
+    words = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
+    found = _once(words, lambda w: F.when(F.size(w) >= k, _once(inner_runs(w), lambda g: _once(least_of(g), lambda m: chosen(w, g, m)))))
+    whole = F.when(F.length(text) > 0, F.array(F.hash(text))).otherwise(F.array().cast("array<int>"))
+    return _once(found, lambda a: F.when(F.size(a) > 0, a).otherwise(whole))
 
 
 def fingerprint(anchors: Column) -> Column:
@@ -77,18 +89,21 @@ def with_next(rows: DataFrame, id_column: str, text_column: str, carried: str) -
     share an id, they have the same next row, and the one with the least hash of its text is next to others.
     Only ids and lengths are sorted; texts are sent to the row that needs them.
     """
-    rows = rows.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(carried).alias("carried"))
+    # As part of a struct, a null id equals another. The texts are dealt out once, for both uses below.
+    key = F.struct(F.col(id_column).alias("id")).alias("key")
+    rows = rows.select(key, F.col(text_column).alias("text"), F.col(carried).alias("carried"))
     mark = F.xxhash64("text")
-    ids = rows.groupBy("id").agg(F.max(F.length("text")).alias("n"), F.min(mark).alias("mark"))
+    ids = rows.groupBy("key").agg(F.max(F.length("text")).alias("n"), F.min(mark).alias("mark"))
     ids = stored(ids.withColumn("all", F.lit(0)), "text-lengths")
-    ids = stored(numbered(ids, "all", [F.desc_nulls_last("id")]), "text-order")
-    later = ids.select("id", "mark", F.pmod(F.col("position") - 1, "members").alias("position"))
-    earlier = ids.select("position", F.col("id").alias("reader"), F.floor(F.col("n") / 2).cast("int").alias("half"))
-    links = stored(later.join(earlier, "position").drop("position"), "text-links").alias("links")
-    sent = rows.join(links, rows["id"].eqNullSafe(F.col("links.id")) & (mark == F.col("links.mark")))
+    ids = stored(numbered(ids, "all", [F.desc_nulls_last("key.id")]), "text-order")
+    later = ids.select("key", "mark", F.pmod(F.col("position") - 1, "members").alias("position"))
+    earlier = ids.select("position", F.col("key").alias("reader"), F.floor(F.col("n") / 2).cast("int").alias("half"))
+    links = stored(later.join(earlier, "position").drop("position"), "text-links")
+    rows = rows.repartition("key")
+    sent = rows.join(links, "key").where(mark == F.col("mark"))
     sent = sent.select("reader", F.substring("text", F.lit(1), F.col("half")).alias("start"), "carried")
     sent = sent.groupBy("reader").agg(F.first("start").alias("next_start"), F.first("carried").alias("next_carried"))
-    return rows.join(sent, rows["id"].eqNullSafe(sent["reader"])).drop("reader")
+    return rows.join(sent.withColumnRenamed("reader", "key"), "key").select("key.id", "text", "carried", "next_start", "next_carried")
 
 
 def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -98,20 +113,20 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column:
     Returns ``(id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next, stretch)``.
     Nulls count as empty texts. Rows that are equal give equal results; other columns are ignored.
     """
-    rows = docs.select(id_column, F.coalesce(text_column, F.lit("")).alias("text"))
-    rows = with_next(with_anchors(rows, "text", "anchors"), id_column, "text", "anchors")
+    rows = docs.select(F.col(id_column).alias("__id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    rows = with_next(rows.withColumn("__anchors", anchors(F.col("text"))), "__id", "text", "__anchors")
     n = F.length("text")
     own = F.substring("text", F.lit(1), n - F.floor(n / 2).cast("int"))
     cut = F.substring("next_start", F.lit(1), F.floor(n / 2).cast("int"))
-    rows = with_anchors(rows.withColumn("edited", F.concat(own, cut)), "edited", "edited_anchors")
-    anchors, edited = F.col("carried"), F.col("edited_anchors")
+    rows = rows.withColumn("edited", F.concat(own, cut)).withColumn("edited_anchors", anchors(F.col("edited")))
+    first, edited = F.col("carried"), F.col("edited_anchors")
     return rows.select(
         "id",
         n.cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint(anchors).alias("fingerprint"),
+        fingerprint(first).alias("fingerprint"),
         fingerprint(edited).alias("edited_fingerprint"),
-        likeness(anchors, edited).alias("near_edited"),
-        likeness(anchors, F.col("next_carried")).alias("near_next"),
-        shared_stretch(anchors, edited).alias("stretch"),
+        likeness(first, edited).alias("near_edited"),
+        likeness(first, F.col("next_carried")).alias("near_next"),
+        shared_stretch(first, edited).alias("stretch"),
     )

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cadence.llm.syncmers import compare_with_edits, with_anchors
+from cadence.llm.syncmers import anchors, compare_with_edits
 
 DOCS = "doc_id long, text string, anchors string, id string"
 
@@ -20,8 +20,8 @@ def made_up(n: int, seed: int) -> str:
 def test_anchors_are_the_runs_whose_least_inner_run_is_at_an_edge(spark):
     texts = [made_up(n, n) for n in (5, 6, 9, 40, 300)]
     for k, s in ((5, 2), (7, 3), (4, 1)):
-        found = with_anchors(spark.createDataFrame([(t,) for t in texts], "text string"), "text", "anchors", k, s)
-        found = dict(map(tuple, found.select("text", "anchors").collect()))
+        found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", anchors(F.col("text"), k, s))
+        found = dict(map(tuple, found.collect()))
         words = spark.createDataFrame([(t,) for t in texts], "text string").select(
             "text", F.expr(r"transform(regexp_extract_all(text, '[^\\s\\p{IsIdeographic}]+|\\p{IsIdeographic}', 0), w -> xxhash64(w))")
         )
