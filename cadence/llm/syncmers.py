@@ -81,9 +81,9 @@ def shared_stretch(first: Column, second: Column) -> Column:
     )
 
 
-def with_next(rows: DataFrame, id_column: str, text_column: str, carried: str) -> DataFrame:
-    """``rows`` with ``next_start``, the beginning of the next row's text, as long as half of the row's own,
-    and ``next_carried``, the next row's column ``carried``.
+def with_next(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Every row's ``(id, text)`` with ``next_start``, the beginning of the next row's text, as long as half of
+    the row's own, and ``next_anchors``, those of the next row's whole text.
 
     Next is the row with the next smaller id, after the smallest (or null) the greatest. Where rows
     share an id, they have the same next row, and the one with the least hash of its text is next to others.
@@ -91,7 +91,7 @@ def with_next(rows: DataFrame, id_column: str, text_column: str, carried: str) -
     """
     # As part of a struct, a null id equals another. The texts are dealt out once, for both uses below.
     key = F.struct(F.col(id_column).alias("id")).alias("key")
-    rows = rows.select(key, F.col(text_column).alias("text"), F.col(carried).alias("carried"))
+    rows = rows.select(key, F.col(text_column).alias("text"))
     mark = F.xxhash64("text")
     ids = rows.groupBy("key").agg(F.max(F.length("text")).alias("n"), F.min(mark).alias("mark"))
     ids = stored(ids.withColumn("all", F.lit(0)), "text-lengths")
@@ -101,9 +101,9 @@ def with_next(rows: DataFrame, id_column: str, text_column: str, carried: str) -
     links = stored(later.join(earlier, "position").drop("position"), "text-links")
     rows = rows.repartition("key")
     sent = rows.join(links, "key").where(mark == F.col("mark"))
-    sent = sent.select("reader", F.substring("text", F.lit(1), F.col("half")).alias("start"), "carried")
-    sent = sent.groupBy("reader").agg(F.first("start").alias("next_start"), F.first("carried").alias("next_carried"))
-    return rows.join(sent.withColumnRenamed("reader", "key"), "key").select("key.id", "text", "carried", "next_start", "next_carried")
+    sent = sent.select("reader", F.substring("text", F.lit(1), F.col("half")).alias("start"), anchors(F.col("text")).alias("anchors"))
+    sent = sent.groupBy("reader").agg(F.first("start").alias("next_start"), F.first("anchors").alias("next_anchors"))
+    return rows.join(sent.withColumnRenamed("reader", "key"), "key").select("key.id", "text", "next_start", "next_anchors")
 
 
 def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -114,12 +114,12 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column:
     Nulls count as empty texts. Rows that are equal give equal results; other columns are ignored.
     """
     rows = docs.select(F.col(id_column).alias("__id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    rows = with_next(rows.withColumn("__anchors", anchors(F.col("text"))), "__id", "text", "__anchors")
+    rows = with_next(rows, "__id", "text").withColumn("anchors", anchors(F.col("text")))
     n = F.length("text")
     own = F.substring("text", F.lit(1), n - F.floor(n / 2).cast("int"))
     cut = F.substring("next_start", F.lit(1), F.floor(n / 2).cast("int"))
     rows = rows.withColumn("edited", F.concat(own, cut)).withColumn("edited_anchors", anchors(F.col("edited")))
-    first, edited = F.col("carried"), F.col("edited_anchors")
+    first, edited = F.col("anchors"), F.col("edited_anchors")
     return rows.select(
         "id",
         n.cast("long").alias("n_chars"),
@@ -127,6 +127,6 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column:
         fingerprint(first).alias("fingerprint"),
         fingerprint(edited).alias("edited_fingerprint"),
         likeness(first, edited).alias("near_edited"),
-        likeness(first, F.col("next_carried")).alias("near_next"),
+        likeness(first, F.col("next_anchors")).alias("near_next"),
         shared_stretch(first, edited).alias("stretch"),
     )
