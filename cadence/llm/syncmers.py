@@ -100,7 +100,8 @@ def with_next(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
     earlier = ids.select("position", F.col("key").alias("reader"), F.floor(F.col("n") / 2).cast("int").alias("half"))
     links = stored(later.join(earlier, "position").drop("position"), "text-links")
     rows = rows.repartition("key")
-    sent = rows.join(links, "key").where(mark == F.col("mark"))
+    # Compared by XOR, the mark is no join key, for which all texts would be dealt out again.
+    sent = rows.join(links, "key").where(mark.bitwiseXOR(F.col("mark")) == 0)
     sent = sent.select("reader", F.substring("text", F.lit(1), F.col("half")).alias("start"), anchors(F.col("text")).alias("anchors"))
     sent = sent.groupBy("reader").agg(F.first("start").alias("next_start"), F.first("anchors").alias("next_anchors"))
     return rows.join(sent.withColumnRenamed("reader", "key"), "key").select("key.id", "text", "next_start", "next_anchors")
