@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import binary_codes, main_text, manifest, mixing, multi_index, pieces, repeated_text, shingle_join, syncmers, toxicity, url_filter
+from cadence.llm import binary_codes, collocations, main_text, manifest, mixing, multi_index, pieces, repeated_text, shingle_join, syncmers, toxicity, url_filter
 from cadence.llm.frames import read_table
 
 
@@ -91,3 +91,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents, compared with an edited version and with the next document."""
     found = syncmers.compare_with_edits(read_table(spark, tables_dir, "documents"))
     return found.withColumnRenamed("id", "doc_id").select("*", "stretch.from", "stretch.to").drop("stretch").withColumnsRenamed({"from": "shared_from", "to": "shared_to"})
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 most tightly bound phrases of each language of the documents."""
+    return collocations.mine_collocations(read_table(spark, tables_dir, "documents"))
