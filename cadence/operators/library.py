@@ -64,6 +64,13 @@ def latest_library(saved: DataFrame) -> DataFrame:
     return saved.join(latest_files(saved), ["listener_id", "file_modified", "source_file"], "left_semi")
 
 
+def first_library(saved: DataFrame) -> DataFrame:
+    """Rows of each listener's first snapshot file: smallest ``file_modified``, then ``source_file``."""
+    first = saved.groupBy("listener_id").agg(F.min(F.struct("file_modified", "source_file")).alias("first"))
+    first = first.select("listener_id", "first.file_modified", "first.source_file")
+    return saved.join(first, ["listener_id", "file_modified", "source_file"], "left_semi")
+
+
 def liked_tracks(library: DataFrame, tracks: DataFrame) -> DataFrame:
     """Catalogue rows attached to saved rows by exact id (``spotify_id = id``).
 
