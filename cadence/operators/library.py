@@ -79,8 +79,8 @@ def liked_tracks(library: DataFrame, tracks: DataFrame) -> DataFrame:
     """
     lib = library.where(F.col("spotify_id").isNotNull())
     joined = lib.join(tracks, lib["spotify_id"] == tracks["id"], "inner")
-    track_cols = [c for c in tracks.columns]
-    return joined.select("listener_id", "title", "artist", "album", *[tracks[c] for c in track_cols])
+    saved_cols = [c for c in ("listener_id", "title", "artist", "album") if c in library.columns]
+    return joined.select(*saved_cols, *[tracks[c] for c in tracks.columns])
 
 
 def missing_from_catalogue(saved: DataFrame, tracks: DataFrame) -> DataFrame:

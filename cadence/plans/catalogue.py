@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadence import schemas
 from cadence.operators import catalogue as cat
@@ -91,6 +92,16 @@ def ingest_catalogue(spark: SparkSession, tables_dir: str, out: str | None = Non
     return read_parquet(spark, out, schemas.TRACKS)
 
 
+def ingest_catalogue_dump(spark: SparkSession, dump: str, out: str | None = None) -> DataFrame:
+    """Land a CSV dump of the catalogue as the bronze Parquet table, replacing it. A number that cannot be
+    read becomes NULL alone; text stays as it is, line breaks and surrounding spaces included."""
+    out = out or f"{run_dir(spark, 'bronze')}/music_info"
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.TRACKS.fields])
+    rows = read_csv_multiline(spark, dump, text)
+    write_parquet(rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.TRACKS.fields]), out)
+    return read_parquet(spark, out, schemas.TRACKS)
+
+
 def ingest_catalogue_by_period(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Land the raw catalogue as bronze Parquet with one folder per 30-year release period."""
     out = out or f"{run_dir(spark, 'bronze')}/music_info_by_period"
@@ -100,8 +111,6 @@ def ingest_catalogue_by_period(spark: SparkSession, tables_dir: str, out: str |
 
 def read_periods(spark: SparkSession, path: str) -> DataFrame:
     """Read a catalogue table partitioned by ``periode_30_ans`` (partition values as text)."""
-    from pyspark.sql import types as T
-
     schema = T.StructType(
         schemas.TRACKS.fields
         + [T.StructField("annee", T.IntegerType()), T.StructField("periode_30_ans", T.StringType())]
