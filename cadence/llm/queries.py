@@ -59,7 +59,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    network, limits = toxicity.train(docs.where(~held_out).join(labels, "doc_id"))
+    network, limits = toxicity.train(docs.where(~held_out), labels)
     found = toxicity.score_toxicity(docs, network, limits)
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted", "rejected")
 

@@ -32,7 +32,8 @@ def made_up_labelled(n: int, seed: int) -> list[tuple]:
 
 
 def test_toxicity_on_held_out_texts(spark):
-    network, limits = train(spark.createDataFrame(made_up_labelled(800, 1), "doc_id long, text string, lang string, toxic int"))
+    rows = spark.createDataFrame(made_up_labelled(800, 1), "doc_id long, text string, lang string, toxic int")
+    network, limits = train(rows.drop("toxic"), rows.select("doc_id", "toxic"))
     held = made_up_labelled(200, 2)
     odd = [(1000, None, "en", "x"), (1001, "", None, "x"), (1002, "nastyone " * 50_000, "xx", "x")]
     docs = spark.createDataFrame([(k, t, lang, "x") for k, t, lang, _ in held] + odd, DOCS)
@@ -45,15 +46,16 @@ def test_toxicity_on_held_out_texts(spark):
 
 def test_toxicity_learns_beside_a_text_with_very_many_copies(spark):
     rows = spark.createDataFrame(made_up_labelled(400, 1), "doc_id long, text string, lang string, toxic int")
-    copies = rows.orderBy(F.xxhash64("text")).limit(1).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("n")
-    network, limits = train(rows.union(copies), sample=400)
-    alone, same = train(rows, sample=400)
+    copies = rows.orderBy(F.xxhash64("text")).limit(1).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(500))))
+    copied = rows.union(copies.withColumn("doc_id", F.col("n") + 1000).drop("n"))
+    network, limits = train(copied.drop("toxic"), copied.select("doc_id", "toxic"), sample=400)
+    alone, same = train(rows.drop("toxic"), rows.select("doc_id", "toxic"), sample=400)
     assert limits == same and limits[None] == 0.5
     assert network.shift == alone.shift and (network.embedding == alone.embedding).all()
 
 
 def test_toxicity_without_labels_rejects_nothing(spark):
-    network, limits = train(spark.createDataFrame([], "text string, lang string, toxic int"))
+    network, limits = train(spark.createDataFrame([], DOCS), spark.createDataFrame([], "doc_id long, toxic int"))
     docs = spark.createDataFrame([(1, "some text", "en", "x")], DOCS)
     assert [(r.predicted, r.rejected) for r in score_toxicity(docs, network, limits).collect()] == [(0, False)]
     assert score_toxicity(docs.limit(0), network, limits).count() == 0
