@@ -32,8 +32,9 @@ from pyspark.sql import functions as F
 from cadence.session import ship_package
 
 _WORD = re.compile(r" *[^ \n]+| +|\n+")
-_CACHED = 1 << 22
+_CACHED = 1 << 21
 _AT_ONCE = 1 << 20
+_ROWS = 256
 _LONG = 64
 _FAR = 1 << 60
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -241,14 +242,15 @@ class Encoder:
 
 
 def _append(docs: DataFrame, inputs: str, new: dict[str, str], work) -> DataFrame:
-    """``docs`` with columns that ``work`` makes from column ``inputs``, batch by batch."""
+    """``docs`` with columns that ``work`` makes from column ``inputs``, a few rows at a time, as the results
+    take much more memory than the texts while they are Python objects."""
     ship_package(docs.sparkSession)
     others = [f for f in docs.schema if f.name not in new]
     names = [f.name for f in others]
 
     def run(batches):
         made = work()
-        for batch in batches:
+        for batch in (b.slice(k, _ROWS) for b in batches for k in range(0, b.num_rows, _ROWS)):
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made(batch.column(len(names)))], [*names, *new])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in others] + [f"`{c}` {kind}" for c, kind in new.items()]
