@@ -13,7 +13,8 @@ connected component. So a first pass verifies each set against one companion onl
 shares most of its own prefix with others: among edited copies, that is the one nearest the original.
 Pairs within a component found that way need no further look, and the second pass takes every other
 pair whose signatures allow a link. A signature holds, for 256 classes of elements, whether a set has
-an odd number of them; two sets differ in at least as many elements as their signatures in bits.
+an odd number of them; two sets differ in at least as many elements as their signatures in bits. In both
+passes the sizes of 256 such classes must allow a link too, before any whole set is sent anywhere.
 No bound on group or list sizes is needed, and no link between components is missed.
 
 "Rarest" is judged by a table of 2**20 counters over all shingles of all texts. Different shingles
@@ -37,6 +38,7 @@ from cadence.session import ship_package
 _COUNTERS = 1 << 20
 _PART = 1 << 14
 _SIGNATURE_WORDS = 4
+_CLASSES = 256
 
 
 def _texts(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -85,7 +87,7 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def profile(batches):
         for batch in batches:
-            sizes, keys, prefixes, signatures = [], [], [], []
+            sizes, keys, prefixes, signatures, classes = [], [], [], [], []
             for _, shingles in _texts(batch.column("text"), width):
                 found = np.unique(shingles)
                 rare = counts.value[(found & np.uint64(_COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
@@ -94,6 +96,7 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 sizes.append(len(found))
                 keys.append(mix(found).sum(dtype=np.uint64).tobytes() + np.bitwise_xor.reduce(found * np.uint64(0x9E3779B97F4A7C15)).tobytes() if len(found) else None)
                 prefixes.append(found[top].view(np.int64))
+                classes.append(np.minimum(np.bincount((found >> np.uint64(20)).astype(np.int64) % _CLASSES, minlength=_CLASSES), 255).astype(np.uint8).tobytes())
                 odd = np.bincount((found >> np.uint64(32)).astype(np.int64) % (64 * _SIGNATURE_WORDS), minlength=64 * _SIGNATURE_WORDS) & 1
                 signatures.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -104,11 +107,12 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     pa.array(keys, pa.binary()),
                     pa.array(prefixes, pa.list_(pa.int64())),
                     pa.array(signatures, pa.list_(pa.int64())),
+                    pa.array(classes, pa.binary()),
                 ],
-                ["id", "mark", "size", "key", "prefix", "signature"],
+                ["id", "mark", "size", "key", "prefix", "signature", "classes"],
             )
 
-    return docs.mapInArrow(profile, "id long, mark long, size long, key binary, prefix array<long>, signature array<long>")
+    return docs.mapInArrow(profile, "id long, mark long, size long, key binary, prefix array<long>, signature array<long>, classes binary")
 
 
 def _whole_sets(docs: DataFrame, width: int, wanted: Membership) -> DataFrame:
@@ -135,13 +139,36 @@ def _may_link(p: str, q: str, percent: int) -> str:
     return f"{100 + percent} * ({p}.size + {q}.size - ({apart})) >= {2 * percent} * ({p}.size + {q}.size)"
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``(a, b)`` of set keys whose sets are similar enough."""
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``(a, b)`` that the sizes of their sets' classes leave room for a link: two sets
+    differ in at least as many elements as these sizes do, summed over the classes."""
+
+    def keep(batches):
+        for batch in batches:
+            if batch.num_rows:
+                x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(-1, _CLASSES).astype(np.int32) for c in ("x", "y"))
+                both = batch.column("both").to_numpy()
+                near = (100 + percent) * (both - np.abs(x - y).sum(axis=1)) >= 2 * percent * both
+                yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    rows = pairs.join(sets.select(F.col("key").alias("a"), F.col("size").alias("m"), F.col("classes").alias("x")), "a")
+    rows = rows.join(sets.select(F.col("key").alias("b"), F.col("size").alias("n"), F.col("classes").alias("y")), "b")
+    return rows.select("a", "b", (F.col("m") + F.col("n")).alias("both"), "x", "y").mapInArrow(keep, "a binary, b binary")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs ``(a, b)`` of set keys whose sets are similar enough. Whole sets are made only
+    for documents in pairs that are plausible."""
+    pairs = stored(_plausible(pairs, sets, percent), "shingle-pairs")
+    named = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    named = stored(sets.select("key", "mark").join(named, "key"), "shingle-named")
+    found = _whole_sets(docs, width, membership(named, "mark")).join(named, "mark")
+    whole = stored(found.groupBy("key").agg(F.first("shingles").alias("shingles")), "shingle-sets")
     shared = F.size(F.array_intersect("x", "y"))
     union = F.size("x") + F.size("y") - shared
     return (
-        pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b")
+        pairs.join(whole.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
+        .join(whole.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b")
         .where(100 * shared >= percent * union)
         .select("a", "b")
     )
@@ -167,7 +194,7 @@ def link_similar_texts(
     docs = docs.select(row_id.alias("id"), F.xxhash64(row_id, text).alias("mark"), text.alias("text"))
     profiles = stored(_profiles(docs, width, percent), "shingle-profiles")
     sets = profiles.where("size > 0").groupBy("key", "size").agg(
-        F.min("mark").alias("mark"), F.first("prefix").alias("prefix"), F.first("signature").alias("signature")
+        F.min("mark").alias("mark"), F.first("prefix").alias("prefix"), F.first("signature").alias("signature"), F.first("classes").alias("classes")
     )
     sets = stored(sets.withColumn("group", F.xxhash64("size", "prefix")), "shingle-groups")
     groups = sets.groupBy("group", "size").agg(F.min("key").alias("lead"), F.count("*").alias("members"), F.first("prefix").alias("prefix"))
@@ -184,11 +211,7 @@ def link_similar_texts(
         sets.join(several, "group").where("key != b").select(F.col("key").alias("a"), "b")
     )
     involved = sets.join(postings.select("group").union(several.select("group")).distinct(), "group", "left_semi")
-    wanted = membership(involved, "mark")
-    found = _whole_sets(docs, width, wanted).join(involved.select("mark", "key"), "mark")
-    whole = stored(found.groupBy("key").agg(F.first("shingles").alias("shingles")), "shingle-sets")
-
-    links = stored(_verified(first.distinct(), whole, percent), "shingle-links")
+    links = stored(_verified(first.distinct(), sets, docs, width, percent), "shingle-links")
     so_far = connected_components(links)
     labelled = involved.join(so_far, involved["key"] == so_far["node"], "left").select(
         "group", "key", "size", "signature", F.coalesce("component", "key").alias("part")
@@ -222,7 +245,7 @@ def link_similar_texts(
     apart = "a.part != b.part and (g != h or a.key < b.key)"
     rest = across.join(left, "g").join(right, "h").where(apart).where(_may_link("a", "b", percent))
     rest = rest.select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
-    parts = connected_components(links.union(_verified(rest, whole, percent)))
+    parts = connected_components(links.union(_verified(rest, sets, docs, width, percent)))
 
     named = profiles.where("size > 0").join(parts, F.col("key") == F.col("node"), "left")
     named = named.select("id", "size", F.coalesce("component", "key").alias("key"))
