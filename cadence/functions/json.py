@@ -5,11 +5,9 @@ declared field is then taken only when its JSON type fits: a string where a stri
 declared, a number for doubles, an integer for ints, an object for structs. Anything else
 makes that one field NULL.
 
-Decoding takes the fast path, ``from_json``, which already nulls mistyped numbers and objects
-one field at a time. ``from_json`` does however turn a number or object found in a *string*
-field into its text; records where a declared string key is followed by such a value (a
-cheap regular expression on the raw text) are decoded instead through Spark's VARIANT type,
-which knows each value's JSON type. Both paths run inside the JVM.
+``from_json`` reads every declared field as a VARIANT, which keeps the JSON type of the value. The
+parser compares keys unescaped, and of a repeated key the last value counts (of a declared object,
+the last value that is an object). All of it runs inside the JVM.
 """
 
 from __future__ import annotations
@@ -21,7 +19,6 @@ from pyspark.sql import types as T
 _INTEGRAL = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _NUMERIC = _INTEGRAL + ["DOUBLE", "FLOAT"]
 
-
 # What Spark's JSON reader accepts beyond the standard.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -52,36 +49,6 @@ def is_single_object(text: Column | str) -> Column:
     return F.coalesce(text.rlike(r"^\s*\{") & alone & followed & broken.isNull(), F.lit(False))
 
 
-def string_keys(schema: T.StructType) -> list[str]:
-    """Names of declared string fields, top level and inside declared objects."""
-    names = []
-    for f in schema.fields:
-        if isinstance(f.dataType, T.StringType):
-            names.append(f.name)
-        elif isinstance(f.dataType, T.StructType):
-            names += [s.name for s in f.dataType.fields if isinstance(s.dataType, T.StringType)]
-    return sorted(set(names))
-
-
-def may_hold_non_string(text: Column, schema: T.StructType) -> Column:
-    """True when some declared string key is followed by a number, object, array or boolean.
-
-    It may also be true for harmless text (the pattern inside a string value); such records
-    only take the slower exact path.
-    """
-    keys = "|".join(string_keys(schema))
-    return F.coalesce(text.rlike(rf'"(?:{keys})"\s*:\s*[-0-9{{\[tf]'), F.lit(False))
-
-
-def json_type(v: Column) -> Column:
-    """Type name of a VARIANT value: STRING, BIGINT, DECIMAL(p,s), OBJECT<...>, VOID (JSON null)..."""
-    return F.schema_of_variant(v)
-
-
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$['{name}']", "variant")
-
-
 def _fits(kind: T.DataType, type_name: Column) -> Column:
     if isinstance(kind, T.StringType):
         return type_name == "STRING"
@@ -89,73 +56,64 @@ def _fits(kind: T.DataType, type_name: Column) -> Column:
         return type_name.isin(_INTEGRAL)
     if isinstance(kind, (T.DoubleType, T.FloatType)):
         return type_name.isin(_NUMERIC) | type_name.startswith("DECIMAL")
-    if isinstance(kind, T.StructType):
-        return type_name.startswith("OBJECT")
     raise TypeError(f"unsupported JSON field type {kind}")
 
 
-def _exact(v: Column, kind: T.DataType) -> Column:
-    type_name = json_type(v)
-    if isinstance(kind, T.StructType):
-        inner = F.struct(*[_exact(_field(v, f.name), f.dataType).alias(f.name) for f in kind.fields])
-        return F.when(_fits(kind, type_name), inner)
-    return F.when(_fits(kind, type_name), F.try_variant_get(v, "$", kind.simpleString()))
+def _retyped(schema: T.StructType, leaf: T.DataType) -> T.StructType:
+    """The same names and nesting, with every innermost field of type ``leaf``."""
+    return T.StructType([
+        T.StructField(f.name, _retyped(f.dataType, leaf) if isinstance(f.dataType, T.StructType) else leaf)
+        for f in schema.fields
+    ])
 
 
-def exact_decode(text: Column, schema: T.StructType) -> Column:
-    """Struct of the declared fields through VARIANT type checks (the slow, exact path)."""
-    v = F.try_parse_json(text)
-    return F.struct(*[_exact(_field(v, f.name), f.dataType).alias(f.name) for f in schema.fields])
+def _typed(parsed: Column, schema: T.StructType) -> Column:
+    """The declared types out of VARIANT fields, NULL where the JSON type doesn't fit."""
+    fields = []
+    for f in schema.fields:
+        value = parsed[f.name]
+        if isinstance(f.dataType, T.StructType):
+            taken = F.when(value.isNotNull(), _typed(value, f.dataType))
+        else:
+            taken = F.when(_fits(f.dataType, F.schema_of_variant(value)),
+                           F.try_variant_get(value, "$", f.dataType.simpleString()))
+            if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+                taken = F.when(F.abs(taken) < float("inf"), taken)
+        fields.append(taken.alias(f.name))
+    return F.struct(*fields)
 
 
 def decode_object(text: Column | str, schema: T.StructType) -> Column:
     """Struct of the declared fields of one JSON object; NULL unless the text is exactly one
-    object. Expand it with ``select("col.*")`` in a later projection."""
+    object. A number too large for its field is NULL, as one of the wrong type is. Expand it with
+    ``select("col.*")`` in a later projection."""
     text = _col(text)
-    single = is_single_object(text)
-    # A repeated key is no VARIANT unless the session allows it; the plain parse takes its last value.
-    exact = may_hold_non_string(text, schema) & F.try_parse_json(text).isNotNull()
-    return F.when(single & exact, exact_decode(text, schema)).when(single, F.from_json(text, schema, _STRICT))
-
-
-def _raw_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    parsed = F.from_json(text, _retyped(schema, T.VariantType()), _STRICT)
+    # A one-item array binds the parsed value to a name, so that the text is parsed once for all fields.
+    typed = F.transform(F.array(parsed), lambda p: _typed(p, schema))[0]
+    return F.when(is_single_object(text), typed)
 
 
 def bad_field_type(text: Column | str, decoded: Column, schema: T.StructType) -> Column:
     """True when a declared field (or a declared field of a declared object) is present with a
-    non-null value of the wrong JSON type. ``decoded`` is :func:`decode_object` of ``text``.
+    non-null value that doesn't fit. ``decoded`` is :func:`decode_object` of ``text``.
 
-    Numbers and objects are checked by comparing the typed parse with an all-text parse (a
-    value present as text but absent once typed did not fit); strings by VARIANT types, only
-    for records :func:`may_hold_non_string` flags.
+    Read as text, every value but a JSON null is present; one that is missing from ``decoded`` did
+    not fit.
     """
     text = _col(text)
-    raw = F.from_json(text, _raw_schema(schema))
-    checks = []
-    for f in schema.fields:
-        if isinstance(f.dataType, T.StringType):
-            continue
-        checks.append(raw[f.name].isNotNull() & decoded[f.name].isNull())
-    v = F.try_parse_json(text)
-    string_checks = []
-    for f in schema.fields:
-        if isinstance(f.dataType, T.StringType):
-            t = json_type(_field(v, f.name))
-            string_checks.append(t.isNotNull() & (t != "VOID") & (t != "STRING"))
-        elif isinstance(f.dataType, T.StructType):
-            fv = _field(v, f.name)
-            for sub in f.dataType.fields:
-                t = json_type(_field(fv, sub.name))
-                string_checks.append(
-                    json_type(fv).startswith("OBJECT") & t.isNotNull() & (t != "VOID") & (t != "STRING")
-                )
-    strings_bad = F.when(may_hold_non_string(text, schema), _any(string_checks)).otherwise(F.lit(False))
-    return F.coalesce(_any(checks) | strings_bad, F.lit(False))
-
-
-def _any(cols: list[Column]) -> Column:
+    flat = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    objects = T.StructType([f for f in schema.fields if isinstance(f.dataType, T.StructType)])
+    found = _lost(flat, decoded, F.from_json(text, flat, _STRICT))
+    if objects.fields:
+        inner = F.from_json(text, _retyped(objects, T.StringType()), _STRICT)
+        for f in objects.fields:
+            found = found | _lost(f.dataType, decoded[f.name], inner[f.name])
+    return F.coalesce(found, F.lit(False))
+
+
+def _lost(schema: T.StructType, decoded: Column, raw: Column) -> Column:
     out = F.lit(False)
-    for c in cols:
-        out = out | F.coalesce(c, F.lit(False))
+    for f in schema.fields:
+        out = out | (raw[f.name].isNotNull() & decoded[f.name].isNull())
     return out

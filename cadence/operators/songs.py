@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SONG_COLUMNS = ["title", "artist", "album", "spotify_id"]
@@ -29,10 +29,16 @@ def new_songs(store: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def with_surrogate_ids(added: DataFrame, next_id: int) -> DataFrame:
-    """Give rows unique ``id`` values from ``next_id`` upwards, without a global sort.
+    """Give rows the ``id`` values from ``next_id`` upwards without gaps or a global sort.
 
-    Ids are ``next_id`` plus Spark's monotonically increasing id (partition index in the high
-    bits), so they are unique but not dense. ``added`` must be materialised (checkpointed) so a
-    recomputed task gets the same ids.
+    ``added`` has a column ``place``, stored from Spark's monotonically increasing id: partition index
+    in the high bits, row number within the partition in the low ones. The rows of earlier partitions
+    are counted, so only one row per partition is put in order.
     """
-    return added.select((F.lit(next_id) + F.monotonically_increasing_id()).alias("id"), *SONG_COLUMNS)
+    part = F.shiftright("place", 33).alias("part")
+    counts = added.groupBy(part).agg(F.count("*").alias("n"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    row = F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    placed = added.select("*", part).join(counts, "part")
+    return placed.select((F.lit(next_id) + F.col("before") + row).alias("id"), *SONG_COLUMNS)

@@ -58,8 +58,9 @@ def transactions_per_period(decoded: DataFrame) -> DataFrame:
     return decoded.groupBy("periode_30_ans", "annee").agg(F.count(F.lit(1)).alias("n_records"))
 
 
-def quarantine_reason(records: DataFrame) -> DataFrame:
-    """Records with the first reason they fail decoding or validation, NULL when they pass.
+def checked(records: DataFrame) -> DataFrame:
+    """Records with their ``payload`` and the first ``reason`` they fail decoding or validation, NULL
+    when they pass.
 
     ``null_value``; ``malformed_json`` (not UTF-8 text holding exactly one JSON object);
     ``bad_field_type`` (a declared field present with the wrong JSON type); ``bad_timestamp``
@@ -67,36 +68,37 @@ def quarantine_reason(records: DataFrame) -> DataFrame:
     """
     # Text and decoded payload first, as columns; the checks below only read them.
     staged = spread(records).withColumn("_text", utf8_text("value"))
-    staged = staged.withColumn("_p", decode_object(F.col("_text"), TRANSACTION))
+    staged = staged.withColumn("payload", decode_object(F.col("_text"), TRANSACTION))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.col("_p").isNull(), F.lit("malformed_json"))
-        .when(bad_field_type(F.col("_text"), F.col("_p"), TRANSACTION), F.lit("bad_field_type"))
+        .when(F.col("payload").isNull(), F.lit("malformed_json"))
+        .when(bad_field_type(F.col("_text"), F.col("payload"), TRANSACTION), F.lit("bad_field_type"))
         .when(
-            F.col("_p.timestamp").isNotNull() & parse_event_time(F.col("_p.timestamp")).isNull(),
+            F.col("payload.timestamp").isNotNull() & parse_event_time(F.col("payload.timestamp")).isNull(),
             F.lit("bad_timestamp"),
         )
     )
-    return staged.withColumn("reason", reason).drop("_text", "_p")
+    return staged.withColumn("reason", reason).drop("_text")
+
+
+def failures(rows: DataFrame) -> DataFrame:
+    """Failing rows of :func:`checked`: partition, offset, append time, key and value as text, reason."""
+    text = [F.col(c).cast("string").alias(c) for c in ("key", "value")]
+    failing = keep_where(rows.withColumn("_failed", F.col("reason").isNotNull()), "_failed")
+    return failing.select("partition", "offset", "timestamp", *text, "reason")
+
+
+def valid_transactions(rows: DataFrame) -> DataFrame:
+    """Payloads of the passing rows of :func:`checked`, with parsed time, event year and period."""
+    return with_event_period(rows.where(F.col("reason").isNull()).select("payload.*"))
 
 
 def quarantined(records: DataFrame) -> DataFrame:
-    """Failing records only: partition, offset, append time, key and value as text, reason."""
-    with_reason = quarantine_reason(records)
-    return (
-        keep_where(with_reason.withColumn("_failed", F.col("reason").isNotNull()), "_failed")
-        .select(
-            "partition",
-            "offset",
-            "timestamp",
-            F.col("key").cast("string").alias("key"),
-            F.col("value").cast("string").alias("value"),
-            "reason",
-        )
-    )
+    """Failing records only, in the columns of :func:`failures`."""
+    return failures(checked(records))
 
 
 def passing(records: DataFrame) -> DataFrame:
     """Records that pass validation, in their original columns, ready for decoding."""
-    with_reason = quarantine_reason(records)
-    return keep_where(with_reason.withColumn("_passed", F.col("reason").isNull()), "_passed").drop("reason")
+    rows = checked(records)
+    return keep_where(rows.withColumn("_passed", F.col("reason").isNull()), "_passed").select(records.columns)

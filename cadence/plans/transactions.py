@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadence.operators import transactions as tx
+from cadence.operators.kmeans import materialize
 from cadence.plans import tables
 from cadence.schemas import TRANSACTION
 from cadence.session import run_dir
@@ -47,12 +48,17 @@ def quarantine_undecodable_transactions(
     spark: SparkSession, tables_dir: str, out: str | None = None, decoded: str | None = None
 ) -> DataFrame:
     """Write records that fail decoding or validation, with the reason, to the quarantine table
-    ``out``, and all others decoded to ``decoded``; returns the stored quarantine table."""
+    ``out``, and all others decoded to ``decoded``; returns the stored quarantine table.
+
+    Records are decoded and checked once; both tables are written from the stored outcome, which
+    holds raw values of failing records only."""
     base = run_dir(spark, "bronze")
     out = out or f"{base}/transactions_quarantine"
-    log = tables.transaction_log(spark, tables_dir)
-    write_parquet(tx.quarantined(log), out)
-    write_parquet(tx.decode_transactions(tx.passing(log)), decoded or f"{base}/transactions")
+    rows = tx.checked(tables.transaction_log(spark, tables_dir))
+    raw = {c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in ("key", "value")}
+    rows = materialize(rows.withColumns(raw), "checked-transactions")
+    write_parquet(tx.failures(rows), out)
+    write_parquet(tx.valid_transactions(rows), decoded or f"{base}/transactions")
     return read_parquet(spark, out, QUARANTINE)
 
 

@@ -10,6 +10,7 @@ from cadence.operators import library as lib
 from cadence.operators.catalogue import popularity_drivers
 from cadence.operators.songs import new_songs
 from cadence.plans.api import changed_snapshots
+from cadence.plans.songs import store_new_songs
 from cadence.schemas import SAVED_TRACKS, SONGS
 
 D1 = dt.datetime(2025, 5, 1, 8, 0)
@@ -96,6 +97,15 @@ def test_changed_snapshots_null_counts_as_a_value(spark):
     assert got == ["2025-05-01", "2025-05-02"]
 
 
+def test_song_ids_go_on_without_gaps(spark, tmp_path):
+    store = f"{tmp_path}/songs"
+    spark.createDataFrame([], SONGS).write.parquet(store)
+    for batch in range(3):
+        rows = [row("L", "s.csv", D1, f"{batch}-{k}") for k in range(40)]
+        assert store_new_songs(spark, store, saved(spark, rows)).count() == 40
+    assert sorted(r.id for r in spark.read.parquet(store).collect()) == list(range(1, 121))
+
+
 def test_new_songs_never_updates_and_rerun_adds_nothing(spark):
     store = spark.createDataFrame([(1, "Old title", "a", "al", "x")], SONGS)
     incoming = saved(

@@ -34,6 +34,11 @@ def test_only_one_strict_json_object_decodes(spark):
         '{"id":"a","amount":"Infinity"}': (True, "a", None),
         '{"id":"a","id":"b","amount":2}': (True, "b", 2.0),
         '{"id":"a","amount"': (False, None, None),
+        '{"\\u0069d":5,"amount":1}': (True, None, 1.0),
+        '{"\\u0069d":"a"}': (True, "a", None),
+        '{"id":"b","id":5}': (True, None, None),
+        '{"id":{"x":1,"x":2},"amount":3}': (True, None, 3.0),
+        '{"id":"a","amount":1e400}': (True, "a", None),
         "{}": (True, None, None),
     }
     rows = spark.createDataFrame([(t,) for t in cases], "text string")

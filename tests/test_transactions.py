@@ -75,6 +75,16 @@ CASES = [
     (good(extra_field={"x": 1}, schema_version=3), None),
     (good(user_name="Zoë \"quoted\" : 5"), None),
     (good(amount=-3), None),
+    (good(user_name={"a": "b"}), "bad_field_type"),
+    (good(location=[1]), "bad_field_type"),
+    (good(quantity=3000000000), "bad_field_type"),
+    (good(amount=...)[:-1] + b', "amount": 1e400}', "bad_field_type"),
+    # Escaped and repeated keys.
+    (good(user_id=...)[:-1] + b', "user\\u005fid": 5}', "bad_field_type"),
+    (good(user_id=...)[:-1] + b', "user\\u005fid": "u"}', None),
+    (good()[:-1] + b', "user_id": 5}', "bad_field_type"),
+    (good(user_id=5)[:-1] + b', "user_id": "u"}', None),
+    (good()[:-1] + b', "other": {"a": 1, "a": 2}}', None),
 ]
 
 
