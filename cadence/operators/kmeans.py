@@ -98,7 +98,13 @@ def nearest_distance(features: Column, cs: Column, k: int, dim: int) -> Column:
 
 
 def lloyd(
-    points: DataFrame, centres: DataFrame, k: int, dim: int, rounds: int = 20, group: str = "listener_id"
+    points: DataFrame,
+    centres: DataFrame,
+    k: int,
+    dim: int,
+    rounds: int = 20,
+    group: str = "listener_id",
+    rounds_per_job: int = 5,
 ) -> DataFrame:
     """Run ``rounds`` Lloyd rounds for every group of :func:`weighted_points`; returns
     (group, centre, features, n_vectors) with n_vectors assigned in the last round.
@@ -106,14 +112,18 @@ def lloyd(
     Each round assigns every vector (repeats counted) to its nearest centre, ties to the lower
     index, and moves each centre to the mean of its vectors; a centre with none stays. A group
     in which no vector changed its centre is final, as further rounds would repeat the last
-    one, and leaves the iteration.
+    one, and leaves the iteration. ``rounds_per_job`` rounds are planned as one job, in which they share
+    one exchange of the points; its result is stored.
     """
     fields = ("centre", "features", "n")
     packed = pack_centres(centres.select(group, "centre", "features", F.lit(0).cast("long").alias("n")), group, fields)
     active = materialize(packed.withColumn("before", F.lit(None).cast(packed.schema["cs"].dataType)), "lloyd_centres")
     settled: list[DataFrame] = []
-    for _ in range(rounds):
-        after = materialize(_lloyd_round(points, active, k, dim, group), "lloyd_centres")
+    for first in range(0, rounds, rounds_per_job):
+        after = active
+        for _ in range(first, min(first + rounds_per_job, rounds)):
+            after = _lloyd_round(points, after, k, dim, group)
+        after = materialize(after, "lloyd_centres")
         settled.append(after.where(~F.col("moved")))
         active = after.where("moved")
         if active.isEmpty():

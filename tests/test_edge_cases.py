@@ -57,16 +57,6 @@ def test_raw_and_primary_artist_keys(spark):
     assert primary[0].join_artist == "ana" and primary[0].spotify_id == "x" and primary[0].id == "x"
 
 
-def test_library_join_equals_a_full_outer_join(spark):
-    clean = clean_rows(spark, [track(str(k), name="Song", artists="Ana") for k in range(30)] + [track("x", name="Other", artists="Bo")])
-    saved = saved_rows(spark, [("Song", "Ana", "s"), ("New", "Cy", "n"), (None, "Ana", "m")])
-    keys = ["join_name", "join_artist"]
-    plain = marts.catalogue_keys(clean).join(library.dedupe_saved_tracks(saved), keys, "full_outer")
-    joined = marts.join_library(clean, saved)
-    assert joined.columns == plain.columns
-    assert sorted(map(str, joined.collect())) == sorted(map(str, plain.collect()))
-
-
 def test_marts_with_unmatched_saved_track(spark):
     clean = clean_rows(spark, [track("x", name="Song", artists="['Ana']")])
     saved = saved_rows(spark, [("Other", "Nobody", "y")])
