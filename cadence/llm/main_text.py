@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from itertools import accumulate
 
 import pyarrow as pa
@@ -61,11 +62,29 @@ def _hidden(sizes: list[int], boxes: list[tuple[int, int, bool]], parts: list[tu
     kept = [(first, last) for first, last, main in parts if main or length((first, last)) >= max(free, 1)]
     if not any(main for _, _, main in parts):
         kept = sorted(kept, key=length)[-1:]
+    # Boxes are nested or apart. A Fenwick tree sums the text already hidden inside one, and each piece
+    # is hidden once, so that deep nesting costs no more than the page is long.
+    gone = [0] * (len(sizes) + 1)
+
+    def hidden_before(at: int) -> int:
+        total = 0
+        while at:
+            total += gone[at]
+            at &= at - 1
+        return total
+
     left = sum(sizes)
     for first, last, named in sorted(boxes, key=lambda box: (box[2], length(box))):
-        own = sum(size for size, gone in zip(sizes[first:last], hidden[first:last]) if not gone)
+        own = length((first, last)) - hidden_before(last) + hidden_before(first)
         if not (named and 2 * own > left) and not any(first <= a < b <= last for a, b in kept):
-            hidden[first:last] = b"\1" * (last - first)
+            at = hidden.find(0, first, last)
+            while at >= 0:
+                hidden[at] = 1
+                node = at + 1
+                while sizes[at] and node < len(gone):
+                    gone[node] += sizes[at]
+                    node += node & -node
+                at = hidden.find(0, at + 1, last)
             left -= own
     return hidden
 
@@ -78,12 +97,14 @@ def page_lines(page: str, window: int) -> list[tuple[str, int]]:
     """
     pieces: list[tuple[str | None, bool, bool]] = []  # text or the end of a line, in a link, in an article
     boxes, parts, stack = [], [], []
+    opened: Counter[str] = Counter()
     at = body = 0
 
     def pop() -> None:
         nonlocal body
         name, hides, named, main, _, first = stack.pop()
         body -= main
+        opened[name] -= 1
         if first < len(pieces):
             if hides:
                 boxes.append((first, len(pieces), hides == 1))
@@ -108,7 +129,7 @@ def page_lines(page: str, window: int) -> list[tuple[str, int]]:
             while stack and (name == "body" or stack[-1][0] == "p"):
                 pop()
         if token[2]:
-            if any(entry[0] == name for entry in stack):
+            if opened[name]:
                 while stack[-1][0] != name:
                     pop()
                 pop()
@@ -118,6 +139,7 @@ def page_lines(page: str, window: int) -> list[tuple[str, int]]:
             named = not never and name not in ("body", "html") and (name == "form" or _NAMES.search(token[4]) is not None)
             link = name == "a" and not (stack and stack[-1][0] in ("h1", "h2"))
             stack.append((name, 2 if never else int(named and not main), named, int(main), link, len(pieces)))
+            opened[name] += 1
             body += main
     add(page[at:])
     pieces.append((None, False, body > 0))

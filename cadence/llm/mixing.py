@@ -93,9 +93,10 @@ def mix_sources(
     plan = stored(plan.join(cut.select(F.col("name").alias("n"), "cut", "last"), F.col("name").eqNullSafe(F.col("n")), "left").drop("n"), "mixing-plan")
 
     added = ["size", "source_size", "target", "copies", "taken"]
-    rows = docs.select(*[c for c in docs.columns if c not in added], size.alias("size"), key.alias("__key"))
-    rows = rows.join(plan, rows[source_column].eqNullSafe(plan["name"]))
-    earlier = F.floor((1 - F.exp(-F.col("__key"))) * ranges) < F.col("last")
-    sampled = (F.col("size") > 0) & (F.coalesce(earlier, F.lit(False)) | F.coalesce(F.col("__key") <= F.col("cut"), F.lit(False)))
-    rows = rows.withColumn("copies", F.col("epochs") + sampled.cast("int")).withColumn("taken", F.col("copies") * F.col("size"))
-    return rows.select(*[c for c in docs.columns if c not in added], *added)
+    others = [c for c in docs.columns if c not in added]
+    rows = docs.select(*others, source.alias("__source"), size.alias("size"), key.alias("__key"))
+    rows = rows.join(plan.select(F.struct(plan.columns).alias("__plan")), F.col("__source").eqNullSafe(F.col("__plan.name")))
+    earlier = F.floor((1 - F.exp(-F.col("__key"))) * ranges) < F.col("__plan.last")
+    sampled = (F.col("size") > 0) & (F.coalesce(earlier, F.lit(False)) | F.coalesce(F.col("__key") <= F.col("__plan.cut"), F.lit(False)))
+    rows = rows.withColumn("copies", F.col("__plan.epochs") + sampled.cast("int")).withColumn("taken", F.col("copies") * F.col("size"))
+    return rows.select(*others, "size", "__plan.source_size", "__plan.target", "copies", "taken")

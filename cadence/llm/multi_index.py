@@ -114,8 +114,8 @@ def nearest_neighbours(
 
     Equal distances rank by id. Rows with the query's own id are no neighbours of it. A repeated row
     is a candidate each time, and a repeated query is answered once. Rows without an id or a usable
-    vector (null, zero, holding null or non-finite values) take no part; if no others are left, a
-    query has no rows. Other columns are ignored.
+    vector (null, zero, holding null or non-finite values, of another length than most of ``df``) take no
+    part; if no others are left, a query has no rows. Other columns are ignored.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -125,7 +125,9 @@ def nearest_neighbours(
     drawn = rows.orderBy(F.xxhash64("id", "vector")).limit(sample).select("vector").toArrow()["vector"].combine_chunks()
     if not entries:
         return spark.createDataFrame([], "query_id long, rank int, id long, distance double")
-    index, share = fit_index(matrix(drawn), entries, k, recall)
+    x = matrix(drawn)
+    asked = asked.where(F.size("vector") == x.shape[1])
+    index, share = fit_index(x, entries, k, recall)
     model = spark.sparkContext.broadcast(index)
 
     def assign(batches):

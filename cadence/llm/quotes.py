@@ -113,7 +113,9 @@ def link_quotations(
     names = {id_column, sent_column, text_column, "conversation", "depth", "message_id", "reply_to", "sent", "text", "id", "passages"}
     others = [c for c in messages.columns if c not in names]
     columns = [F.col(id_column).alias("id"), F.col(sent_column).alias("sent"), F.col(text_column).alias("text")]
-    parsed = stored(_parsed(messages.select(*columns, *others)), "parsed-messages")
+    # Under names of their own, the other columns cannot clash with those of the joined tables.
+    carried = [F.col(c).alias(f"__other_{k}") for k, c in enumerate(others)]
+    parsed = stored(_parsed(messages.select(*columns, *carried)), "parsed-messages")
     replies = stored(_replies(parsed), "replies")
     placed = parsed.join(replies, "id", "left").join(_roots(replies), "id", "left")
     return placed.select(
@@ -123,5 +125,5 @@ def link_quotations(
         F.col("parent").alias("reply_to"),
         "sent",
         "text",
-        *others,
+        *[F.col(f"__other_{k}").alias(c) for k, c in enumerate(others)],
     ).orderBy("conversation", "depth", "sent", "message_id")

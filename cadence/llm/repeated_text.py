@@ -242,17 +242,17 @@ def cut_repeats(docs: DataFrame, text_column: str = "text", length: int = 200, k
     text = F.coalesce(F.col(text_column), F.lit(""))
     keyed = docs.select(F.unhex(F.md5(text.cast("binary"))).alias("key"), text.alias("text"))
     spans = find_repeats(keyed.where(F.octet_length("text") >= length), length)
-    spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = spans.groupBy(F.col("key").alias("__found")).agg(F.collect_set(F.struct("start", "end")).alias("__spans"))
     added = "n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept string" * keep_text
     names = [part.split()[0] for part in added.split(", ")]
     others = [c for c in docs.columns if c not in names]
     joined = docs.select(*others, F.unhex(F.md5(text.cast("binary"))).alias("__key"), text.alias("__text"))
-    joined = joined.join(spans, joined["__key"] == spans["key"], "left").drop("key", "__key")
+    joined = joined.join(spans, F.col("__key") == F.col("__found"), "left").drop("__found", "__key")
 
     def cut(batches):
         for batch in batches:
             rows = []
-            for text, spans in zip(batch.column("__text"), batch.column("spans")):
+            for text, spans in zip(batch.column("__text"), batch.column("__spans")):
                 data = text.as_buffer().to_pybytes()
                 size, runs = len(data), 0
                 if spans.is_valid:

@@ -45,11 +45,14 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
 
 
 def _grams(texts: DataFrame, order: int) -> DataFrame:
-    """All strings of ``order`` characters of the padded texts."""
+    """All strings of ``order`` characters of the padded texts, with the other columns but no copy of the text."""
     padded = F.concat(F.lit(_START * (order - 1)), "text", F.lit(_END))
-    rows = texts.withColumn("padded", padded)
-    starts = F.explode(F.expr(f"sequence(1, length(padded) - {order - 1})")).alias("at")
-    return rows.select(*texts.columns, "padded", starts).select(*texts.columns, F.expr(f"substring(padded, at, {order})").alias("gram"))
+    # A one-item array binds the characters to a name, so that a text is split once.
+    grams = F.transform(
+        F.array(F.split(padded, "")),
+        lambda c: F.transform(F.sequence(F.lit(0), F.size(c) - order), lambda at: F.concat(*[F.get(c, at + k) for k in range(order)])),
+    )[0]
+    return texts.select(*[c for c in texts.columns if c != "text"], F.explode(grams).alias("gram"))
 
 
 def character_ratios(texts: DataFrame, order: int, weight: float) -> DataFrame:
@@ -97,15 +100,15 @@ def judge_urls(
     rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), [*block, *allow]))
     accepted, rejected = F.col("rule").isin(*allow), F.col("rule").isin(*block)
     texts = rows.groupBy("text").agg(F.count_if(accepted).alias("accepted"), F.count_if(rejected).alias("rejected"))
-    texts = stored(texts, "addresses")
+    texts = stored(texts.withColumn("number", F.monotonically_increasing_id()), "addresses")
     scores = _grams(texts, order).join(character_ratios(texts, order, weight), "gram")
-    scores = stored(scores.groupBy("text", "accepted", "rejected").agg(F.avg("ratio").alias("score")), "address-scores")
+    scores = stored(scores.groupBy("number", "accepted", "rejected").agg(F.avg("ratio").alias("score")), "address-scores")
     edges = scores.agg(
         F.expr(f"percentile_approx(score, {tail}, 10000) filter (where accepted > 0)"),
         F.expr(f"percentile_approx(score, {1 - tail}, 10000) filter (where rejected > 0)"),
     ).first()
     threshold = float("-inf") if None in tuple(edges) else min(edges)
-    judged = rows.where("rule is null").join(scores.select("text", "score"), "text")
+    judged = rows.where("rule is null").join(texts.join(scores.select("number", "score"), "number").select("text", "score"), "text")
     by_model = F.when(F.col("score") < threshold, "block").otherwise("allow")
     return (
         rows.where("rule is not null")

@@ -99,3 +99,8 @@ def test_cut_repeats_matches_brute_force(spark):
 
 def test_cut_repeats_of_an_empty_table(spark):
     assert cut_repeats(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_columns_named_like_inner_ones_survive_cutting(spark):
+    docs = spark.createDataFrame([(k, "same text " * 40, "a", "b") for k in range(2)], "doc_id long, text string, key string, spans string")
+    assert [(r.key, r.spans, r.kept) for r in cut_repeats(docs).collect()] == [("a", "b", "")] * 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -239,3 +240,30 @@ def test_a_sentence_shared_by_very_many_messages(spark):
     found = link_quotations(spark.createDataFrame(said + replies, "message_id string, sent int, text string, role string"))
     assert found.where("depth = 1 and substring(reply_to, 2) = substring(message_id, 2)").count() == n
     assert found.where(F.col("depth") > 1).isEmpty()
+
+
+def test_addresses_of_any_length_are_judged(spark):
+    urls = [f"https://a.example.net/en/{k}" for k in range(20)] + [f"https://b.net/x/{k}" for k in range(20)]
+    rows = [(k, u) for k, u in enumerate([*urls, "https://c.org/" + "é-page/" * 30_000, "", None])]
+    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), ["net/"], ["example.net/en/"]).collect()
+    assert len(found) == len(rows) and all(r.verdict in ("allow", "block") for r in found)
+
+
+def test_columns_named_like_inner_ones_are_kept(spark):
+    names = ["name", "last", "cut", "rest", "epochs", "root", "parent", "key", "level"]
+    extra = ", ".join(f"{n} string" for n in names)
+    docs = spark.createDataFrame([(k, f"some words {k}", "web", *names) for k in range(9)], f"doc_id long, text string, source string, {extra}")
+    mixed = mix_sources(docs).collect()
+    linked = link_quotations(docs, "doc_id", "doc_id").collect()
+    for rows in (mixed, linked):
+        assert len(rows) == 9 and all(r[n] == n for r in rows for n in names)
+
+
+@pytest.mark.parametrize("piece", ["<div class=menu>x", "<b></i>", "<nav><p>x"])
+def test_broken_pages_take_time_in_proportion(piece):
+    times = []
+    for n in (4_000, 32_000):
+        start = time.process_time()
+        main_text(piece * n)
+        times.append(time.process_time() - start)
+    assert times[1] < 30 * max(times[0], 0.02)
