@@ -42,6 +42,29 @@ def test_nearest_neighbours_find_what_numpy_finds(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_nearest_neighbours_in_several_steps(spark):
+    """More entries than one step visits, with a third of them copies of one vector."""
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(3000, 8)).round(4)
+    x[::3] = x[0]
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), k=5, sample=1600).collect():
+        found.setdefault(r.query_id, []).append((r["rank"], r.id, r.distance))
+    hits = 0
+    for query in range(0, 3000, 100):
+        distance = np.sqrt(((x - x[query]) ** 2).sum(1))
+        true = [int(k) for k in np.lexsort((np.arange(len(x)), distance)) if k != query][:5]
+        got = sorted(found[query])
+        assert [r for r, _, _ in got] == [1, 2, 3, 4, 5]
+        assert len({k for _, k, _ in got}) == 5
+        assert all(abs(d - distance[k]) < 1e-9 for _, k, d in got)
+        if query % 3 == 0:
+            assert [k for _, k, _ in got] == true
+        hits += len(set(true) & {k for _, k, _ in got})
+    assert hits >= 0.9 * 5 * 30
+
+
 def test_nearest_neighbours_of_few_rows(spark):
     rows = spark.createDataFrame([(1, [1.0, 0.0], "x"), (2, [1.0, 1.0], "x"), (3, [1.0, 1.0], "x"), (4, None, "x")], VECTORS)
     found = nearest_neighbours(rows, rows.where("vec_id < 3")).collect()
