@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions import complete, feature_vector
@@ -32,6 +32,37 @@ def features_for_ids(latest: DataFrame, ids: DataFrame) -> DataFrame:
     return latest.join(wanted, "id", "left_semi").select(*_FIELDS)
 
 
+def complete_catalogue(tracks: DataFrame, saved: DataFrame, latest: DataFrame) -> DataFrame:
+    """The catalogue with its gaps filled from API records, and saved tracks it lacks added.
+
+    ``latest`` has one API record per id. A missing or NaN key, mode or feature of a catalogue row takes the
+    record's value; existing values stay, and so do repeated rows. Ids that were saved and have a record but no
+    catalogue row get one, titled as in the latest file that holds them. ``source`` tells the two kinds apart.
+    Empty ids match nothing.
+    """
+    measured = ["key", "mode", *FEATURES]
+    latest = latest.where("id != ''").select(F.col("id").alias("api_id"), F.struct(*measured).alias("api"))
+
+    def filled(name: str) -> Column:
+        number = F.col(name)
+        return F.coalesce(F.when(~F.isnan(number), number), F.when(~F.isnan(F.col("api")[name]), F.col("api")[name]), number)
+
+    known = tracks.join(latest, F.col("id") == F.col("api_id"), "left")
+    known = known.select(*[filled(c).cast(tracks.schema[c].dataType).alias(c) if c in measured else c for c in tracks.columns], F.lit("catalogue").alias("source"))
+
+    # Tracks in very many libraries shrink to one row per file before their files are compared.
+    wanted = latest.join(tracks.select(F.col("id").alias("api_id")), "api_id", "left_anti")
+    held = saved.join(wanted, F.col("spotify_id") == F.col("api_id"), "left_semi")
+    title = F.struct(F.col("title").isNull(), "title", F.col("artist").isNull(), "artist")
+    held = held.groupBy("spotify_id", "file_modified", "source_file").agg(F.min(title).alias("saved"))
+    held = held.groupBy("spotify_id").agg(F.max(F.struct("file_modified", "source_file", "saved")).alias("last"))
+    added = held.join(wanted, F.col("spotify_id") == F.col("api_id"))
+    found = {"id": F.col("spotify_id"), "name": F.col("last.saved.title"), "artists": F.col("last.saved.artist")}
+    found |= {c: F.col("api")[c] for c in measured}
+    added = added.select(*[found.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in tracks.schema], F.lit("api").alias("source"))
+    return known.unionByName(added)
+
+
 def library_with_api_features(saved: DataFrame, latest: DataFrame) -> DataFrame:
     """Each listener's latest library rows joined to the latest API record of their id."""
     lib = latest_library(saved).where(F.col("spotify_id").isNotNull())

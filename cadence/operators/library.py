@@ -173,6 +173,43 @@ def snapshot_diff(saved: DataFrame) -> DataFrame:
     return added.unionByName(removed).select(*file_key, "spotify_id", "change")
 
 
+def saved_track_history(saved: DataFrame) -> DataFrame:
+    """From when until when each id was in each listener's library.
+
+    One row per listener, id and unbroken run of the listener's files (ordered by time, then name) that
+    hold the id: ``saved_from`` and ``first_file`` are those of the run's first file, ``removed_at`` is the
+    time of the file after it, NULL while the id is still saved, and ``n_files`` counts the run's files.
+
+    Only files are ordered per listener. Runs are found per listener and id, so a large library is spread
+    over tasks by its ids. Rows without a listener count as those of one more listener.
+    """
+    file_key = ["listener_id", "source_file", "file_modified"]
+    in_order = Window.partitionBy("listener_id").orderBy("file_modified", "source_file")
+    files = saved.select(*file_key).distinct()
+    files = files.select(
+        *[F.col(c).alias(f"_{c}") for c in file_key],
+        F.row_number().over(in_order).alias("n"),
+        F.lead("file_modified").over(in_order).alias("next_modified"),
+    )
+    ids = saved.where(F.col("spotify_id").isNotNull() & (F.col("spotify_id") != "")).select(*file_key, "spotify_id").distinct()
+    held = ids.join(files, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in file_key]))
+    # Within a run, file numbers and row numbers rise together.
+    run = F.col("n") - F.row_number().over(Window.partitionBy("listener_id", "spotify_id").orderBy("n"))
+    runs = held.withColumn("run", run).groupBy("listener_id", "spotify_id", "run").agg(
+        F.min(F.struct("n", "file_modified", "source_file")).alias("first"),
+        F.max(F.struct("n", "next_modified")).alias("last"),
+        F.count("*").alias("n_files"),
+    )
+    return runs.select(
+        "listener_id",
+        "spotify_id",
+        F.col("first.file_modified").alias("saved_from"),
+        F.col("first.source_file").alias("first_file"),
+        F.col("last.next_modified").alias("removed_at"),
+        "n_files",
+    )
+
+
 def union_by_name(*dfs: DataFrame) -> DataFrame:
     """Stack tables matching columns by name, not position; nothing is deduplicated."""
     return reduce(lambda a, b: a.unionByName(b), dfs)

@@ -13,8 +13,9 @@ from cadence.operators.kmeans import materialize
 from cadence.plans import tables
 from cadence.schemas import SAVED_TRACK_CSV_HEADER
 from cadence.session import run_dir
-from cadence.sinks.files import export_dated_csv, write_csv
+from cadence.sinks.files import export_dated_csv, write_csv, write_parquet
 from cadence.sources import pages
+from cadence.sources.files import read_parquet
 
 
 def flatten_saved_track_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,6 +48,15 @@ def export_audio_features(spark: SparkSession, tables_dir: str, out: str | None
     return result
 
 
+def complete_catalogue(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The catalogue completed from the audio-features API, stored as the table ``out`` (replaced on a rerun)."""
+    out = out or f"{run_dir(spark, 'silver')}/complete_catalogue"
+    latest = feat.latest_audio_features(tables.audio_feature_pages(spark, tables_dir))
+    completed = feat.complete_catalogue(tables.tracks(spark, tables_dir), tables.saved_tracks(spark, tables_dir), latest)
+    write_parquet(completed, out)
+    return read_parquet(spark, out, completed.schema)
+
+
 def changed_snapshots(flat: DataFrame, fetched: DataFrame | None = None) -> DataFrame:
     """Daily per-listener snapshots whose id set differs from the listener's previous day.
 

@@ -9,6 +9,9 @@ from cadence.operators.charts import weekly_chart
 from cadence.operators.features import liked_latest
 from cadence.plans import tables
 from cadence.plans.catalogue import silver_catalogue
+from cadence.session import run_dir
+from cadence.sinks.files import write_parquet
+from cadence.sources.files import read_parquet
 
 
 def dedupe_saved_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,6 +55,14 @@ def saved_track_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame
     return lib.snapshot_diff(tables.saved_tracks(spark, tables_dir))
 
 
+def saved_track_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every stay of a track in a listener's library, stored as the table ``out`` (replaced on a rerun)."""
+    out = out or f"{run_dir(spark, 'silver')}/saved_track_history"
+    history = lib.saved_track_history(tables.saved_tracks(spark, tables_dir))
+    write_parquet(history, out)
+    return read_parquet(spark, out, history.schema)
+
+
 def weekly_saved_tracks_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Week by week, the ten tracks that most listeners had in their library."""
     return weekly_chart(tables.saved_tracks(spark, tables_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadence.operators import transactions as tx
+from cadence.operators.baskets import bought_together, purchases
 from cadence.operators.kmeans import materialize
 from cadence.plans import tables
 from cadence.schemas import TRANSACTION
@@ -39,6 +40,11 @@ def dedupe_redelivered_transactions(spark: SparkSession, tables_dir: str) -> Dat
     return tx.dedupe_transactions(tables.transaction_log(spark, tables_dir))
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every product the ten others that most of its buyers bought too."""
+    return bought_together(purchases(dedupe_redelivered_transactions(spark, tables_dir)))
+
+
 def transactions_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded records per 30-year period and event year."""
     return tx.transactions_per_period(tx.decode_transactions(tables.transaction_log(spark, tables_dir)))

@@ -8,10 +8,11 @@ import numpy as np
 
 from cadence.operators import library as lib
 from cadence.operators.catalogue import popularity_drivers
+from cadence.operators.features import complete_catalogue
 from cadence.operators.songs import new_songs
 from cadence.plans.api import changed_snapshots
 from cadence.plans.songs import store_new_songs
-from cadence.schemas import SAVED_TRACKS, SONGS
+from cadence.schemas import FEATURES, SAVED_TRACKS, SONGS
 
 D1 = dt.datetime(2025, 5, 1, 8, 0)
 D2 = dt.datetime(2025, 5, 2, 8, 0)
@@ -26,6 +27,48 @@ def row(listener, file, when, sid, title="t", artist="a", album="al"):
     return (title, artist, album, sid, listener, file, when)
 
 
+def test_history_of_saved_tracks(spark):
+    rows = [
+        row("L", "s1.csv", D1, "x"),
+        row("L", "s1.csv", D1, "x"),
+        row("L", "s1.csv", D1, "y"),
+        # a copy of a file that arrives at the same time breaks no run
+        row("L", "s1 copy.csv", D1, "x"),
+        row("L", "s1 copy.csv", D1, "y"),
+        row("L", "s2.csv", D2, "y"),
+        row("L", "s2.csv", D2, None),
+        row("L", "s3.csv", D3, "x"),
+        row("L", "s3.csv", D3, ""),
+        row("M", "s2.csv", D2, "x"),
+        row("M", "s3.csv", D3, None),
+    ]
+    found = {tuple(r) for r in lib.saved_track_history(saved(spark, rows)).collect()}
+    assert found == {
+        ("L", "x", D1, "s1 copy.csv", D2, 2),
+        ("L", "x", D3, "s3.csv", None, 1),
+        ("L", "y", D1, "s1 copy.csv", D3, 3),
+        ("M", "x", D2, "s2.csv", D3, 1),
+    }
+
+
+def test_completed_catalogue_keeps_values_and_fills_gaps(spark):
+    columns = "id string, name string, artists string, key int, mode int, year int, " + ", ".join(
+        f"{c} {'int' if c == 'duration_ms' else 'double'}" for c in FEATURES
+    )
+    known = {"id": "x", "name": "n", "key": None, "mode": 0, "year": 2000, **dict.fromkeys(FEATURES, 1), "energy": float("nan"), "tempo": None}
+    known = {c: float(v) if c in FEATURES and c != "duration_ms" and v is not None else v for c, v in known.items()}
+    tracks = spark.createDataFrame([known, known, {"id": "", "name": "no id"}], columns)
+    record = {"key": 7, "mode": 1, **{c: 5 if c == "duration_ms" else 5.0 for c in FEATURES}, "tempo": float("nan")}
+    latest = spark.createDataFrame([{"id": i, **record} for i in ("x", "new", "never saved", "")], columns)
+    rows = [row("L", "s1.csv", D1, "new", title="old"), row("L", "s2.csv", D2, "new", title=None), row("M", "s2.csv", D2, "new", title="b"), row("L", "s2.csv", D2, "x")]
+    found = complete_catalogue(tracks, saved(spark, rows), latest).collect()
+    assert sorted((r.id, r.source) for r in found) == [("", "catalogue"), ("new", "api"), ("x", "catalogue"), ("x", "catalogue")]
+    one = next(r for r in found if r.id == "x")
+    assert (one.key, one.mode, one.energy, one.tempo, one.valence, one.year) == (7, 0, 5.0, None, 1.0, 2000)
+    new = next(r for r in found if r.id == "new")
+    assert (new.name, new.artists, new.key, new.duration_ms, new.year) == ("b", "a", 7, 5, None)
+
+
 def test_snapshot_diff(spark):
     rows = [
         row("L", "s1.csv", D1, "x"),
