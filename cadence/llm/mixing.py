@@ -29,6 +29,12 @@ def text_quality(text: Column) -> Column:
     return 0.1 + 0.9 * F.least(F.coalesce(plain, F.lit(0.0)), F.lit(1.0))
 
 
+def key_range(key: Column, ranges: int) -> Column:
+    """The range of a key, ``ranges`` to each unit of its logarithm. Quality only shifts the logarithms of
+    keys, so whatever the quality of a source's texts, no range expects more than 0.37 / ``ranges`` of them."""
+    return F.floor(F.ln(F.greatest(key, F.lit(2.0**-60))) * ranges)
+
+
 def share_out(sizes: Sequence[int], weights: Sequence[float], total: float, most: float) -> list[float]:
     """Divide ``total`` by weight, no part above ``most`` times its size; what a full part cannot
     take is divided again among the others."""
@@ -78,8 +84,8 @@ def mix_sources(
         parts.append((row["source"], row["n"], float(target), epochs, float(target - epochs * row["n"])))
     plan = spark.createDataFrame(parts, "name string, source_size long, target double, epochs int, rest double")
 
-    ranges = 1 << max(6, (max([r["rows"] for r in sums], default=0) // 1000).bit_length())
-    placed = drawn.where("size > 0").withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * ranges))
+    ranges = 1 << max(6, (max([r["rows"] for r in sums], default=0) // 4000).bit_length())
+    placed = drawn.where("size > 0").withColumn("range", key_range(F.col("key"), ranges))
     order = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     totals = placed.groupBy("source", "range").agg(F.sum("size").alias("words"))
     totals = totals.withColumn("before", F.coalesce(F.sum("words").over(order), F.lit(0)))
@@ -96,7 +102,7 @@ def mix_sources(
     others = [c for c in docs.columns if c not in added]
     rows = docs.select(*others, source.alias("__source"), size.alias("size"), key.alias("__key"))
     rows = rows.join(plan.select(F.struct(plan.columns).alias("__plan")), F.col("__source").eqNullSafe(F.col("__plan.name")))
-    earlier = F.floor((1 - F.exp(-F.col("__key"))) * ranges) < F.col("__plan.last")
+    earlier = key_range(F.col("__key"), ranges) < F.col("__plan.last")
     sampled = (F.col("size") > 0) & (F.coalesce(earlier, F.lit(False)) | F.coalesce(F.col("__key") <= F.col("__plan.cut"), F.lit(False)))
     rows = rows.withColumn("copies", F.col("__plan.epochs") + sampled.cast("int")).withColumn("taken", F.col("copies") * F.col("size"))
     return rows.select(*others, "size", "__plan.source_size", "__plan.target", "copies", "taken")

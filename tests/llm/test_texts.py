@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm import pieces
 from cadence.llm.main_text import extract_main_text, main_text
-from cadence.llm.mixing import mix_sources, share_out
+from cadence.llm.mixing import key_range, mix_sources, share_out
 from cadence.llm.quotes import link_quotations, quote_levels
 from cadence.llm.toxicity import score_toxicity, train
 from cadence.llm.url_filter import judge_urls
@@ -117,6 +117,13 @@ def test_share_out_reshares_what_full_sources_cannot_take():
     assert share_out([0, 0], [1, 1], 0, 2.0) == [0, 0]
 
 
+@pytest.mark.parametrize("quality", [0.1, 0.4, 1.0])
+def test_no_range_of_sampling_keys_is_crowded(spark, quality):
+    drawn = (F.col("id") + 0.5) / 20_000
+    keys = spark.range(20_000).select(key_range(-F.ln(drawn) / quality, 64).alias("range"))
+    assert keys.groupBy("range").count().agg(F.max("count")).first()[0] <= 0.38 / 64 * 20_000
+
+
 def test_mixing_meets_targets(spark):
     rng = random.Random(8)
     rows = [(k, " ".join(["word"] * rng.randint(0, 40)), rng.choice(["a", "b", "b", "b", "c", None]), k) for k in range(3000)]
