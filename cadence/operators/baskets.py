@@ -1,17 +1,18 @@
 """Products that the same users buy.
 
-A user who bought very many products would pair each with all others. Only small baskets are expanded into
-pairs. Of large ones a product keeps the list of their owners: products with the same list are alike to all others
-but for their number of buyers, so the few with the fewest buyers stand for them, and nothing is lost.
+Written out as pairs, baskets are many times larger than the purchases. So the common buyers of products are
+added up in memory, for one block of products and one range of users at a time, and only sums leave a task.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.operators.kmeans import materialize
-from cadence.operators.shared import library_overlaps
+from cadence.operators.shared import common_items, holdings, numbered, summed_by_member
 
 
 def purchases(transactions: DataFrame) -> DataFrame:
@@ -25,41 +26,27 @@ def bought_together(bought: DataFrame, n: int = 10, basket: int = 200) -> DataFr
 
     ``bought`` has one row per user and product. ``n_both`` counts the users who bought both products and
     ``overlap`` divides it by those who bought at least one. Ties go to the greater overlap, then to the smallest
-    id. Baskets of more than ``basket`` products are not expanded; the result is the same for any value.
+    id. A task compares ``basket`` products with all others; the result is the same for any value.
     """
     bought = materialize(bought, "purchases")
-    large = bought.groupBy("user_id").count().where(F.col("count") > basket).select("user_id", F.col("user_id").alias("owner"))
-    bought = bought.join(large, "user_id", "left")
-    owners = F.array_sort(F.collect_list("owner")).alias("owners")
-    products = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers"), owners), "product-buyers")
-
-    small = bought.where("owner is null")
-    pairs = small.select("user_id", F.col("product_id").alias("a")).join(small.select("user_id", F.col("product_id").alias("b")), "user_id")
-    pairs = pairs.where("a != b").groupBy("a", "b").agg(F.count("*").alias("small"))
-    pairs = pairs.union(_through_large_baskets(products, n).withColumn("small", F.lit(0).cast("long")))
-    pairs = pairs.groupBy("a", "b").agg(F.sum("small").alias("small"))
+    products, users = numbered(bought, "product_id", "member"), numbered(bought, "user_id", "item")
+    members = products.count()
+    held = holdings(bought.join(products, "product_id").join(users, "user_id"), "member", "item")
+    buyers = materialize(held.groupBy("member").agg(F.sum(F.size("items")).alias("buyers")).join(products, "member"), "product-buyers")
+
+    def most(table):
+        out = [np.zeros((3, 0), np.int64)]
+        for a, others, both in summed_by_member(table, members):
+            if len(both) > n:  # ties are decided by the overlap
+                kept = both >= np.partition(both, len(both) - n)[len(both) - n]
+                others, both = others[kept], both[kept]
+            out.append(np.stack([np.full(len(others), a), others, both.astype(np.int64)]))
+        return pa.Table.from_arrays([pa.array(x) for x in np.concatenate(out, axis=1)], ["a", "b", "n_both"])
+
+    pairs = common_items(held, members, max(basket, 1)).groupBy("block").applyInArrow(most, "a long, b long, n_both long")
     for side in ("a", "b"):
-        pairs = pairs.join(products.toDF(side, f"buyers_{side}", f"owners_{side}"), side)
-    pairs = pairs.withColumn("n_both", F.col("small") + F.size(F.array_intersect("owners_a", "owners_b")))
+        pairs = pairs.join(buyers.toDF(side, f"buyers_{side}", f"product_{side}"), side)
     pairs = pairs.withColumn("overlap", F.col("n_both") / (F.col("buyers_a") + F.col("buyers_b") - F.col("n_both")))
     order = Window.partitionBy("a").orderBy(F.desc("n_both"), F.desc("overlap"), "b")
     top = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-    return top.select(F.col("a").alias("product_id"), "rank", F.col("b").alias("other_product_id"), "n_both", "overlap")
-
-
-def _through_large_baskets(products: DataFrame, n: int) -> DataFrame:
-    """Pairs ``(a, b)`` that hold, for each product, the best ``n`` others by common owners of large baskets.
-
-    For one product, fewer buyers of the other mean a greater overlap. So all products with the same owners
-    rank the others alike, and one more than ``n`` are enough as a product is no partner of itself.
-    """
-    products = products.where(F.size("owners") > 0)
-    alike = Window.partitionBy("owners").orderBy("buyers", "product_id")
-    best = materialize(products.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= n + 1), "rarest-products")
-    lists = best.where("place = 1").select("owners")
-    near = library_overlaps(lists.select(F.col("owners").alias("listener_id"), F.explode("owners").alias("spotify_id")))
-    near = near.union(lists.select("owners", "owners", F.size("owners").cast("long")))
-    order = Window.partitionBy("a").orderBy(F.desc("shared"), "buyers", "product_id")
-    wanted = near.join(best, F.col("b") == F.col("owners")).withColumn("place", F.row_number().over(order)).where(F.col("place") <= n + 1)
-    wanted = wanted.select(F.col("a").alias("owners"), F.col("product_id").alias("b"))
-    return products.join(wanted, "owners").where("product_id != b").select(F.col("product_id").alias("a"), "b")
+    return top.select(F.col("product_a").alias("product_id"), "rank", F.col("product_b").alias("other_product_id"), "n_both", "overlap")

@@ -1,22 +1,24 @@
 """Recommendations from what listeners with overlapping libraries save.
 
-The overlap of two libraries is counted through the tracks they share, and a track's score is the sum of
-the overlaps with all who hold it. Both are sparse products: a join on tracks, then sums.
-
-A track in very many libraries would join all its holders with each other in one task. So holders are
-dealt into blocks, and a track's pairs of blocks are spread over tasks; each pair of listeners still
-meets exactly once per track.
+The overlap of two libraries is the number of ids they share, and a track's score is the sum of the overlaps
+with all who hold it. Written out as pairs, these products are many times larger than the libraries. So
+listeners and ids are numbered, listeners are dealt into blocks and ids into ranges, and each task adds up
+the rows of one block over one range in memory. Only sums leave it.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.operators.kmeans import materialize
 from cadence.operators.library import latest_library
+from cadence.session import ship_package
 
-_BLOCK = 256  # holders of one track in one block
+_BLOCK = 256  # members whose sums one task holds
+_SPAN = 1 << 20  # items that one task looks at
 
 
 def library_ids(saved: DataFrame) -> DataFrame:
@@ -25,37 +27,125 @@ def library_ids(saved: DataFrame) -> DataFrame:
     return rows.select("listener_id", "spotify_id").distinct()
 
 
-def library_overlaps(libraries: DataFrame, block: int = _BLOCK) -> DataFrame:
-    """How many ids two listeners share: ``(a, b, shared)`` in both directions, for all who share any."""
-    holders = libraries.groupBy("spotify_id").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / block)
-    held = libraries.join(holders, "spotify_id").select("spotify_id", "listener_id", blocks.alias("blocks"))
-    own = F.pmod(F.xxhash64("listener_id"), F.col("blocks")).alias("own")
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    left = held.select("spotify_id", F.col("listener_id").alias("a"), own.alias("row"), every.alias("column"))
-    right = held.select("spotify_id", F.col("listener_id").alias("b"), own.alias("column"), every.alias("row"))
-    pairs = left.join(right, ["spotify_id", "row", "column"]).where("a != b")
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+def numbered(rows: DataFrame, column: str, number: str) -> DataFrame:
+    """The different values of ``column`` with their place in its order, from 0.
+
+    Values are sorted in ranges, of which only the sizes are added up in order."""
+    values = rows.select(column).distinct().repartitionByRange(column).sortWithinPartitions(column)
+    values = materialize(values.withColumn("_at", F.monotonically_increasing_id()), f"numbered-{column}")
+    values = values.withColumn("_range", F.shiftright("_at", 33))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = values.groupBy("_range").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    sizes = sizes.select("_range", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    found = values.join(F.broadcast(sizes), "_range").select(column, (F.col("_at") + F.col("_shift")).cast("int").alias(number))
+    return materialize(found, f"numbered-{column}")
+
+
+def holdings(rows: DataFrame, member: str, item: str, span: int = _SPAN) -> DataFrame:
+    """The items of every member, both as numbers: ``(member, range, items)`` with ``span`` items to a range."""
+    packed = rows.groupBy(F.col(member).alias("member"), F.floor(F.col(item) / span).cast("int").alias("range"))
+    return materialize(packed.agg(F.collect_list(item).alias("items")), "holdings")
+
+
+def _for_blocks(held: DataFrame, members: int, block: int) -> DataFrame:
+    last = F.lit((members - 1) // block)
+    return held.select(F.explode(F.sequence(F.lit(0), last)).alias("block"), "range", "member", "items")
+
+
+def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All entries of a column of lists, and the sizes of the lists."""
+    sizes = [np.diff(chunk.offsets.to_numpy()) for chunk in column.chunks]
+    parts = [chunk.flatten().to_numpy() for chunk in column.chunks]
+    return np.concatenate(parts or [np.zeros(0, np.int32)]), np.concatenate(sizes or [np.zeros(0, np.int32)])
+
 
+def _runs(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of runs, of which each begins at ``first`` and has ``sizes`` entries."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + sizes, sizes)
 
-def shared_library_tracks(libraries: DataFrame, n: int = 10, block: int = _BLOCK) -> DataFrame:
+
+def common_items(held: DataFrame, members: int, block: int = _BLOCK) -> DataFrame:
+    """How many items of a range members share: ``(block, a, others, shared)``, per member ``a`` and range a list
+    of all ``others`` with a common item and their numbers of common items. ``held`` comes from :func:`holdings`."""
+
+    def count(key, table):
+        own = table.column("member").to_numpy()
+        items, sizes = _lists(table.column("items"))
+        low = items.min()
+        order = np.argsort(items, kind="stable")
+        holders = np.repeat(own, sizes)[order]
+        n_holders = np.bincount(items - low)
+        first, begin = np.cumsum(n_holders) - n_holders, np.cumsum(sizes) - sizes
+        found_a, found_others, found_shared = [], [], []
+        for row in np.flatnonzero(own // block == key[0].as_py()):
+            mine = items[begin[row] : begin[row] + sizes[row]] - low
+            shared = np.bincount(holders[_runs(first[mine], n_holders[mine])])
+            shared[own[row]] = 0
+            others = np.flatnonzero(shared)
+            if len(others):
+                found_a.append(own[row])
+                found_others.append(others.astype(np.int32))
+                found_shared.append(shared[others].astype(np.int32))
+        ends = np.cumsum([0, *map(len, found_others)]).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(ends, np.concatenate(x or [np.zeros(0, np.int32)])) for x in (found_others, found_shared)]
+        blocks = pa.array([key[0].as_py()] * len(found_a), pa.int32())
+        return pa.Table.from_arrays([blocks, pa.array(found_a, pa.int32()), *lists], ["block", "a", "others", "shared"])
+
+    ship_package(held.sparkSession)
+    rows = _for_blocks(held, members, block).groupBy("block", "range")
+    return rows.applyInArrow(count, "block int, a int, others array<int>, shared array<int>")
+
+
+def summed_by_member(table: pa.Table, members: int):
+    """Per member ``a`` of rows of :func:`common_items`, over all ranges: ``(a, others, shared)``."""
+    a = table.column("a").to_numpy()
+    (others, sizes), (shared, _) = _lists(table.column("others")), _lists(table.column("shared"))
+    first = np.cumsum(sizes, dtype=np.int64) - sizes
+    for one in np.unique(a):
+        rows = np.flatnonzero(a == one)
+        at = _runs(first[rows], sizes[rows])
+        total = np.bincount(others[at], weights=shared[at], minlength=members)
+        found = np.flatnonzero(total)
+        yield one, found, total[found]
+
+
+def shared_library_tracks(libraries: DataFrame, n: int = 10, block: int = _BLOCK, span: int = _SPAN) -> DataFrame:
     """For every listener the ``n`` tracks outside their library with the highest score.
 
     ``libraries`` has one row per listener and id. A track's supporters are the listeners who hold it and share
-    an id with the listener; ``score`` sums up how many they share. Ties go to the smallest id.
+    an id with the listener; ``score`` sums up how many they share. Ties go to the smallest id. The result is the
+    same for any ``block`` of listeners and ``span`` of ids that tasks look at.
     """
     libraries = materialize(libraries, "library_ids")
-    overlaps = materialize(library_overlaps(libraries, block), "library_overlaps")
-    # A large library meets all its neighbours, so it is dealt out in parts.
-    part = F.pmod(F.xxhash64("spotify_id"), F.col("parts"))
-    sizes = libraries.groupBy("listener_id").agg(F.ceil(F.count("*") / F.lit(16 * block)).alias("parts"))
-    held = libraries.join(sizes, "listener_id").select(F.col("listener_id").alias("b"), "spotify_id", part.alias("part"))
-    near = overlaps.join(sizes, F.col("b") == F.col("listener_id")).select(
-        "a", "b", "shared", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
-    )
-    scores = near.join(held, ["b", "part"]).groupBy("a", "spotify_id").agg(F.sum("shared").alias("score"), F.count("*").alias("n_supporters"))
-    own = libraries.select(F.col("listener_id").alias("a"), "spotify_id")
-    scores = scores.join(own, ["a", "spotify_id"], "left_anti")
-    order = Window.partitionBy("a").orderBy(F.desc("score"), "spotify_id")
-    top = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-    return top.select(F.col("a").alias("listener_id"), "rank", "spotify_id", "score", "n_supporters")
+    listeners, ids = numbered(libraries, "listener_id", "member"), numbered(libraries, "spotify_id", "item")
+    members, items = listeners.count(), ids.count()
+    held = holdings(libraries.join(listeners, "listener_id").join(ids, "spotify_id"), "member", "item", span)
+
+    def best(key, near, table):
+        own = table.column("member").to_numpy()
+        found, sizes = _lists(table.column("items"))
+        low = found.min() if len(found) else 0
+        first, n_items = np.zeros(members, np.int64), np.zeros(members, np.int64)
+        first[own], n_items[own] = np.cumsum(sizes) - sizes, sizes
+        out = [np.zeros((4, 0), np.int64)]
+        for a, others, shared in summed_by_member(near, members):
+            offered = found[_runs(first[others], n_items[others])] - low
+            if not len(offered):
+                continue
+            score = np.bincount(offered, weights=np.repeat(shared, n_items[others]), minlength=found.max() - low + 1)
+            score[found[first[a] : first[a] + n_items[a]] - low] = 0
+            top = np.flatnonzero(score)
+            if len(top) > n:
+                top = top[score[top] >= np.partition(score[top], len(top) - n)[len(top) - n]]
+            top = top[np.argsort(-score[top], kind="stable")[:n]]
+            out.append(np.stack([np.full(len(top), a), top + low, score[top].astype(np.int64), np.bincount(offered)[top] if len(top) else top]))
+        return pa.Table.from_arrays([pa.array(x) for x in np.concatenate(out, axis=1)], ["member", "item", "score", "n_supporters"])
+
+    near = materialize(common_items(held, members, block), "library_overlaps")
+    near = near.withColumn("range", F.explode(F.sequence(F.lit(0), F.lit(max(items - 1, 0) // span))))
+    offers = near.groupBy("block", "range").cogroup(_for_blocks(held, members, block).groupBy("block", "range"))
+    found = offers.applyInArrow(best, "member long, item long, score long, n_supporters long")
+    order = Window.partitionBy("member").orderBy(F.desc("score"), "item")
+    top = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return top.join(listeners, "member").join(ids, "item").select("listener_id", "rank", "spotify_id", "score", "n_supporters")

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from cadence.operators.evaluation import popular_unknown_tracks, recall_of_hidden
-from cadence.operators.shared import shared_library_tracks
+from cadence.operators.shared import common_items, holdings, shared_library_tracks
 from cadence.plans import tables, taste
 
 IDS = "listener_id string, spotify_id string"
@@ -71,3 +71,17 @@ def test_recommenders_see_only_first_snapshots(spark, tables_root):
     found = {r["method"]: r for r in taste.evaluate_recommenders(spark, tables_dir).collect()}
     assert set(found) == {"centres", "shared", "popular"} and {r["n_hidden"] for r in found.values()} == {len(hidden)}
     assert found["popular"]["n_hits"] == len(popular & hidden)
+
+
+def test_overlaps_leave_tasks_as_lists_and_not_as_pairs(spark):
+    # Made up: 60 listeners who all hold the same four tracks, which lie in two ranges.
+    rows = spark.range(60).selectExpr("cast(id as int) as listener", "explode(array(0, 1, 2, 3)) as track")
+    found = common_items(holdings(rows, "listener", "track", span=2), 60, block=7).collect()
+    assert len(found) == 60 * 2
+    assert all(r.others == [b for b in range(60) if b != r.a] and set(r.shared) == {2} for r in found)
+
+
+def test_ranges_of_ids_do_not_change_scores(spark):
+    rows = spark.createDataFrame(pairs(made_up_libraries(7)), IDS)
+    whole, parts = (set(map(tuple, shared_library_tracks(rows, span=s).collect())) for s in (1000, 50))
+    assert whole == parts and whole
