@@ -44,3 +44,11 @@ def test_only_completed_purchases_count_once(spark):
     ]
     made_up = spark.createDataFrame(rows, "user_id string, product_id string, transaction_type string, status string")
     assert [tuple(r) for r in purchases(made_up).collect()] == [("u", "p")]
+
+
+def test_common_buyers_are_not_written_out_as_pairs(spark):
+    # Made up: 30 users who all bought the same 40 products.
+    rows = spark.range(30).selectExpr("concat('u', id) as user_id", "explode(transform(sequence(10, 49), x -> concat('p', x))) as product_id")
+    found = bought_together(rows, n=3)
+    assert "SortMergeJoin [user_id" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.n_both, r.overlap) for r in found.collect()} == {(30, 1.0)} and found.count() == 120
