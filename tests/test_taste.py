@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from cadence.operators import kmeans, recommend
@@ -179,3 +181,19 @@ def test_top_k_breaks_ties_by_id(spark):
     top = recommend.top_k(cand, 2)
     assert [r["id"] for r in top.collect()] == ["c", "a"]
     assert "TakeOrderedAndProject" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_even_spreads_are_divided_along_every_coordinate(spark):
+    rnd = random.Random(6)
+    points = [[rnd.random() for _ in range(3)] for _ in range(512)]
+    even = spark.createDataFrame([(f"c{i}", p) for i, p in enumerate(points)], "id string, features array<double>")
+    axes, count = recommend._choose_axes(even, 3, most=3)
+    assert (sorted(axes), count) == ([0, 1, 2], 512)
+    axis, cut = recommend._halvings(np.array(points), axes, 4)
+    sizes = Counter()
+    for p in points:
+        node = 0
+        for _ in range(4):
+            node = 2 * node + 1 + (p[axis[node]] >= cut[node])
+        sizes[node] += 1
+    assert set(axis) == {0, 1, 2} and set(sizes.values()) == {32}
