@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadence.functions import parse_event_time, period_bucket, utc_year
 from cadence.functions.json import bad_field_type, decode_object, utf8_text
@@ -14,15 +17,16 @@ from cadence.session import spread
 PAYLOAD_FIELDS = [f.name for f in TRANSACTION.fields]
 
 
-def decode_payload(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The 18 payload fields of each record, ``timestamp`` kept as its JSON text.
+def decode_payload(records: DataFrame, keep: tuple[str, ...] = (), fields: Sequence[str] = PAYLOAD_FIELDS) -> DataFrame:
+    """The 18 payload fields of each record or those named by ``fields``, ``timestamp`` kept as its JSON text.
 
     A record whose value is NULL, not UTF-8, or not exactly one JSON object gives all fields
     NULL; a field whose JSON type doesn't fit is NULL alone; unknown fields are ignored.
     ``keep`` names record columns (such as ``partition``, ``offset``) to carry along.
     """
-    parsed = spread(records).select(*keep, decode_object(utf8_text("value"), TRANSACTION).alias("_p"))
-    return parsed.select(*keep, *[F.col("_p")[f].alias(f) for f in PAYLOAD_FIELDS])
+    schema = T.StructType([TRANSACTION[f] for f in fields])
+    parsed = spread(records).select(*keep, decode_object(utf8_text("value"), schema).alias("_p"))
+    return parsed.select(*keep, *[F.col("_p")[f].alias(f) for f in fields])
 
 
 def with_event_period(decoded: DataFrame) -> DataFrame:
@@ -39,14 +43,18 @@ def decode_transactions(records: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     return with_event_period(decode_payload(records, keep))
 
 
-def dedupe_transactions(records: DataFrame) -> DataFrame:
+def dedupe_transactions(records: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """One decoded record per ``transaction_id`` (NULL ids dropped): the earliest append time,
     then smallest partition, then offset. A min-aggregation over one struct, combined
-    map-side, so redeliveries collapse before the shuffle."""
-    decoded = decode_transactions(
-        records.select(F.col("timestamp").alias("_append"), "partition", "offset", "value"),
-        keep=("_append", "partition", "offset"),
-    )
+    map-side, so redeliveries collapse before the shuffle.
+
+    With ``fields``, only these payload fields are decoded and shuffled, ``timestamp`` as its text."""
+    place = ("_append", "partition", "offset")
+    records = records.select(F.col("timestamp").alias("_append"), "partition", "offset", "value")
+    if fields is None:
+        decoded = decode_transactions(records, keep=place)
+    else:
+        decoded = decode_payload(records, place, list(dict.fromkeys(["transaction_id", *fields])))
     decoded = keep_where(decoded.withColumn("_has_id", F.col("transaction_id").isNotNull()), "_has_id")
     fields = [c for c in decoded.columns if c not in ("_append", "partition", "offset")]
     best = F.min(F.struct("_append", "partition", "offset", F.struct(*fields).alias("r"))).alias("b")

@@ -42,7 +42,8 @@ def dedupe_redelivered_transactions(spark: SparkSession, tables_dir: str) -> Dat
 
 def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every product the ten others that most of its buyers bought too."""
-    return bought_together(purchases(dedupe_redelivered_transactions(spark, tables_dir)))
+    fields = ["user_id", "product_id", "transaction_type", "status"]
+    return bought_together(purchases(tx.dedupe_transactions(tables.transaction_log(spark, tables_dir), fields)))
 
 
 def transactions_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:

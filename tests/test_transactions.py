@@ -154,3 +154,14 @@ def test_quarantine_hands_on_every_other_record(spark, tables_root, tmp_path):
     failed = transactions.quarantine_undecodable_transactions(spark, folder, f"{tmp_path}/failed", f"{tmp_path}/decoded")
     decoded = transactions.read_decoded(spark, f"{tmp_path}/decoded")
     assert 0 < failed.count() and failed.count() + decoded.count() == tables.transaction_log(spark, folder).count()
+
+
+def test_dedupe_carries_only_the_fields_asked_for(spark):
+    rows = [
+        (None, good(amount=1.0, status="failed"), "t", 1, 5, T0 + dt.timedelta(seconds=5), 0),
+        (None, good(amount=2.0), "t", 0, 9, T0, 0),
+        (None, good(transaction_id=None), "t", 0, 4, T0, 0),
+    ]
+    out = dedupe_transactions(spark.createDataFrame(rows, TOPIC_RECORD), ["user_id", "status"])
+    assert [r.asDict() for r in out.collect()] == [{"transaction_id": "tx-1", "user_id": "usr_1", "status": "completed"}]
+    assert "shipping_address" not in out._jdf.queryExecution().executedPlan().toString()
