@@ -1,75 +1,64 @@
 """Daily sales totals that stay right while transactions stream in.
 
-A transaction counts once, by the copy that was appended first. A stream keeps that copy of each
-transaction as state. When a better copy turns up, however late, it writes a correction: minus the
-values counted so far, plus the new ones. After each batch the corrections are added to a stored
-table of totals, which is never computed from the whole history again.
+A transaction counts once, by the copy that was appended first. A stream stores what every record adds to the
+totals. After each batch, its records are compared with the earlier copies of the same transactions. Where
+one of them was appended first, however late it came, the totals are corrected: minus the values counted so
+far, plus the new ones. They are never computed from the whole history again.
 
-State is kept for every transaction, as none is too late to count. For many of them, set
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+All of it runs inside the JVM, and no state is held in memory, so memory does not grow with the history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cadence.operators.transactions import decode_transactions
-from cadence.session import run_dir, ship_package
+from cadence.functions import parse_event_time
+from cadence.operators.rows import keep_where
+from cadence.operators.transactions import decode_payload
+from cadence.session import run_dir
 from cadence.sources.files import read_parquet, read_stream_output
 from cadence.streaming.runner import run_to_completion, start_parquet_sink
 
 GROUP = ["event_date", "currency", "transaction_type", "status"]
-_ORDER = "appended long, partition int, offset long"
-_COUNTED = "event_date string, currency string, transaction_type string, status string, amount double, amounts long, tax double, taxes long"
-_CHANGE = f"{_COUNTED}, n long"
-_TOTALS = _CHANGE.replace("event_date string", "event_date date")
-_NUMBERS = ["amount", "amounts", "tax", "taxes", "n"]
+_PLACE = ["appended", "partition", "offset"]
+_NUMBERS = ["amount", "amounts", "tax", "taxes"]
+_VALUES = "event_date date, currency string, transaction_type string, status string, amount double, amounts long, tax double, taxes long"
+_COPIES = f"transaction_id string, appended long, partition int, offset long, {_VALUES}, batch long"
+_TOTALS = f"{_VALUES}, n long"
 
 
 def counted_values(records: DataFrame) -> DataFrame:
     """What each topic record with a transaction id adds to the totals, with its place in the topic."""
     source = records.select(F.unix_micros("timestamp").alias("appended"), "partition", "offset", "value")
-    rows = decode_transactions(source, keep=("appended", "partition", "offset")).where(F.col("transaction_id").isNotNull())
+    if source.isStreaming:  # a batch may arrive in fewer files than there are cores
+        source = source.repartition(source.sparkSession.sparkContext.defaultParallelism)
+    fields = ["transaction_id", "timestamp", "amount", "currency", "transaction_type", "status", "tax_amount"]
+    rows = decode_payload(source, tuple(_PLACE), fields)
+    rows = keep_where(rows.withColumn("_has_id", F.col("transaction_id").isNotNull()), "_has_id")
     amounts = [
         x
         for column, value, count in (("amount", "amount", "amounts"), ("tax_amount", "tax", "taxes"))
         for x in (F.coalesce(column, F.lit(0.0)).alias(value), F.col(column).isNotNull().cast("long").alias(count))
     ]
-    day = F.to_date("timestamp").cast("string").alias("event_date")
-    return rows.select("transaction_id", "appended", "partition", "offset", day, F.upper("currency").alias("currency"), "transaction_type", "status", *amounts)
-
-
-def corrections(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the first appended copy of one transaction; say what changes in the totals."""
-    counted = state.get if state.exists else None
-    best = counted
-    for frame in copies:
-        for row in frame.drop(columns="transaction_id").itertuples(index=False, name=None):
-            if best is None or row[:3] < tuple(best[:3]):
-                best = row
-    if best is not counted:
-        state.update(tuple(best))
-        if counted is None or tuple(counted[3:]) != tuple(best[3:]):
-            rows = [(*best[3:], 1)]
-            if counted is not None:
-                rows.append((*counted[3:7], *[-x for x in counted[7:]], -1))
-            yield pd.DataFrame(rows, columns=GROUP + _NUMBERS)
-
-
-def sales_changes(records: DataFrame) -> DataFrame:
-    """Stream of corrections to the daily totals; ``batch`` is the time of the batch they came with."""
-    changes = (
-        counted_values(records)
-        .groupBy("transaction_id")
-        .applyInPandasWithState(corrections, _CHANGE, f"{_ORDER}, {_COUNTED}", "append", GroupStateTimeout.NoTimeout)
-    )
-    # A batch that is repeated after a failure has the time of its first attempt.
-    return changes.withColumn("batch", F.unix_millis(F.current_timestamp()))
+    day = F.to_date(parse_event_time("timestamp")).alias("event_date")
+    return rows.select("transaction_id", *_PLACE, day, F.upper("currency").alias("currency"), "transaction_type", "status", *amounts)
+
+
+def corrections(copies: DataFrame, done: int | None) -> DataFrame:
+    """What the copies of batches after ``done`` change in the totals of those up to it; ``n`` is 1 for values
+    to add and -1 for values to take away."""
+    copy = F.struct(*_PLACE, F.struct(*GROUP, *_NUMBERS).alias("values"))
+    known = F.lit(False) if done is None else F.col("batch") <= done
+    if done is not None:
+        arrived = copies.where(~known).select("transaction_id").distinct()
+        copies = copies.join(arrived, "transaction_id", "left_semi")
+    first = copies.groupBy("transaction_id").agg(F.min(copy).alias("now"), F.min(F.when(known, copy)).alias("before"))
+    first = first.where(~F.col("now.values").eqNullSafe(F.col("before.values")))
+    sides = F.array(F.struct(F.lit(1).alias("n"), F.col("now.values").alias("v")), F.struct(F.lit(-1).alias("n"), F.col("before.values").alias("v")))
+    changes = first.select(F.explode(sides).alias("c")).where("c.v is not null")
+    numbers = [(F.col("c.v")[x] * F.col("c.n")).alias(x) for x in _NUMBERS]
+    return changes.select(*[F.col("c.v")[x].alias(x) for x in GROUP], *numbers, F.col("c.n").cast("long").alias("n"))
 
 
 class DailySales:
@@ -91,28 +80,25 @@ class DailySales:
         return read_parquet(self.spark, f"{self.folder}/totals/upto_{batch}")
 
     def refresh(self) -> None:
-        """Add the corrections of batches finished since the last refresh to the totals.
+        """Bring the totals up to date with the batches finished since the last refresh.
 
         The new version is complete before it is named; a refresh that breaks off is simply repeated."""
         done = self._states().agg(F.max("batch")).first()[0]
-        changes = read_stream_output(self.spark, f"{self.folder}/changes", sales_schema())
-        if done is not None:
-            changes = changes.where(F.col("batch") > done)
-        newest = changes.agg(F.max("batch")).first()[0]
-        if newest is None:
+        copies = read_stream_output(self.spark, f"{self.folder}/copies", _COPIES)
+        newest = copies.agg(F.max("batch")).first()[0]
+        if newest is None or newest == done:
             return
-        changes = changes.where(F.col("batch") <= newest).select(F.to_date("event_date").alias("event_date"), *GROUP[1:], *_NUMBERS)
-        totals = self._version(done).unionByName(changes).groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in _NUMBERS])
+        changes = corrections(copies.where(F.col("batch") <= newest), done)
+        totals = self._version(done).unionByName(changes).groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in [*_NUMBERS, "n"]])
         totals.where("n > 0").write.mode("overwrite").parquet(f"{self.folder}/totals/upto_{newest}")
         self.spark.createDataFrame([(newest,)], "batch long").coalesce(1).write.mode("append").parquet(f"{self.folder}/versions")
 
     def follow(self, records: DataFrame, available_now: bool = True, pause_s: float = 1.0) -> None:
         """Count a stream of topic records, refreshing the totals after each batch. Ends with the input
         if ``available_now``; otherwise runs on. A restart with the same folder goes on where the last run ended."""
-        ship_package(self.spark)
-        query = start_parquet_sink(
-            sales_changes(records), f"{self.folder}/changes", f"{self.folder}/checkpoint", partition_by=["batch"], available_now=available_now
-        )
+        # A batch that is repeated after a failure has the time of its first attempt.
+        copies = counted_values(records).withColumn("batch", F.unix_millis(F.current_timestamp()))
+        query = start_parquet_sink(copies, f"{self.folder}/copies", f"{self.folder}/checkpoint", partition_by=["batch"], available_now=available_now)
         seen = None
         while not query.awaitTermination(pause_s):
             finished = (query.lastProgress or {}).get("batchId")
@@ -132,8 +118,3 @@ class DailySales:
             F.when(F.col("amounts") > 0, F.col("amount")).alias("total_amount"),
             F.when(F.col("taxes") > 0, F.col("tax")).alias("total_tax"),
         )
-
-
-def sales_schema() -> str:
-    """Columns of the stored corrections."""
-    return f"{_CHANGE}, batch long"

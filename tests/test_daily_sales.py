@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cadence.operators.transactions import dedupe_transactions
 from cadence.plans.streams import stream_daily_sales, topic_stream
 from cadence.schemas import TOPIC_RECORD
+from cadence.streaming import sales
 
 START = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -61,3 +62,12 @@ def test_restarts_neither_lose_nor_repeat_records_and_correct_late_copies(spark,
         for _ in range(2):
             found = stream_daily_sales(spark, topic_stream(spark, f"{tmp_path}/topic"), f"{tmp_path}/sales")
         assert rows(found) == expected(spark, late[:end])
+
+
+def test_only_transactions_whose_first_copy_changes_are_corrected(spark):
+    values = dict(event_date=dt.date(2025, 3, 1), currency="EUR", transaction_type="purchase", status=None, amounts=1, tax=0.0, taxes=0)
+    copies = [("a", 5, 1.0, 1), ("b", 5, 2.0, 1), ("c", 5, 3.0, 1), ("a", 4, 7.0, 2), ("b", 6, 8.0, 2), ("d", 9, 4.0, 2)]
+    rows = spark.createDataFrame([values | dict(transaction_id=i, appended=at, partition=0, offset=at, amount=x, batch=b) for i, at, x, b in copies], sales._COPIES)
+    found = sales.corrections(rows, 1)
+    assert sorted((r.amount, r.n) for r in found.collect()) == [(-1.0, -1), (4.0, 1), (7.0, 1)]
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
