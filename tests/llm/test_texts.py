@@ -14,7 +14,7 @@ from cadence.llm import pieces
 from cadence.llm.main_text import extract_main_text, main_text
 from cadence.llm.mixing import key_range, mix_sources, share_out
 from cadence.llm.quotes import link_quotations, quote_levels
-from cadence.llm.toxicity import score_toxicity, train
+from cadence.llm.toxicity import labelled_texts, score_toxicity, train
 from cadence.llm.url_filter import judge_urls
 
 DOCS = "doc_id long, text string, lang string, score string"
@@ -49,12 +49,24 @@ def test_toxicity_learns_beside_a_text_with_very_many_copies(spark):
     rows = spark.createDataFrame(made_up_labelled(400, 1), "doc_id long, text string, lang string, toxic int")
     copies = rows.orderBy(F.xxhash64("text")).limit(1).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(500))))
     copied = rows.union(copies.withColumn("doc_id", F.col("n") + 1000).drop("n"))
-    network, limits = train(copied.drop("toxic"), copied.select("doc_id", "toxic"), sample=400)
-    alone, same = train(rows.drop("toxic"), rows.select("doc_id", "toxic"), sample=400)
+    network, limits = train(copied.drop("toxic"), copied.select("doc_id", "toxic"), share=400)
+    alone, same = train(rows.drop("toxic"), rows.select("doc_id", "toxic"), share=400)
     assert limits == same and limits[None] == 0.5
     assert network.shift == alone.shift and (network.embedding == alone.embedding).all()
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    rows = spark.createDataFrame(made_up_labelled(900, 1), "doc_id long, text string, lang string, toxic int")
+    rare = [(1000 + k, f"a made up text {k} " + "rareslur" * (k % 2), "en", k % 2) for k in range(40)]
+    rows = rows.union(spark.createDataFrame(rare, rows.schema))
+    network, limits = train(rows.drop("toxic"), rows.select("doc_id", "toxic"), share=100)
+    coded = labelled_texts(rows.drop("toxic"), rows.select("doc_id", "toxic"), 1 << 17)
+    assert coded.count() == 940
+    docs = spark.createDataFrame([(k, t, lang, "x") for k, t, lang, _ in made_up_labelled(200, 2)] + [(999, "some rareslur", "en", "x")], DOCS)
+    found = {r.doc_id: r.predicted for r in score_toxicity(docs, network, limits).collect()}
+    assert sum(found[k] == (k % 4 == 0) for k in range(200)) >= 185 and found[999] == 1
+
+
 def test_toxicity_without_labels_rejects_nothing(spark):
     network, limits = train(spark.createDataFrame([], DOCS), spark.createDataFrame([], "doc_id long, toxic int"))
     docs = spark.createDataFrame([(1, "some text", "en", "x")], DOCS)
