@@ -7,6 +7,7 @@ import os
 import random
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from cadence.llm import pieces
 from cadence.llm.main_text import extract_main_text, main_text
 from cadence.llm.mixing import key_range, mix_sources, share_out
 from cadence.llm.quotes import link_quotations, quote_levels
-from cadence.llm.toxicity import labelled_texts, score_toxicity, train
+from cadence.llm.toxicity import best_threshold, labelled_texts, score_toxicity, train
 from cadence.llm.url_filter import judge_urls
 
 DOCS = "doc_id long, text string, lang string, score string"
@@ -67,6 +68,12 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert sum(found[k] == (k % 4 == 0) for k in range(200)) >= 185 and found[999] == 1
 
 
+def test_a_score_limit_counts_every_text_of_a_score():
+    scores, toxic, texts = np.array([0.2, 0.9, 0.6, 0.4]), np.array([0, 50, 30, 20]), np.array([900, 50, 30, 200])
+    assert best_threshold(scores, toxic, texts) == 0.5
+    assert best_threshold(scores, toxic, np.array([900, 50, 30, 20])) == pytest.approx(0.3)
+
+
 def test_toxicity_without_labels_rejects_nothing(spark):
     network, limits = train(spark.createDataFrame([], DOCS), spark.createDataFrame([], "doc_id long, toxic int"))
     docs = spark.createDataFrame([(1, "some text", "en", "x")], DOCS)
