@@ -12,6 +12,9 @@ the last value that is an object). All of it runs inside the JVM.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,11 +107,14 @@ def bad_field_type(text: Column | str, decoded: Column, schema: T.StructType) ->
     text = _col(text)
     flat = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     objects = T.StructType([f for f in schema.fields if isinstance(f.dataType, T.StructType)])
-    found = _lost(flat, decoded, F.from_json(text, flat, _STRICT))
+
+    def inside(raw: Column) -> Column:
+        return reduce(or_, [_lost(f.dataType, decoded[f.name], raw[f.name]) for f in objects.fields])
+
+    # As in decode_object, one-item arrays let all fields share one parse.
+    found = F.exists(F.array(F.from_json(text, flat, _STRICT)), lambda raw: _lost(flat, decoded, raw))
     if objects.fields:
-        inner = F.from_json(text, _retyped(objects, T.StringType()), _STRICT)
-        for f in objects.fields:
-            found = found | _lost(f.dataType, decoded[f.name], inner[f.name])
+        found = found | F.exists(F.array(F.from_json(text, _retyped(objects, T.StringType()), _STRICT)), inside)
     return F.coalesce(found, F.lit(False))
 
 

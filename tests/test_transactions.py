@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from cadence.functions.json import bad_field_type
 from cadence.operators.transactions import (
     decode_payload,
     decode_transactions,
@@ -15,7 +16,7 @@ from cadence.operators.transactions import (
     quarantined,
     transactions_per_period,
 )
-from cadence.schemas import TOPIC_RECORD
+from cadence.schemas import TOPIC_RECORD, TRANSACTION
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
 
@@ -165,3 +166,8 @@ def test_dedupe_carries_only_the_fields_asked_for(spark):
     out = dedupe_transactions(spark.createDataFrame(rows, TOPIC_RECORD), ["user_id", "status"])
     assert [r.asDict() for r in out.collect()] == [{"transaction_id": "tx-1", "user_id": "usr_1", "status": "completed"}]
     assert "shipping_address" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_type_check_parses_a_text_twice_whatever_the_number_of_fields(spark):
+    check = bad_field_type(F.col("text"), F.col("payload"), TRANSACTION)
+    assert str(check).count("from_json") == 2
