@@ -2,13 +2,15 @@
 
 Words are hashed to embeddings. Filters of several widths run over the whole text, each keeps its
 largest response, and a logistic layer turns these maxima into a score. All labelled texts take part:
-tasks train the network in numpy on a share of them each, and the result is the mean of their networks. A
-fifth is held back to place the score's midpoint and, per language, the score from which a text is rejected.
+tasks train the network in numpy on a share of them each, and the result is the mean of their networks. The
+score's midpoint and, per language, the score from which a text is rejected come from all of them too: each
+half of the texts is scored by the network of the other half, which has not seen them.
 """
 
 from __future__ import annotations
 
 import copy
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +26,14 @@ _WIDTHS = (1, 2, 3)
 _GAP = max(_WIDTHS) - 1
 _SLICE = "part int, data binary"
 _SLICES = 64
+_CHUNK = 1 << 18  # bytes of text that are hashed at a time; hashing takes many times their memory
 _STEPS = 1000  # scores are told apart by thousandths of their logit
 
 
 def word_rows(column: pa.Array, buckets: int):
     """Texts as runs of embedding rows, chunk by chunk: ``(rows, first, last)``. Row 0 is padding and
     stands between texts, so that no filter sees two of them."""
-    for _, data, offsets in text_chunks(column):
+    for _, data, offsets in text_chunks(column, _CHUNK):
         words, first = word_hashes(data, offsets)
         sizes = np.diff(first)
         ends = np.cumsum(np.maximum(sizes, 1) + _GAP)
@@ -160,8 +163,12 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, buckets: int) -> DataFram
     def encode(batches):
         for batch in batches:
             batch = batch.filter(pa.array(Membership(bitmap.value).has(batch.column("mark").to_numpy())))
-            texts = [rows[a:b].astype(np.int32) for rows, first, last in word_rows(batch.column("text"), buckets) for a, b in zip(first, last)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.list_(pa.int32()))], ["key", "mark", "rows"])
+            done = 0
+            for rows, first, last in word_rows(batch.column("text"), buckets):
+                texts = pa.array([rows[a:b].astype(np.int32) for a, b in zip(first, last)], pa.list_(pa.int32()))
+                own = batch.slice(done, len(first))
+                yield pa.RecordBatch.from_arrays([*own.columns[:2], texts], ["key", "mark", "rows"])
+                done += len(first)
 
     coded = docs.select("key", mark, "text").mapInArrow(encode, "key long, mark long, rows array<int>")
     return coded.join(found, ["key", "mark"]).dropDuplicates(["key", "mark"]).select("key", "rows", "lang", "toxic")
@@ -171,13 +178,13 @@ def _texts(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     return [x.values.to_numpy().astype(np.int64) for x in table["rows"]], table["toxic"].to_numpy()
 
 
-def _sliced(values: np.ndarray) -> pa.Table:
+def _sliced(values: np.ndarray, half: int) -> pa.Table:
     parts = [x.tobytes() for x in np.array_split(values.ravel(), _SLICES)]
-    return pa.table({"part": pa.array(range(_SLICES), pa.int32()), "data": pa.array(parts, pa.binary())})
+    return pa.table({"part": pa.array(range(half * _SLICES, (half + 1) * _SLICES), pa.int32()), "data": pa.array(parts, pa.binary())})
 
 
 def _summed(slices: DataFrame, kind: type) -> np.ndarray:
-    """The sum of arrays of one size that tasks return by :func:`_sliced`, added up slice by slice."""
+    """Per half, the sum of arrays of one size that tasks return by :func:`_sliced`, added up slice by slice."""
 
     def add(key, table):
         # In a fixed order, so that a rerun gives the same sum.
@@ -185,62 +192,77 @@ def _summed(slices: DataFrame, kind: type) -> np.ndarray:
         return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "data": pa.array([total.tobytes()], pa.binary())})
 
     found = slices.groupBy("part").applyInArrow(add, _SLICE).collect()
-    return np.concatenate([np.frombuffer(r["data"]) for r in sorted(found, key=lambda r: r["part"])])
+    found = [np.frombuffer(r["data"]) for r in sorted(found, key=lambda r: r["part"])]
+    return np.concatenate(found).reshape(len(found) // _SLICES, -1)
 
 
 def train(docs: DataFrame, labels: DataFrame, share: int = 6000, buckets: int = 1 << 17) -> tuple[TextNetwork, dict[str | None, float]]:
     """Fit on every different text of ``docs`` ``(doc_id, text, lang)`` that ``labels`` ``(doc_id, toxic)`` cover.
 
     However often a text is repeated it counts once, with the label that most of its copies have. Texts are
-    dealt by their hashes into shares of about ``share``. From one and the same start, a network is trained on
-    each share in a task of its own; the result is their mean.
+    dealt by their hashes into two halves, and these into shares of about ``share``. From one and the same start
+    for its half, a network is trained on each share in a task of its own. Their mean is the half's network, and
+    the mean of both halves is the result.
 
-    Returns the network and the rejecting score by language; key None holds for all others. A fifth
-    of the texts is held back for these. Rows without text or label are not used. Without both kinds of
+    Returns the network and the rejecting score by language; key None holds for all others. These come from the
+    scores that all texts get from the network of the half they are not in. Rows without text or label are not
+    used. If a half lacks one kind of label, all texts form one half, which scores itself. Without both kinds of
     labels the network is untrained and nothing is rejected.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    coded = stored(labelled_texts(docs, labels, buckets), "toxicity-texts")
-    held = F.pmod("key", F.lit(5)) == 4
-    sizes = {(r["held"], r["toxic"]): r["n"] for r in coded.groupBy(held.alias("held"), "toxic").agg(F.count("*").alias("n")).collect()}
+    coded = stored(labelled_texts(docs, labels, buckets).withColumn("half", F.pmod("key", F.lit(2)).cast("int")), "toxicity-texts")
+    sizes = {(r["half"], r["toxic"]): r["n"] for r in coded.groupBy("half", "toxic").agg(F.count("*").alias("n")).collect()}
+    shown = np.array([[sizes.get((half, x), 0) for x in (0, 1)] for half in (0, 1)])
+    if not shown.all():
+        coded, shown = coded.withColumn("half", F.lit(0)), shown.sum(0, keepdims=True)
     network = TextNetwork(buckets)
-    shown = np.array([sizes.get((False, x), 0) for x in (0, 1)])
     if not shown.all():
         network.shift = 40.0
         return network, {None: 1.1}
-    shares = -(-int(shown.sum()) // share)
-    mine = coded.where(~held).select(F.pmod(F.shiftright("key", 8), F.lit(shares)).alias("share"), "key", "rows", "toxic")
+    shares = -(-int(shown.sum(1).max()) // share)
 
     def count(batches):
-        total = np.zeros((2, buckets))
+        total = np.zeros((len(shown), 2, buckets))
         for batch in batches:
-            for text, label in zip(*_texts(pa.Table.from_batches([batch]))):
-                total[label, np.unique(text)] += 1
-        yield from _sliced(total).to_batches()
+            for half, text, label in zip(batch.column("half").to_numpy(), *_texts(pa.Table.from_batches([batch]))):
+                total[half, label, np.unique(text)] += 1
+        for half, counts in enumerate(total):
+            yield from _sliced(counts, half).to_batches()
 
-    network.begin(_summed(mine.select("rows", "toxic").mapInArrow(count, _SLICE), np.float64).reshape(2, -1), shown)
-    start = spark.sparkContext.broadcast(network)
+    halves = [copy.deepcopy(network) for _ in shown]
+    for own, counts, n in zip(halves, _summed(coded.select("half", "rows", "toxic").mapInArrow(count, _SLICE), np.float64), shown):
+        own.begin(counts.reshape(2, -1), n)
+    start = spark.sparkContext.broadcast(halves)
 
     def fit(key, table):
-        own = copy.deepcopy(start.value)
-        own.fit(*_texts(table.sort_by("key")), shown)
-        return _sliced(np.concatenate([np.ones(1, np.float32), *[v.ravel() for v in own.values()]]))
-
-    total = _summed(mine.groupBy("share").applyInArrow(fit, _SLICE), np.float32)
-    network.take(total[1:] / total[0])
-    model = spark.sparkContext.broadcast(network)
-
-    def score(batches):
-        tables = model.value.tables()
-        for batch in batches:
-            scores = [model.value.scores(t, np.array([0]), np.array([len(t)]), tables)[0] for t in _texts(pa.Table.from_batches([batch]))[0]]
-            odds = 1 / np.clip(np.array(scores, dtype=float), 1e-15, 1 - 1e-15) - 1
-            places = pa.array(np.round(-np.log(odds) * _STEPS).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([places, batch.column("lang"), batch.column("toxic")], ["place", "lang", "toxic"])
-
-    both = all(sizes.get((True, x), 0) for x in (0, 1))
-    checked = (coded.where(held) if both else coded).select("rows", "lang", "toxic").mapInArrow(score, "place long, lang string, toxic int")
+        half = key[0].as_py()
+        own = copy.deepcopy(start.value[half])
+        own.fit(*_texts(table.sort_by("key")), shown[half])
+        return _sliced(np.concatenate([np.ones(1, np.float32), *[v.ravel() for v in own.values()]]), half)
+
+    dealt = coded.select("half", F.pmod(F.shiftright("key", 8), F.lit(shares)).alias("share"), "key", "rows", "toxic")
+    total = _summed(dealt.groupBy("half", "share").applyInArrow(fit, _SLICE), np.float32)
+    means = total[:, 1:] / total[:, :1]
+    for own, mean in zip(halves, means):
+        own.take(mean)
+    network.take(means.mean(0))
+
+    def scored(half: int) -> DataFrame:
+        """The texts of one half by the network of the other."""
+        model = spark.sparkContext.broadcast(halves[len(halves) - 1 - half])
+
+        def score(batches):
+            tables = model.value.tables()
+            for batch in batches:
+                scores = [model.value.scores(t, np.array([0]), np.array([len(t)]), tables)[0] for t in _texts(pa.Table.from_batches([batch]))[0]]
+                odds = 1 / np.clip(np.array(scores, dtype=float), 1e-15, 1 - 1e-15) - 1
+                places = pa.array(np.round(-np.log(odds) * _STEPS).astype(np.int64))
+                yield pa.RecordBatch.from_arrays([places, batch.column("lang"), batch.column("toxic")], ["place", "lang", "toxic"])
+
+        return coded.where(F.col("half") == half).select("rows", "lang", "toxic").mapInArrow(score, "place long, lang string, toxic int")
+
+    checked = reduce(DataFrame.union, [scored(half) for half in range(len(halves))])
     # As many rows as there are different scores, however many texts there are.
     found = stored(checked.groupBy("lang", "place").agg(F.sum("toxic").alias("hits"), F.count("*").alias("n")), "toxicity-scores")
 

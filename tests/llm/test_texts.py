@@ -68,6 +68,13 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert sum(found[k] == (k % 4 == 0) for k in range(200)) >= 185 and found[999] == 1
 
 
+def test_toxicity_limits_come_from_every_labelled_text(spark):
+    # A language gets its own limit from 20 toxic texts; it has 40 here.
+    rows = spark.createDataFrame(made_up_labelled(160, 1), "doc_id long, text string, lang string, toxic int").withColumn("lang", F.lit("de"))
+    _, limits = train(rows.drop("toxic"), rows.select("doc_id", "toxic"))
+    assert set(limits) == {None, "de"}
+
+
 def test_a_score_limit_counts_every_text_of_a_score():
     scores, toxic, texts = np.array([0.2, 0.9, 0.6, 0.4]), np.array([0, 50, 30, 20]), np.array([900, 50, 30, 200])
     assert best_threshold(scores, toxic, texts) == 0.5
