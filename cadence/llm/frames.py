@@ -23,6 +23,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_input(df: DataFrame, names: Sequence[str], column: str) -> tuple[DataFrame, int]:
+    """Columns ``names`` of ``df`` for a task that reads ``column``, and where that one is. It is added at the end
+    only if ``names`` lacks it, as texts sent to a task twice take twice the memory."""
+    if column in names:
+        return df.select(*names), list(names).index(column)
+    return df.select(*names, F.col(column).alias("__input")), len(names)
+
+
 def numbered(rows: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
     """``rows`` with their ``position`` (from 0) in their group and the group's ``members``.
 

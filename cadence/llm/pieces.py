@@ -20,19 +20,21 @@ import heapq
 import math
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache, partial
+from itertools import accumulate, chain, count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from cadence.llm.frames import with_input
 from cadence.session import ship_package
 
 _WORD = re.compile(r" *[^ \n]+| +|\n+")
-_CACHED = 1 << 21
+_CACHED = 5 << 20
 _AT_ONCE = 1 << 20
 _ROWS = 256
 _LONG = 64
@@ -108,6 +110,13 @@ class Vocabulary:
 
     def best(self, words: list[str]) -> tuple[list[tuple[int, ...]], list[int]]:
         """The best segmentation of each word, and what the second costs more."""
+        encoder = Encoder(self, 1)
+        found = [tuple(pieces.tolist()) for pieces in encoder.segment([[word] for word in words])[0]]
+        return found, encoder.gaps[[encoder.numbers[word] for word in words]].tolist()
+
+    def segment(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pieces of all words' best segmentations in a row, how many each word has, and what its second
+        best costs more. Words that need bytes have no pieces here."""
         sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         chars = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
         ends, word = np.cumsum(sizes), np.repeat(np.arange(len(words)), sizes)
@@ -139,14 +148,7 @@ class Vocabulary:
         gaps = np.where(gaps < _FAR, gaps - before[last], _FAR)
         path = np.flatnonzero(used)
         path = path[np.argsort(start[path])]
-        cuts = np.searchsorted(owner[path], np.arange(len(words) + 1)).tolist()
-        ids = piece[path].tolist()
-        out = [tuple(ids[a:b]) for a, b in zip(cuts, cuts[1:])]
-        gaps = gaps.tolist()
-        for k in np.flatnonzero(before[last] >= _FAR).tolist():  # spelled in bytes
-            (least, out[k]), *second = self.n_best(words[k], 2)
-            gaps[k] = second[0][0] - least if second else _FAR
-        return out, gaps
+        return piece[path], np.bincount(owner[path], minlength=len(words)), gaps
 
     def n_best(self, word: str, n: int) -> list[tuple[int, tuple[int, ...]]]:
         """The ``n`` cheapest segmentations of ``word`` (fewer if there are no more), cheapest first."""
@@ -183,12 +185,20 @@ class Vocabulary:
 
 
 class Encoder:
-    """Segments texts, remembering the words it has seen within a bound on their characters."""
+    """Segments texts, remembering the words it has seen within a bound on their characters.
+
+    Words are numbered, so that all else about them is kept in arrays: where the pieces of each begin, how many
+    they are, and what its second best segmentation costs more."""
 
     def __init__(self, vocabulary: Vocabulary, n: int):
         self.vocabulary, self.n = vocabulary, n
-        self.best: dict[str, tuple[int, ...]] = {}
-        self.gap: dict[str, int] = {}
+        self.nearest = lru_cache(1 << 12)(partial(vocabulary.n_best, n=n))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
+        self.pieces = np.zeros(0, dtype=np.int32)
+        self.first, self.sizes, self.gaps = (np.zeros(0, dtype=np.int64) for _ in range(3))
         self.cached = 0
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray | None, list | None]]:
@@ -200,39 +210,63 @@ class Encoder:
                 held.append(texts[row] and _WORD.findall(" " + texts[row]))
                 size += len(texts[row] or "")
                 row += 1
-            self._learn({word for words in held for word in words or ()})
-            for words in held:
+            pieces, cuts, gaps = self.segment([words or [] for words in held])
+            for words, *found in zip(held, pieces, cuts, gaps):
                 if words is None:
                     yield None, None
                 else:
-                    parts = list(map(self.best.__getitem__, words))
-                    pieces = np.fromiter(chain.from_iterable(parts), dtype=np.int32)
-                    yield pieces, self._alternatives(words, parts) if self.n > 1 and words else []
+                    yield found[0], self._alternatives(words, *found) if self.n > 1 and words else []
 
-    def _learn(self, words: set[str]) -> None:
+    def segment(self, texts: list[list[str]]) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
+        """For texts given as words: their pieces, where each word's pieces begin and the last one's end, and
+        what each word's second best segmentation costs more."""
         if self.cached > _CACHED:
-            self.best, self.gap, self.cached = {}, {}, 0
-        new = [word for word in words if word not in self.best]
-        short = [word for word in new if len(word) <= _LONG]
-        if short:
-            found, gaps = self.vocabulary.best(short)
-            self.best.update(zip(short, found))
-            self.gap.update(zip(short, gaps))
-        for word in new:
-            if len(word) > _LONG:
-                (least, self.best[word]), *second = self.vocabulary.n_best(word, 2)
-                self.gap[word] = second[0][0] - least if second else _FAR
-        self.cached += sum(map(len, new))
-
-    def _alternatives(self, words: list[str], parts: list[tuple[int, ...]]) -> list:
+            self._forget()
+        known = len(self.numbers)
+        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), dtype=np.int64)
+        self._learn(list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1])
+        sizes, gaps = self.sizes[numbers], self.gaps[numbers]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        pieces = self.pieces[np.arange(ends[-1]) + np.repeat(self.first[numbers] - ends[:-1], sizes)]
+        bounds = list(pairwise(accumulate(map(len, texts), initial=0)))
+        return [pieces[ends[a] : ends[b]] for a, b in bounds], [ends[a : b + 1] - ends[a] for a, b in bounds], [gaps[a:b] for a, b in bounds]
+
+    def _learn(self, new: list[str]) -> None:
+        """Add the segmentations of words that have just been numbered."""
+        if not new:
+            return
+        lengths = np.fromiter(map(len, new), dtype=np.int64, count=len(new))
+        short = np.flatnonzero(lengths <= _LONG)
+        sizes, gaps = np.zeros((2, len(new)), dtype=np.int64)
+        pieces = []
+        if len(short):
+            found, sizes[short], gaps[short] = self.vocabulary.segment([new[k] for k in short.tolist()])
+            pieces.append(found)
+        at = len(self.pieces) + sizes.sum()
+        first = np.cumsum(sizes) - sizes + len(self.pieces)
+        for k in np.flatnonzero(sizes == 0).tolist():  # long words, and those that need bytes
+            (least, found), *second = self.vocabulary.n_best(new[k], 2)
+            first[k], sizes[k], gaps[k] = at, len(found), second[0][0] - least if second else _FAR
+            pieces.append(found)
+            at += len(found)
+        self.pieces = np.concatenate([self.pieces, *pieces]).astype(np.int32)
+        self.first, self.sizes, self.gaps = (np.concatenate(x) for x in ((self.first, first), (self.sizes, sizes), (self.gaps, gaps)))
+        self.cached += int(lengths.sum())
+
+    def _alternatives(self, words: list[str], pieces: np.ndarray, cuts: np.ndarray, gaps: np.ndarray) -> list:
         """The n - 1 next best: only the n - 1 words with the smallest gaps can change in them."""
-        gaps = np.fromiter(map(self.gap.__getitem__, words), dtype=np.int64, count=len(words))
-        ends = np.cumsum(np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)))
+        chosen = range(len(gaps))
+        if len(gaps) >= self.n:
+            most = np.partition(gaps, self.n - 2)[self.n - 2]
+            below = np.flatnonzero(gaps < most).tolist()
+            chosen = sorted(below + np.flatnonzero(gaps == most)[: self.n - 1 - len(below)].tolist())
         found = [(0, ())]
-        for k in sorted(np.argsort(gaps, kind="stable")[: self.n - 1].tolist()):
-            nearest = self.vocabulary.n_best(words[k], self.n)
-            least, others = nearest[0][0], [x for x in nearest if x[1] != parts[k]][: self.n - 1]
-            changes = [(cost - least, (int(ends[k]) - len(parts[k]), len(parts[k]), ids)) for cost, ids in others]
+        for k in chosen:
+            nearest = self.nearest(words[k])
+            at, end = int(cuts[k]), int(cuts[k + 1])
+            own = tuple(pieces[at:end].tolist())
+            least, others = nearest[0][0], [x for x in nearest if x[1] != own][: self.n - 1]
+            changes = [(cost - least, (at, end - at, ids)) for cost, ids in others]
             longer = [(extra + more, (*made, change)) for extra, made in found for more, change in changes]
             found = heapq.nsmallest(self.n, found + longer, key=lambda x: x[0])
         return [
@@ -247,14 +281,15 @@ def _append(docs: DataFrame, inputs: str, new: dict[str, str], work) -> DataFram
     ship_package(docs.sparkSession)
     others = [f for f in docs.schema if f.name not in new]
     names = [f.name for f in others]
+    rows, at = with_input(docs, names, inputs)
 
     def run(batches):
         made = work()
         for batch in (b.slice(k, _ROWS) for b in batches for k in range(0, b.num_rows, _ROWS)):
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made(batch.column(len(names)))], [*names, *new])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(names)], *made(batch.column(at))], [*names, *new])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in others] + [f"`{c}` {kind}" for c, kind in new.items()]
-    return docs.select(*names, F.col(inputs).alias("__input")).mapInArrow(run, ", ".join(fields))
+    return rows.mapInArrow(run, ", ".join(fields))
 
 
 def encode_texts(docs: DataFrame, model_file: str, n: int = 4, text_column: str = "text") -> DataFrame:
@@ -283,12 +318,12 @@ def encode_texts(docs: DataFrame, model_file: str, n: int = 4, text_column: str
 def decode_pieces(docs: DataFrame, model_file: str, pieces_column: str = "pieces", text_column: str = "text") -> DataFrame:
     """``docs`` with the text that each row's pieces spell, in ``text_column``. Null pieces give a null
     text; bytes that form no character become U+FFFD."""
-    spelling = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_file).spelling)
+    spelling = docs.sparkSession.sparkContext.broadcast(np.array(Vocabulary(model_file).spelling, dtype=object))
 
     def work():
         def decode(rows):
-            spell = spelling.value.__getitem__
-            texts = [None if row is None else b"".join(map(spell, row))[1:].decode(errors="replace") for row in rows.to_pylist()]
+            spell = spelling.value
+            texts = [b"".join(spell[row.values.to_numpy()].tolist())[1:].decode(errors="replace") if row.is_valid else None for row in rows]
             return (pa.array(texts, pa.string()),)
 
         return decode

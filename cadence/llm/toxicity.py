@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.bytehash import text_chunks, word_hashes
-from cadence.llm.frames import stored
+from cadence.llm.frames import stored, with_input
 from cadence.llm.membership import Membership, membership
 from cadence.session import ship_package
 
@@ -292,16 +292,17 @@ def score_toxicity(
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(network)
     others = [c for c in docs.columns if c not in ("score", "predicted", "rejected")]
+    rows, at = with_input(docs, others, text_column)
 
     def score(batches):
         tables = model.value.tables()
         for batch in batches:
-            found = [model.value.scores(*chunk, tables) for chunk in word_rows(batch.column("__text"), len(model.value.embedding))]
+            found = [model.value.scores(*chunk, tables) for chunk in word_rows(batch.column(at), len(model.value.embedding))]
             scores = np.concatenate(found) if found else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], [*others, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(others)], pa.array(scores)], [*others, "score"])
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name in others)
-    scored = docs.select(*others, F.col(text_column).alias("__text")).mapInArrow(score, fields + "score double")
+    scored = rows.mapInArrow(score, fields + "score double")
     limit = F.lit(limits[None])
     for lang in sorted(x for x in limits if x is not None):
         limit = F.when(F.col(lang_column) == lang, limits[lang]).otherwise(limit)

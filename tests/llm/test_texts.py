@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadence.llm import pieces
+from cadence.llm.frames import with_input
 from cadence.llm.main_text import extract_main_text, main_text
 from cadence.llm.mixing import key_range, mix_sources, share_out
 from cadence.llm.quotes import link_quotations, quote_levels
@@ -214,6 +215,15 @@ def test_n_best_segmentations_match_all_segmentations(vocabulary):
         assert len(found) < 2 or gap == found[1][0] - found[0][0]
 
 
+def test_words_are_segmented_once(vocabulary, monkeypatch):
+    segment, learned = vocabulary.segment, []
+    monkeypatch.setattr(vocabulary, "segment", lambda words: learned.extend(words) or segment(words))
+    texts = [" ".join(f"word{k}" for k in range(a, a + 1000)) for a in range(0, 250_000, 1000)]
+    encoder = pieces.Encoder(vocabulary, 1)
+    first, second = ([ids.tolist() for ids, _ in encoder.encode(texts)] for _ in range(2))
+    assert first == second and len(learned) == len(set(learned)) == 250_000
+
+
 def test_texts_survive_encoding(spark, vocabulary):
     texts = ["Plain words.", " two  blanks ", "line\n\nbreak\r\n\tend", "▁ literal ▁", "🙂 \x00 日本語 é", "", None, "y" * 50_000, "<s> </s> <0x41>", "\ufffd"]
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)] * 2, "doc_id long, text string, pieces string")
@@ -300,3 +310,11 @@ def test_broken_pages_take_time_in_proportion(piece):
         main_text(piece * n)
         times.append(time.process_time() - start)
     assert times[1] < 30 * max(times[0], 0.02)
+
+
+def test_tasks_get_a_text_column_once(spark):
+    docs = spark.createDataFrame([(1, "a", "b")], "doc_id long, text string, other string")
+    rows, at = with_input(docs, ["doc_id", "text"], "text")
+    assert (rows.columns, at) == (["doc_id", "text"], 1)
+    rows, at = with_input(docs, ["doc_id", "text"], "other")
+    assert rows.first()[at] == "b" and rows.columns[:2] == ["doc_id", "text"]
