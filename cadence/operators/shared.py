@@ -3,7 +3,9 @@
 The overlap of two libraries is the number of ids they share, and a track's score is the sum of the overlaps
 with all who hold it. Written out as pairs, these products are many times larger than the libraries. So
 listeners and ids are numbered, listeners are dealt into blocks and ids into ranges, and each task adds up
-the rows of one block over one range in memory. Only sums leave it.
+the rows of one block over one range in memory. Only sums leave it. Where one range holds all ids, overlaps are
+used where they are found, so that only the best tracks leave a task; a table of overlaps would grow with the
+square of the listeners.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from cadence.operators.library import latest_library
 from cadence.session import ship_package
 
 _BLOCK = 256  # members whose sums one task holds
-_SPAN = 1 << 20  # items that one task looks at
+_BLOCKS = 128  # at most so many tasks each get a copy of all libraries
+_SPAN = 1 << 22  # items that one task looks at
 
 
 def library_ids(saved: DataFrame) -> DataFrame:
@@ -65,30 +68,32 @@ def _runs(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + sizes, sizes)
 
 
+def _overlaps(table: pa.Table, number: int, block: int):
+    """For each member ``a`` of a block that shares items with others: ``(a, others, shared)``."""
+    own = table.column("member").to_numpy()
+    items, sizes = _lists(table.column("items"))
+    low = items.min()
+    order = np.argsort(items, kind="stable")
+    holders = np.repeat(own, sizes)[order]
+    n_holders = np.bincount(items - low)
+    first, begin = np.cumsum(n_holders) - n_holders, np.cumsum(sizes) - sizes
+    for row in np.flatnonzero(own // block == number):
+        mine = items[begin[row] : begin[row] + sizes[row]] - low
+        shared = np.bincount(holders[_runs(first[mine], n_holders[mine])])
+        shared[own[row]] = 0
+        others = np.flatnonzero(shared)
+        if len(others):
+            yield own[row], others, shared[others]
+
+
 def common_items(held: DataFrame, members: int, block: int = _BLOCK) -> DataFrame:
     """How many items of a range members share: ``(block, a, others, shared)``, per member ``a`` and range a list
     of all ``others`` with a common item and their numbers of common items. ``held`` comes from :func:`holdings`."""
 
     def count(key, table):
-        own = table.column("member").to_numpy()
-        items, sizes = _lists(table.column("items"))
-        low = items.min()
-        order = np.argsort(items, kind="stable")
-        holders = np.repeat(own, sizes)[order]
-        n_holders = np.bincount(items - low)
-        first, begin = np.cumsum(n_holders) - n_holders, np.cumsum(sizes) - sizes
-        found_a, found_others, found_shared = [], [], []
-        for row in np.flatnonzero(own // block == key[0].as_py()):
-            mine = items[begin[row] : begin[row] + sizes[row]] - low
-            shared = np.bincount(holders[_runs(first[mine], n_holders[mine])])
-            shared[own[row]] = 0
-            others = np.flatnonzero(shared)
-            if len(others):
-                found_a.append(own[row])
-                found_others.append(others.astype(np.int32))
-                found_shared.append(shared[others].astype(np.int32))
-        ends = np.cumsum([0, *map(len, found_others)]).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(ends, np.concatenate(x or [np.zeros(0, np.int32)])) for x in (found_others, found_shared)]
+        found_a, *found = list(zip(*_overlaps(table, key[0].as_py(), block))) or [()] * 3
+        ends = np.cumsum([0, *map(len, found[0])]).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(ends, np.concatenate(x or [np.zeros(0, np.int32)]).astype(np.int32)) for x in found]
         blocks = pa.array([key[0].as_py()] * len(found_a), pa.int32())
         return pa.Table.from_arrays([blocks, pa.array(found_a, pa.int32()), *lists], ["block", "a", "others", "shared"])
 
@@ -110,6 +115,28 @@ def summed_by_member(table: pa.Table, members: int):
         yield one, found, total[found]
 
 
+def _best_offers(table: pa.Table, overlaps, members: int, n: int) -> pa.Table:
+    """For each member of ``overlaps`` ``(a, others, shared)``, the ``n`` best items of one range that others hold."""
+    own = table.column("member").to_numpy()
+    found, sizes = _lists(table.column("items"))
+    low = found.min() if len(found) else 0
+    first, n_items = np.zeros(members, np.int64), np.zeros(members, np.int64)
+    first[own], n_items[own] = np.cumsum(sizes) - sizes, sizes
+    out = [np.zeros((4, 0), np.int64)]
+    for a, others, shared in overlaps:
+        offered = found[_runs(first[others], n_items[others])] - low
+        if not len(offered):
+            continue
+        score = np.bincount(offered, weights=np.repeat(shared, n_items[others]), minlength=found.max() - low + 1)
+        score[found[first[a] : first[a] + n_items[a]] - low] = 0
+        top = np.flatnonzero(score)
+        if len(top) > n:
+            top = top[score[top] >= np.partition(score[top], len(top) - n)[len(top) - n]]
+        top = top[np.argsort(-score[top], kind="stable")[:n]]
+        out.append(np.stack([np.full(len(top), a), top + low, score[top].astype(np.int64), np.bincount(offered)[top] if len(top) else top]))
+    return pa.Table.from_arrays([pa.array(x) for x in np.concatenate(out, axis=1)], ["member", "item", "score", "n_supporters"])
+
+
 def shared_library_tracks(libraries: DataFrame, n: int = 10, block: int = _BLOCK, span: int = _SPAN) -> DataFrame:
     """For every listener the ``n`` tracks outside their library with the highest score.
 
@@ -122,30 +149,24 @@ def shared_library_tracks(libraries: DataFrame, n: int = 10, block: int = _BLOCK
     members, items = listeners.count(), ids.count()
     held = holdings(libraries.join(listeners, "listener_id").join(ids, "spotify_id"), "member", "item", span)
 
-    def best(key, near, table):
-        own = table.column("member").to_numpy()
-        found, sizes = _lists(table.column("items"))
-        low = found.min() if len(found) else 0
-        first, n_items = np.zeros(members, np.int64), np.zeros(members, np.int64)
-        first[own], n_items[own] = np.cumsum(sizes) - sizes, sizes
-        out = [np.zeros((4, 0), np.int64)]
-        for a, others, shared in summed_by_member(near, members):
-            offered = found[_runs(first[others], n_items[others])] - low
-            if not len(offered):
-                continue
-            score = np.bincount(offered, weights=np.repeat(shared, n_items[others]), minlength=found.max() - low + 1)
-            score[found[first[a] : first[a] + n_items[a]] - low] = 0
-            top = np.flatnonzero(score)
-            if len(top) > n:
-                top = top[score[top] >= np.partition(score[top], len(top) - n)[len(top) - n]]
-            top = top[np.argsort(-score[top], kind="stable")[:n]]
-            out.append(np.stack([np.full(len(top), a), top + low, score[top].astype(np.int64), np.bincount(offered)[top] if len(top) else top]))
-        return pa.Table.from_arrays([pa.array(x) for x in np.concatenate(out, axis=1)], ["member", "item", "score", "n_supporters"])
-
-    near = materialize(common_items(held, members, block), "library_overlaps")
-    near = near.withColumn("range", F.explode(F.sequence(F.lit(0), F.lit(max(items - 1, 0) // span))))
-    offers = near.groupBy("block", "range").cogroup(_for_blocks(held, members, block).groupBy("block", "range"))
-    found = offers.applyInArrow(best, "member long, item long, score long, n_supporters long")
+    kind = "member long, item long, score long, n_supporters long"
+    if items <= span:
+        block = max(block, -(-members // _BLOCKS))
+
+        def best_of_all(key, table):
+            return _best_offers(table, _overlaps(table, key[0].as_py(), block), members, n)
+
+        ship_package(held.sparkSession)
+        found = _for_blocks(held, members, block).groupBy("block").applyInArrow(best_of_all, kind)
+    else:
+
+        def best(key, near, table):
+            return _best_offers(table, summed_by_member(near, members), members, n)
+
+        near = materialize(common_items(held, members, block), "library_overlaps")
+        near = near.withColumn("range", F.explode(F.sequence(F.lit(0), F.lit((items - 1) // span))))
+        offers = near.groupBy("block", "range").cogroup(_for_blocks(held, members, block).groupBy("block", "range"))
+        found = offers.applyInArrow(best, kind)
     order = Window.partitionBy("member").orderBy(F.desc("score"), "item")
     top = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
     return top.join(listeners, "member").join(ids, "item").select("listener_id", "rank", "spotify_id", "score", "n_supporters")

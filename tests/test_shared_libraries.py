@@ -8,7 +8,9 @@ from collections import Counter
 
 import pytest
 
+from cadence.operators import shared
 from cadence.operators.evaluation import popular_unknown_tracks, recall_of_hidden
+from cadence.operators.kmeans import materialize
 from cadence.operators.shared import common_items, holdings, shared_library_tracks
 from cadence.plans import tables, taste
 
@@ -85,3 +87,10 @@ def test_ranges_of_ids_do_not_change_scores(spark):
     rows = spark.createDataFrame(pairs(made_up_libraries(7)), IDS)
     whole, parts = (set(map(tuple, shared_library_tracks(rows, span=s).collect())) for s in (1000, 50))
     assert whole == parts and whole
+
+
+def test_overlaps_are_not_stored_where_one_range_holds_all_ids(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(shared, "materialize", lambda df, name: stored.append(name) or materialize(df, name))
+    rows = spark.createDataFrame(pairs(made_up_libraries(7)), IDS)
+    assert shared_library_tracks(rows).count() and "library_overlaps" not in stored
